@@ -5,6 +5,9 @@ That parse is strict (a truncated record, ``{bad`` or duplicate keys give
 null), field names match case-sensitively, and each field's JSON kind stays
 visible through ``schema_of_variant``, so a JSON string ``"5"`` and a JSON
 number ``5`` can be told apart without a Python UDF.
+
+Helpers that need a field's kind take it as a column, so callers compute it
+once per field in a projection and reuse it.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ def field(doc: Column, name: str) -> Column:
 
 
 def kind(value: Column) -> Column:
-    """JSON kind of a variant value: OBJECT<...>, ARRAY<...>, STRING, VOID (null), a number type."""
+    """JSON kind of a variant: OBJECT<...>, ARRAY<...>, STRING, VOID (null), BOOLEAN or a number type."""
     return F.schema_of_variant(value)
 
 
@@ -39,43 +42,38 @@ def is_object(doc: Column) -> Column:
     return kind(doc).startswith("OBJECT")
 
 
-def is_string(value: Column) -> Column:
-    return value.isNotNull() & (kind(value) == F.lit("STRING"))
+def text_of(value: Column) -> Column:
+    """Text of a scalar: a string's content, a number's digits (7 gives "7"); null for JSON null."""
+    return F.try_variant_get(value, "$", "string")
 
 
-def is_number(value: Column) -> Column:
-    return value.isNotNull() & kind(value).rlike(NUMBER_KINDS)
+def any_as_text(value: Column) -> Column:
+    return text_of(value)
 
 
-def as_string(value: Column) -> Column:
-    """The text of a JSON string, else null (numbers and objects do not count)."""
-    return F.when(is_string(value), F.try_variant_get(value, "$", "string"))
+def string_value(value_kind: Column, text: Column) -> Column:
+    """The text when the field is a JSON string, else null."""
+    return F.when(value_kind == F.lit("STRING"), text)
 
 
-def any_as_text(value: Column) -> Column:
-    """Text of any scalar (a number 7 gives "7"); null for JSON null or absence."""
-    return F.try_variant_get(value, "$", "string")
-
-
-def numeric(value: Column) -> Column:
+def numeric_value(value: Column, value_kind: Column, text: Column) -> Column:
     """A JSON number, or a string holding a decimal number, as a double; else null."""
-    text = F.try_variant_get(value, "$", "string")
     return (
-        F.when(is_number(value), F.try_variant_get(value, "$", "double"))
-        .when(is_string(value) & text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+        F.when(value_kind.rlike(NUMBER_KINDS), F.try_variant_get(value, "$", "double"))
+        .when((value_kind == F.lit("STRING")) & text.rlike(DECIMAL_TEXT), text.try_cast("double"))
     )
 
 
-def truncated_int(value: Column) -> Column:
-    """``numeric`` truncated toward zero to an int; null when not numeric or out of range."""
-    return numeric(value).try_cast("int")
+def numeric(value: Column) -> Column:
+    """``numeric_value`` for one-off use (computes the kind itself)."""
+    return numeric_value(value, kind(value), text_of(value))
 
 
-def field_problem(doc: Column, name: str, value: Column, read: Column, expected: str) -> Column:
+def field_problem(name: str, value_kind: Column, read: Column, expected: str) -> Column:
     """Reason text for a required field that failed, or null when ``read`` succeeded."""
     return (
         F.when(read.isNotNull(), F.lit(None).cast("string"))
-        .when(value.isNull(), F.lit(f"missing field {name}"))
-        .when(kind(value) == F.lit("VOID"), F.lit(f"field {name} is null"))
-        .otherwise(F.concat(F.lit(f"field {name} is not {expected}: "), kind(value)))
+        .when(value_kind.isNull(), F.lit(f"missing field {name}"))
+        .when(value_kind == F.lit("VOID"), F.lit(f"field {name} is null"))
+        .otherwise(F.lit(f"field {name} is not {expected}"))
     )

@@ -14,8 +14,12 @@ from sockmetrics.operators import decode as D
 from sockmetrics.operators import ledger as L
 from sockmetrics.plans import hourly as H
 from sockmetrics.plans import metrics as M
+from sockmetrics.plans import results as R
 from sockmetrics.plans import temporal as T
-from sockmetrics.session import configure
+from sockmetrics.session import checkpoint_root, configure, work_path
+from sockmetrics.sources import catalog as C
+from sockmetrics.sources import results_table as RT
+from sockmetrics.sources import topics as TP
 from sockmetrics.sources.logs import read_log, read_table, table_path
 
 SALES = "sale_events"
@@ -26,12 +30,16 @@ SUPPLIERS = "sock_suppliers"
 RESULTS = "metric_results"
 
 
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def raw_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_log(spark, table_path(tables_dir, SALES))
+    return read_log(spark, table_path(tables_dir, SALES), _cores(spark))
 
 
 def raw_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_log(spark, table_path(tables_dir, PURCHASES))
+    return read_log(spark, table_path(tables_dir, PURCHASES), _cores(spark))
 
 
 def ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,6 +51,17 @@ def ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def shared_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger written once to the checkpoint folder, for jobs that read it many times.
+
+    Multi-metric jobs would otherwise scan and decode both logs once per metric.
+    The checkpoint also cuts the lineage, so a lost executor never forces the
+    raw logs to be decoded again.
+    """
+    checkpoint_root(spark)
+    return ledger(spark, tables_dir).checkpoint(eager=True)
+
+
 # Ingest.
 
 
@@ -223,4 +242,94 @@ def peak_profit_type(spark, tables_dir):
 
 
 def item_profit_report(spark, tables_dir):
-    return T.item_profit_report(ledger(spark, tables_dir))
+    return T.item_profit_report(shared_ledger(spark, tables_dir))
+
+
+# Published results.
+
+
+def results_feed(spark, tables_dir):
+    return R.results_feed(shared_ledger(spark, tables_dir))
+
+
+def encode_results(spark, tables_dir):
+    return R.encode_results(R.results_feed(shared_ledger(spark, tables_dir)))
+
+
+def latest_results(spark, tables_dir):
+    return R.latest_results(R.results_feed(shared_ledger(spark, tables_dir)))
+
+
+# A point in the middle of the shop's March 2026 logs, used when no time is given.
+DEFAULT_AS_OF = "2026-03-16 00:00:00"
+
+
+def metrics_as_of(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
+    return R.metrics_as_of(shared_ledger(spark, tables_dir), as_of)
+
+
+def upsert_results_table(spark, tables_dir, table_path: str | None = None):
+    """Upsert this run's latest results into a results table and return it.
+
+    ``table_path`` names the existing table to update in place.  When it is not
+    given, the ``metric_results`` table of ``tables_dir`` is first copied to a
+    new table under the session's checkpoint folder, and that copy is updated.
+    """
+    if table_path is None:
+        table_path = RT.copy_table(spark, read_table(spark, tables_dir, RESULTS), work_path(spark, "results-table"))
+    updates = R.latest_results(R.results_feed(shared_ledger(spark, tables_dir)))
+    return RT.upsert_results(spark, updates, table_path)
+
+
+def legacy_results_upsert(spark, tables_dir, table_path: str | None = None):
+    """Upsert with the table keyed by requirement_id alone: each published metric
+    ends with one row, the last value written to it."""
+    if table_path is None:
+        table_path = RT.copy_table(spark, read_table(spark, tables_dir, RESULTS), work_path(spark, "legacy-results"))
+    updates = R.legacy_results(R.results_feed(shared_ledger(spark, tables_dir)))
+    return RT.upsert_results(spark, updates, table_path, key=("requirement_id",))
+
+
+# Catalog and publishing.
+
+
+def raw_catalog(spark, tables_dir):
+    return read_log(spark, table_path(tables_dir, CATALOG), _cores(spark))
+
+
+def catalog_ingest(spark, tables_dir):
+    configure(spark)
+    return C.catalog_ingest(raw_catalog(spark, tables_dir))
+
+
+def catalog_snapshot(spark, tables_dir):
+    configure(spark)
+    return C.catalog_snapshot(C.catalog_ingest(raw_catalog(spark, tables_dir)))
+
+
+def catalog_publish(spark, tables_dir):
+    configure(spark)
+    return C.catalog_publish(read_table(spark, tables_dir, SOCKS))
+
+
+def encode_events(spark, tables_dir):
+    configure(spark)
+    return TP.encode_events(
+        D.decode_sales(raw_sales(spark, tables_dir)), D.decode_purchases(raw_purchases(spark, tables_dir))
+    )
+
+
+def revenue_per_buyer(ledger_df: DataFrame) -> DataFrame:
+    """Example user metric: revenue and sales per buyer named in the sale records."""
+    from pyspark.sql import functions as F
+
+    return (
+        ledger_df.where(F.col("kind") == "sale")
+        .groupBy("buyer_id")
+        .agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("sales"))
+    )
+
+
+def custom_ledger_metric(spark, tables_dir, metric=revenue_per_buyer):
+    """Run a user-supplied ``DataFrame -> DataFrame`` metric over the ledger of both logs."""
+    return ledger(spark, tables_dir).transform(metric)

@@ -59,70 +59,75 @@ PURCHASE_COLUMNS = [c for c in SALE_COLUMNS if c != "buyer_id"]
 REJECTED_COLUMNS = RAW_LOG_COLUMNS + ["reason"]
 
 
-def _reason(doc: Column, spec: EventSpec, price, count, typ) -> Column:
-    price_v, price = price
-    count_v, count = count
-    type_v, typ = typ
+def _reason(spec: EventSpec) -> Column:
+    doc = F.col("_doc")
     return (
         F.when(F.col("key").isNull(), F.lit("null key"))
         .when(F.col("value").isNull(), F.lit("null value"))
         .when(doc.isNull(), F.lit("value is not valid JSON"))
-        .when(~J.is_object(doc), F.concat(F.lit("value is not a JSON object: "), J.kind(doc)))
+        .when(~J.is_object(doc), F.lit("value is not a JSON object"))
         .otherwise(
             F.coalesce(
-                J.field_problem(doc, spec.price_field, price_v, price, "a number"),
-                J.field_problem(doc, spec.count_field, count_v, count, "an int-range number"),
-                J.field_problem(doc, TYPE_FIELD, type_v, typ, "a string"),
+                J.field_problem(spec.price_field, F.col("_price_k"), F.col("unit_price"), "a number"),
+                J.field_problem(spec.count_field, F.col("_count_k"), F.col("quantity"), "an int-range number"),
+                J.field_problem(TYPE_FIELD, F.col("_type_k"), F.col("item_type"), "a string"),
             )
         )
     )
 
 
 def decode_records(raw: DataFrame, spec: EventSpec) -> DataFrame:
-    """Every raw row with its typed fields and ``reason`` (null when valid).
+    """Every raw row with its typed fields and a ``valid`` flag.
 
-    Works on batch and streaming DataFrames alike; nothing here shuffles.
+    The JSON text is parsed once per row; each field's variant, kind and text
+    are computed once in their own projection.  Works on batch and streaming
+    DataFrames alike; nothing here shuffles.
     """
+    strings = [(name, col) for name, col in spec.string_fields]
+    fields = {"price": spec.price_field, "count": spec.count_field, "type": TYPE_FIELD}
+    fields.update({col: name for name, col in strings})
     parsed = raw.select(*RAW_LOG_COLUMNS, J.parse(F.col("value")).alias("_doc"))
     doc = F.col("_doc")
-    fields = parsed.select(
+    with_fields = parsed.select(
+        *RAW_LOG_COLUMNS, "_doc", *[J.field(doc, name).alias(f"_{tag}_v") for tag, name in fields.items()]
+    )
+    with_kinds = with_fields.select(
         *RAW_LOG_COLUMNS,
         "_doc",
-        J.field(doc, spec.price_field).alias("_price_v"),
-        J.field(doc, spec.count_field).alias("_count_v"),
-        J.field(doc, TYPE_FIELD).alias("_type_v"),
-        *[J.field(doc, name).alias(f"_{col}_v") for name, col in spec.string_fields],
+        *[f"_{tag}_v" for tag in fields],
+        *[J.kind(F.col(f"_{tag}_v")).alias(f"_{tag}_k") for tag in fields],
+        *[J.text_of(F.col(f"_{tag}_v")).alias(f"_{tag}_t") for tag in fields],
     )
-    price_v, count_v, type_v = F.col("_price_v"), F.col("_count_v"), F.col("_type_v")
-    typed = fields.select(
+
+    def parts(tag):
+        return F.col(f"_{tag}_v"), F.col(f"_{tag}_k"), F.col(f"_{tag}_t")
+
+    typed = with_kinds.select(
         *RAW_LOG_COLUMNS,
-        "_doc", "_price_v", "_count_v", "_type_v",
-        J.numeric(price_v).alias("unit_price"),
-        J.truncated_int(count_v).alias("quantity"),
-        J.as_string(type_v).alias("item_type"),
-        *[J.as_string(F.col(f"_{col}_v")).alias(col) for _, col in spec.string_fields],
+        "_doc", "_price_k", "_count_k", "_type_k",
+        J.numeric_value(*parts("price")).alias("unit_price"),
+        J.numeric_value(*parts("count")).try_cast("int").alias("quantity"),
+        J.string_value(F.col("_type_k"), F.col("_type_t")).alias("item_type"),
+        *[J.string_value(F.col(f"_{col}_k"), F.col(f"_{col}_t")).alias(col) for _, col in strings],
     )
-    reason = _reason(
-        doc,
-        spec,
-        (price_v, F.col("unit_price")),
-        (count_v, F.col("quantity")),
-        (type_v, F.col("item_type")),
-    )
-    return typed.select(
-        *RAW_LOG_COLUMNS,
-        F.col("unit_price"),
-        F.col("quantity"),
-        F.col("item_type"),
-        *[F.col(col) for _, col in spec.string_fields],
-        reason.alias("reason"),
+    valid = (
+        F.col("key").isNotNull()
+        & F.col("unit_price").isNotNull()
+        & F.col("quantity").isNotNull()
+        & F.col("item_type").isNotNull()
     )
+    return typed.withColumn("valid", valid)
 
 
 def valid_events(decoded: DataFrame, spec: EventSpec, dedupe: bool = True) -> DataFrame:
-    """Typed rows of the valid records, one per record name."""
+    """Typed rows of the valid records, one per record name.
+
+    De-duplication runs before the validity filter: the aggregate keeps the
+    filter from being pushed under the parse (which would parse twice), and
+    its shuffle carries only narrow typed columns.
+    """
     cols = PURCHASE_COLUMNS if spec.kind == "purchase" else SALE_COLUMNS
-    rows = decoded.where(F.col("reason").isNull()).select(
+    rows = decoded.select(
         "topic",
         "kafka_partition",
         F.col("kafka_offset").alias("seq"),
@@ -132,16 +137,18 @@ def valid_events(decoded: DataFrame, spec: EventSpec, dedupe: bool = True) -> Da
         *[col for _, col in spec.string_fields],
         "unit_price",
         "quantity",
-        (F.col("unit_price") * F.col("quantity")).alias("amount"),
+        "valid",
     )
     if dedupe:
         rows = rows.dropDuplicates(["topic", "kafka_partition", "seq"])
-    return rows.select(*cols)
+    return rows.where(F.col("valid")).select(
+        *[(F.col("unit_price") * F.col("quantity")).alias("amount") if c == "amount" else F.col(c) for c in cols]
+    )
 
 
-def rejected_records(decoded: DataFrame, dedupe: bool = True) -> DataFrame:
+def rejected_records(decoded: DataFrame, spec: EventSpec, dedupe: bool = True) -> DataFrame:
     """Raw content and reason of every invalid record, one per record name."""
-    rows = decoded.where(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
+    rows = decoded.where(~F.col("valid")).select(*RAW_LOG_COLUMNS, _reason(spec).alias("reason"))
     if dedupe:
         rows = rows.dropDuplicates(RECORD_ID)
     return rows
@@ -159,6 +166,6 @@ def decode_purchases(raw_purchases: DataFrame) -> DataFrame:
 
 def rejected_events(raw_sales: DataFrame, raw_purchases: DataFrame) -> DataFrame:
     """Quarantine of both logs: every distinct invalid record with its reason."""
-    return rejected_records(decode_records(raw_sales, SALE)).unionByName(
-        rejected_records(decode_records(raw_purchases, PURCHASE))
+    return rejected_records(decode_records(raw_sales, SALE), SALE).unionByName(
+        rejected_records(decode_records(raw_purchases, PURCHASE), PURCHASE)
     )

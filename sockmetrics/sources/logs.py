@@ -28,9 +28,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of a landed log with the fixed raw schema."""
-    return spark.read.schema(RAW_LOG_SCHEMA).parquet(path).select(*RAW_LOG_COLUMNS)
+def read_log(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Batch read of a landed log with the fixed raw schema.
+
+    JSON decoding is the costliest step per record.  A log stored in fewer
+    Parquet row groups than ``min_partitions`` would decode in that few tasks,
+    so such a small input is spread round-robin first; a large log already
+    scans in many splits and is left as it is.
+    """
+    df = spark.read.schema(RAW_LOG_SCHEMA).parquet(path).select(*RAW_LOG_COLUMNS)
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        df = df.repartition(min_partitions)
+    return df
 
 
 def read_log_stream(
