@@ -21,6 +21,9 @@ from sockmetrics.sources import catalog as C
 from sockmetrics.sources import results_table as RT
 from sockmetrics.sources import topics as TP
 from sockmetrics.sources.logs import read_log, read_table, table_path
+from sockmetrics.streaming import inputs as SO
+from sockmetrics.streaming import queries as SQ
+from sockmetrics.streaming import service as SV
 
 SALES = "sale_events"
 PURCHASES = "purchase_events"
@@ -333,3 +336,109 @@ def revenue_per_buyer(ledger_df: DataFrame) -> DataFrame:
 def custom_ledger_metric(spark, tables_dir, metric=revenue_per_buyer):
     """Run a user-supplied ``DataFrame -> DataFrame`` metric over the ledger of both logs."""
     return ledger(spark, tables_dir).transform(metric)
+
+
+# Streaming queries, run over everything available in the logs and stopped.
+# Each run writes its result table and checkpoint under a new folder of the
+# session's checkpoint root.
+
+
+def _stream_options(tables_dir: str) -> SO.StreamOptions:
+    return SO.StreamOptions(table_path(tables_dir, SALES), table_path(tables_dir, PURCHASES))
+
+
+def _run(spark, name: str, start) -> str:
+    base = work_path(spark, name)
+    out = f"{base}/out"
+    SQ.run_until_done(start(f"{base}/checkpoint", out))
+    return out
+
+
+def stream_event_values(spark, tables_dir):
+    configure(spark)
+    opts = _stream_options(tables_dir)
+    out = _run(spark, "stream-event-values", lambda ck, out: SQ.start_event_values(spark, opts, out, ck))
+    return SQ.read_event_values(spark, out)
+
+
+def stream_type_totals(spark, tables_dir):
+    configure(spark)
+    opts = _stream_options(tables_dir)
+    out = _run(spark, "stream-type-totals", lambda ck, out: SQ.start_type_totals(spark, opts, out, ck))
+    return spark.read.parquet(out)
+
+
+def stream_hourly_totals(spark, tables_dir):
+    configure(spark)
+    opts = _stream_options(tables_dir)
+    out = _run(spark, "stream-hourly-totals", lambda ck, out: SQ.start_hourly_totals(spark, opts, out, ck))
+    return spark.read.parquet(out)
+
+
+def stream_latest_per_item(spark, tables_dir):
+    configure(spark)
+    opts = _stream_options(tables_dir)
+    out = _run(spark, "stream-latest-per-item", lambda ck, out: SQ.start_latest_items(spark, opts, out, ck))
+    return spark.read.parquet(out)
+
+
+def catalog_stream_snapshot(spark, tables_dir):
+    configure(spark)
+    path = table_path(tables_dir, CATALOG)
+    out = _run(spark, "catalog-stream-snapshot", lambda ck, out: SQ.start_catalog_snapshot(spark, path, out, ck))
+    return spark.read.parquet(out)
+
+
+def hourly_revenue_watermarked(spark, tables_dir):
+    configure(spark)
+    opts = _stream_options(tables_dir)
+    out = _run(spark, "hourly-revenue-watermarked",
+               lambda ck, out: SQ.start_watermarked_hourly_revenue(spark, opts, out, ck))
+    return spark.read.parquet(out)
+
+
+def stream_profit_per_sale(spark, tables_dir):
+    configure(spark)
+    opts = _stream_options(tables_dir)
+    out = _run(spark, "stream-profit-per-sale",
+               lambda ck, out: SQ.start_profit_per_sale_as_run(spark, opts, out, ck))
+    return spark.read.parquet(out).drop("batch_id")
+
+
+def stream_total_profit_changelog(spark, tables_dir):
+    configure(spark)
+    opts = _stream_options(tables_dir)
+    out = _run(spark, "stream-total-profit-changelog",
+               lambda ck, out: SQ.start_total_profit_changelog(spark, opts, out, ck))
+    return SQ.read_total_profit_changelog(spark, out)
+
+
+def stream_peak_profit_type(spark, tables_dir):
+    configure(spark)
+    opts = _stream_options(tables_dir)
+    out = _run(spark, "stream-peak-profit-type", lambda ck, out: SQ.start_peak_profit_type(spark, opts, out, ck))
+    return SQ.read_peak_profit_type(spark, out)
+
+
+def _service_run(spark, tables_dir, name: str, table_path_arg: str | None, trigger: dict | None = None):
+    configure(spark)
+    base = work_path(spark, name)
+    if table_path_arg is None:
+        table_path_arg = RT.copy_table(spark, read_table(spark, tables_dir, RESULTS), f"{base}/results-table")
+    paths = SV.ServicePaths(
+        state=f"{base}/state", quarantine=f"{base}/quarantine", results_topic=f"{base}/results-topic",
+        results_table=table_path_arg,
+    )
+    query = SV.start_service(spark, _stream_options(tables_dir), paths, f"{base}/checkpoint", trigger)
+    SQ.run_until_done(query)
+    return spark.read.parquet(table_path_arg)
+
+
+def shop_metrics_service(spark, tables_dir, table_path: str | None = None):
+    """Run the metrics service over everything available in both logs, then stop."""
+    return _service_run(spark, tables_dir, "shop-metrics-service", table_path)
+
+
+def history_backfill(spark, tables_dir, table_path: str | None = None):
+    """Process the whole retained history of both logs once and bring the results table up to date."""
+    return _service_run(spark, tables_dir, "history-backfill", table_path, {"availableNow": True})

@@ -1,0 +1,123 @@
+"""Keyed state steps for ``applyInPandasWithState``.
+
+Each step receives one key's rows of a micro-batch, orders them by the ledger
+order, and updates the key's state with vectorised pandas operations (forward
+fill, cumulative sums); there is no per-row Python loop.  The state is a
+handful of numbers per key, so it stays small however long the stream runs.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+NO_TIMEOUT = GroupStateTimeout.NoTimeout
+
+ORDER = ["ts", "kr", "kafka_partition", "seq"]
+
+LOT_PROFIT_SCHEMA = (
+    "kafka_partition int, seq bigint, ts timestamp, item_id string, revenue double, lot_expense double, profit double"
+)
+LOT_STATE_SCHEMA = "lot double"
+
+CHANGELOG_SCHEMA = "item_id string, subtotal double, updates bigint"
+CHANGELOG_STATE_SCHEMA = "latest_sale double, latest_purchase double, subtotal double, updates bigint"
+
+PEAK_SCHEMA = (
+    "item_type string, peak double, peak_ts timestamp, peak_kr int, peak_partition int, peak_seq bigint"
+)
+PEAK_STATE_SCHEMA = (
+    "revenue double, expenses double, sales bigint, purchases bigint, "
+    "peak double, peak_ts timestamp, peak_kr int, peak_partition int, peak_seq bigint"
+)
+
+
+def _rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return pd.DataFrame()
+    return pd.concat(frames, ignore_index=True).sort_values(ORDER, kind="stable").reset_index(drop=True)
+
+
+def _num(value) -> float | None:
+    if value is None:
+        return None
+    value = float(value)
+    return None if math.isnan(value) else value
+
+
+def lot_profit_step(key, pdfs, state: GroupState) -> Iterator[pd.DataFrame]:
+    """Profit of each sale against the latest purchase lot seen so far (whole lot)."""
+    rows = _rows(pdfs)
+    if rows.empty:
+        return
+    lot0 = state.get[0] if state.exists else None
+    lots = rows["amount"].where(rows["is_purchase"]).ffill()
+    if lot0 is not None:
+        lots = lots.fillna(lot0)
+    sales = rows[rows["is_sale"] & lots.notna()]
+    last = lots.dropna()
+    if len(last):
+        state.update((float(last.iloc[-1]),))
+    if len(sales):
+        lot = lots[sales.index]
+        yield pd.DataFrame({
+            "kafka_partition": sales["kafka_partition"].astype("int32"),
+            "seq": sales["seq"].astype("int64"),
+            "ts": sales["ts"],
+            "item_id": sales["item_id"],
+            "revenue": sales["amount"].astype("float64"),
+            "lot_expense": lot.astype("float64"),
+            "profit": (sales["amount"] - lot).astype("float64"),
+        })
+
+
+def pair_changelog_step(key, pdfs, state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add latest sale minus latest purchase after every event once both exist."""
+    rows = _rows(pdfs)
+    if rows.empty:
+        return
+    ls0, lp0, subtotal, updates = state.get if state.exists else (None, None, 0.0, 0)
+    ls = rows["amount"].where(rows["is_sale"]).ffill()
+    lp = rows["amount"].where(rows["is_purchase"]).ffill()
+    if ls0 is not None:
+        ls = ls.fillna(ls0)
+    if lp0 is not None:
+        lp = lp.fillna(lp0)
+    step = ls - lp
+    subtotal = float(subtotal or 0.0) + float(step.sum(skipna=True))
+    updates = int(updates or 0) + int(step.notna().sum())
+    state.update((_num(ls.iloc[-1]), _num(lp.iloc[-1]), subtotal, updates))
+    yield pd.DataFrame({"item_id": [key[0]], "subtotal": [subtotal], "updates": [updates]})
+
+
+def type_peak_step(key, pdfs, state: GroupState) -> Iterator[pd.DataFrame]:
+    """Running profit of a type and the highest value it ever reached (strictly
+    greater replaces, so the earlier peak wins a tie)."""
+    rows = _rows(pdfs)
+    if rows.empty:
+        return
+    if state.exists:
+        rev0, exp0, ns0, np0, peak, pts, pkr, pp, pseq = state.get
+    else:
+        rev0, exp0, ns0, np0, peak, pts, pkr, pp, pseq = 0.0, 0.0, 0, 0, None, None, None, None, None
+    amount = rows["amount"].astype("float64")
+    rev = amount.where(rows["is_sale"], 0.0).cumsum() + rev0
+    exp = amount.where(rows["is_purchase"], 0.0).cumsum() + exp0
+    ns = rows["is_sale"].astype("int64").cumsum() + ns0
+    npur = rows["is_purchase"].astype("int64").cumsum() + np0
+    profit = (rev - exp).where((ns > 0) & (npur > 0))
+    if profit.notna().any():
+        best = int(profit.idxmax())
+        value = float(profit.iloc[best])
+        if peak is None or value > peak:
+            r = rows.iloc[best]
+            peak, pts, pkr, pp, pseq = value, r["ts"].to_pydatetime(), int(r["kr"]), int(r["kafka_partition"]), int(r["seq"])
+    state.update((float(rev.iloc[-1]), float(exp.iloc[-1]), int(ns.iloc[-1]), int(npur.iloc[-1]), peak, pts, pkr, pp, pseq))
+    yield pd.DataFrame({
+        "item_type": [key[0]], "peak": [peak], "peak_ts": [pts], "peak_kr": [pkr],
+        "peak_partition": [pp], "peak_seq": [pseq],
+    })
