@@ -21,6 +21,7 @@ def names() -> list[str]:
 def load(name: str) -> str:
     """Full reference SQL of one query: the ledger definition, then its body."""
     body = (_HERE / f"{name}.sql").read_text()
-    if body.lstrip().upper().startswith("WITH") or "-- standalone" in body:
+    code = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--"))
+    if code.lstrip().upper().startswith("WITH"):
         return body
     return (_HERE / "ledger.sql").read_text() + "\n" + body
