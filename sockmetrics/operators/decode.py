@@ -147,8 +147,16 @@ def valid_events(decoded: DataFrame, spec: EventSpec, dedupe: bool = True) -> Da
 
 
 def rejected_records(decoded: DataFrame, spec: EventSpec, dedupe: bool = True) -> DataFrame:
-    """Raw content and reason of every invalid record, one per record name."""
-    rows = decoded.where(~F.col("valid")).select(*RAW_LOG_COLUMNS, _reason(spec).alias("reason"))
+    """Raw content and reason of every invalid record, one per record name.
+
+    The decoded row passes through a one-row generator before the validity
+    filter.  A filter cannot move below a generator's output, so the JSON is
+    parsed once per record instead of once in the filter and again in the
+    projection above it.  Invalid records are few, so the de-duplication
+    shuffle after the filter is small even though it carries the raw text.
+    """
+    barrier = decoded.select(F.inline(F.array(F.struct(*decoded.columns))))
+    rows = barrier.where(~F.col("valid")).select(*RAW_LOG_COLUMNS, _reason(spec).alias("reason"))
     if dedupe:
         rows = rows.dropDuplicates(RECORD_ID)
     return rows

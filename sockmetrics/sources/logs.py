@@ -33,8 +33,10 @@ def read_log(spark: SparkSession, path: str, min_partitions: int | None = None)
 
     JSON decoding is the costliest step per record.  A log stored in fewer
     Parquet row groups than ``min_partitions`` would decode in that few tasks,
-    so such a small input is spread round-robin first; a large log already
-    scans in many splits and is left as it is.
+    so such a small input is spread round-robin first.  (The later
+    de-duplication keeps its own shuffle on purpose: that shuffle's output is
+    the decoded log, which plans with several branches over the ledger reuse.)
+    A large log already scans in many splits and is left as it is.
     """
     df = spark.read.schema(RAW_LOG_SCHEMA).parquet(path).select(*RAW_LOG_COLUMNS)
     if min_partitions and df.rdd.getNumPartitions() < min_partitions:
