@@ -402,7 +402,7 @@ def stream_profit_per_sale(spark, tables_dir):
     opts = _stream_options(tables_dir)
     out = _run(spark, "stream-profit-per-sale",
                lambda ck, out: SQ.start_profit_per_sale_as_run(spark, opts, out, ck))
-    return spark.read.parquet(out).drop("batch_id")
+    return SQ.read_profit_per_sale_as_run(spark, out)
 
 
 def stream_total_profit_changelog(spark, tables_dir):

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sockmetrics.operators import decode as D
-from sockmetrics.operators.ledger import expense, is_purchase, is_sale, kind_rank, order_key, revenue
+from sockmetrics.operators.ledger import expense, kind_rank, order_key, revenue
 from sockmetrics.plans.hourly import window_end, window_start
 from sockmetrics.plans.temporal import LATEST_COLUMNS
 from sockmetrics.streaming import sinks
-from sockmetrics.streaming import stateful as S
+from sockmetrics.streaming import as_run as AR
 from sockmetrics.streaming.inputs import StreamOptions, catalog_stream, event_stream, ledger_stream
+from sockmetrics.streaming.state_tables import StateTables
+from sockmetrics.streaming.state_tables import latest as latest_state
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -188,36 +190,46 @@ def start_watermarked_hourly_revenue(spark, opts: StreamOptions, out: str, check
     )
 
 
-# Metrics as the shop's processors run them (arrival order), with keyed state.
+# Metrics as the shop's processors run them (arrival order across micro-batches).
 
 
 def _ordered_ledger(spark: SparkSession, opts: StreamOptions) -> DataFrame:
     return ledger_stream(spark, opts).select(
         "kind", "kafka_partition", "seq", "ts", kind_rank().alias("kr"), "item_id", "item_type", "amount",
-        is_sale().alias("is_sale"), is_purchase().alias("is_purchase"),
     )
 
 
+def _state_batches(step, root: str):
+    def run(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            step(rows, StateTables(batch.sparkSession, f"{root.rstrip('/')}/state", batch_id))
+        finally:
+            rows.unpersist()
+
+    return run
+
+
 def start_profit_per_sale_as_run(spark, opts: StreamOptions, out: str, checkpoint: str, trigger=AVAILABLE_NOW):
     """Each sale's profit against the latest purchase lot seen for its product when
     the sale arrives (rows of one micro-batch are taken in ledger order)."""
-    rows = _ordered_ledger(spark, opts).groupBy("item_id").applyInPandasWithState(
-        S.lot_profit_step, S.LOT_PROFIT_SCHEMA, S.LOT_STATE_SCHEMA, "Append", S.NO_TIMEOUT
-    )
-    return _start(rows, sinks.batch_append(out), checkpoint, trigger, "append", "profit_per_sale_as_run")
+    step = _state_batches(lambda rows, state: AR.lot_profit_batch(rows, state, f"{out.rstrip('/')}/rows"), out)
+    return _start(_ordered_ledger(spark, opts), step, checkpoint, trigger, "append", "profit_per_sale_as_run")
+
+
+def read_profit_per_sale_as_run(spark: SparkSession, out: str) -> DataFrame:
+    return sinks.read_appended(spark, f"{out.rstrip('/')}/rows")
 
 
 def start_total_profit_changelog(spark, opts: StreamOptions, out: str, checkpoint: str, trigger=AVAILABLE_NOW):
     """Per product, the running sum of every latest-pair profit update; the total is
-    the sum of the per-product subtotals, which is safe to replay."""
-    rows = _ordered_ledger(spark, opts).groupBy("item_id").applyInPandasWithState(
-        S.pair_changelog_step, S.CHANGELOG_SCHEMA, S.CHANGELOG_STATE_SCHEMA, "Update", S.NO_TIMEOUT
-    )
-    return _start(rows, sinks.keyed_upsert(out, ["item_id"]), checkpoint, trigger, "update", "total_profit_changelog")
+    the sum of the per-product subtotals."""
+    step = _state_batches(lambda rows, state: AR.pair_changelog_batch(rows, state), out)
+    return _start(_ordered_ledger(spark, opts), step, checkpoint, trigger, "append", "total_profit_changelog")
 
 
 def read_total_profit_changelog(spark: SparkSession, out: str) -> DataFrame:
-    agg = spark.read.parquet(out).agg(
+    agg = latest_state(spark, f"{out.rstrip('/')}/state", "changelog").agg(
         F.sum("subtotal").alias("total_profit_changelog"), F.sum("updates").alias("_n")
     )
     return agg.where(F.col("_n") > 0).select("total_profit_changelog")
@@ -225,17 +237,15 @@ def read_total_profit_changelog(spark: SparkSession, out: str) -> DataFrame:
 
 def start_peak_profit_type(spark, opts: StreamOptions, out: str, checkpoint: str, trigger=AVAILABLE_NOW):
     """Per type, the highest running profit ever reached; the answer is the top row."""
-    rows = _ordered_ledger(spark, opts).groupBy("item_type").applyInPandasWithState(
-        S.type_peak_step, S.PEAK_SCHEMA, S.PEAK_STATE_SCHEMA, "Update", S.NO_TIMEOUT
-    )
-    return _start(rows, sinks.keyed_upsert(out, ["item_type"]), checkpoint, trigger, "update", "peak_profit_type")
+    step = _state_batches(lambda rows, state: AR.type_peak_batch(rows, state), out)
+    return _start(_ordered_ledger(spark, opts), step, checkpoint, trigger, "append", "peak_profit_type")
 
 
 def read_peak_profit_type(spark: SparkSession, out: str) -> DataFrame:
     return (
-        spark.read.parquet(out)
+        latest_state(spark, f"{out.rstrip('/')}/state", "peaks")
         .where(F.col("peak").isNotNull())
-        .orderBy(F.col("peak").desc(), "peak_ts", "peak_kr", "peak_partition", "peak_seq")
+        .orderBy(F.col("peak").desc(), "peak_o")
         .limit(1)
         .select("item_type", F.col("peak").alias("profit"))
     )

@@ -39,7 +39,7 @@ from sockmetrics.session import configure
 from sockmetrics.sources.logs import RAW_LOG_COLUMNS
 from sockmetrics.sources.results_table import merged_table, write_table
 from sockmetrics.streaming.inputs import StreamOptions, _decoded
-from sockmetrics.streaming.sinks import _path_exists
+from sockmetrics.streaming.state_tables import StateTables
 
 _RECORD_COLUMNS = RAW_LOG_COLUMNS + [
     "kind", "unit_price", "quantity", "item_type", "supplier_id", "buyer_id", "valid", "reason",
@@ -76,38 +76,6 @@ def _order(prefix: str = "") -> F.Column:
     )
 
 
-class _State:
-    """Versioned Parquet state tables under one folder."""
-
-    def __init__(self, spark: SparkSession, root: str, batch_id: int):
-        self.spark, self.root, self.batch_id = spark, root.rstrip("/"), batch_id
-
-    def _versions(self, name: str) -> list[int]:
-        path = f"{self.root}/{name}"
-        if not _path_exists(self.spark, path):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        out = []
-        for status in fs.listStatus(hpath):
-            leaf = status.getPath().getName()
-            if leaf.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(leaf[2:]))
-        return sorted(out)
-
-    def previous(self, name: str, schema: str) -> DataFrame:
-        older = [v for v in self._versions(name) if v < self.batch_id]
-        if not older:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.root}/{name}/v={older[-1]}")
-
-    def save(self, name: str, df: DataFrame) -> DataFrame:
-        path = f"{self.root}/{name}/v={self.batch_id}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-
 TYPE_SCHEMA = "item_type string, sales bigint, purchases bigint, revenue double, expenses double"
 HOUR_SCHEMA = "window_start timestamp, sales bigint, purchases bigint, revenue double, expenses double"
 LATEST_SCHEMA = (
@@ -149,7 +117,7 @@ def process_batch(batch: DataFrame, batch_id: int, paths: ServicePaths) -> None:
 
 
 def _process(spark: SparkSession, batch: DataFrame, batch_id: int, paths: ServicePaths) -> None:
-    state = _State(spark, paths.state, batch_id)
+    state = StateTables(spark, paths.state, batch_id)
     # 1. Quarantine.
     batch.where(~F.col("valid")).select(*RAW_LOG_COLUMNS, "reason").write.mode("overwrite").parquet(
         f"{paths.quarantine.rstrip('/')}/batch_id={batch_id}"
@@ -252,7 +220,7 @@ def _process(spark: SparkSession, batch: DataFrame, batch_id: int, paths: Servic
         results.unpersist()
 
 
-def _merge_lots(state: _State, rows: DataFrame) -> DataFrame:
+def _merge_lots(state: StateTables, rows: DataFrame) -> DataFrame:
     """Per product: latest sale, the latest purchase at or before it, and purchases after it."""
     prev = state.previous("lots", LOT_SCHEMA)
     pending_prev = state.previous("pending", PENDING_SCHEMA)

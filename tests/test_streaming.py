@@ -120,3 +120,21 @@ def test_service_equals_batch_upsert_across_restart(spark, split_logs, data_root
     expected = jobs.upsert_results_table(spark, src).drop("updated_at")
     keys = ["requirement_id", "result_key", "result"]
     assert_same(_pd(actual, keys), _pd(expected, keys))
+
+
+def test_as_run_streams_over_time_ordered_batches_equal_batch(spark, split_logs):
+    # The split files hold consecutive time ranges, so arrival order across
+    # micro-batches agrees with the ledger order and the as-run state must give
+    # the batch answers.
+    opts, src = split_logs
+    base = tempfile.mkdtemp(prefix="sockmetrics-asrun-")
+    _run(SQ.start_total_profit_changelog(spark, opts, f"{base}/c", f"{base}/ck-c"))
+    assert_same(SQ.read_total_profit_changelog(spark, f"{base}/c").toPandas(),
+                jobs.total_profit_changelog(spark, src).toPandas())
+    _run(SQ.start_peak_profit_type(spark, opts, f"{base}/p", f"{base}/ck-p"))
+    assert_same(SQ.read_peak_profit_type(spark, f"{base}/p").toPandas(), jobs.peak_profit_type(spark, src).toPandas())
+    _run(SQ.start_profit_per_sale_as_run(spark, opts, f"{base}/l", f"{base}/ck-l"))
+    expected = jobs.profit_per_sale(spark, src)
+    actual = SQ.read_profit_per_sale_as_run(spark, f"{base}/l").select(*expected.columns)
+    keys = ["kafka_partition", "seq"]
+    assert_same(_pd(actual, keys), _pd(expected, keys))
