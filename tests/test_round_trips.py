@@ -130,3 +130,28 @@ def test_scan_prunes_columns(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     plan = jobs.catalog_snapshot(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<value:string,kafka_partition:int,kafka_offset:bigint,ts:timestamp>" in plan
+
+
+def test_catalog_publisher_polls_whole_table(spark, data_root):
+    import time
+
+    from sockmetrics.streaming.catalog_poll import start_catalog_publisher
+
+    socks_path = os.path.join(data_root, "odd", "socks.parquet")
+    base = tempfile.mkdtemp(prefix="sockmetrics-poll-")
+    query = start_catalog_publisher(spark, lambda: spark.read.parquet(socks_path), f"{base}/topic", f"{base}/ck",
+                                    interval="1 second")
+    deadline = time.time() + 120
+    while time.time() < deadline and (query.recentProgress is None or len(query.recentProgress) < 2):
+        time.sleep(0.5)
+    query.stop()
+    rows = spark.read.parquet(f"{base}/topic")
+    polls = [r[0] for r in rows.select("poll").distinct().collect()]
+    assert polls
+    socks = spark.read.parquet(socks_path)
+    for poll in polls:
+        one = rows.where(F.col("poll") == poll).drop("poll")
+        assert one.count() == socks.count()
+        back = C.catalog_ingest(one)
+        assert back.select("sock_id").distinct().count() == socks.count()
+        assert one.select("kafka_partition", "kafka_offset").distinct().count() == socks.count()
