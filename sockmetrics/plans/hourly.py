@@ -26,8 +26,9 @@ HOUR_MINUTES = 60
 
 def window_start(ts: Column, minutes: int = HOUR_MINUTES) -> Column:
     """Start of the epoch-aligned tumbling window of ``minutes`` holding ``ts``."""
-    width = int(minutes) * 60 * 1_000_000
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(width)).cast("bigint") * F.lit(width))
+    width = F.lit(int(minutes) * 60 * 1_000_000)
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, width))
 
 
 def window_end(start: Column, minutes: int = HOUR_MINUTES) -> Column:
