@@ -96,19 +96,22 @@ def decode_records(raw: DataFrame, spec: EventSpec) -> DataFrame:
         "_doc",
         *[f"_{tag}_v" for tag in fields],
         *[J.kind(F.col(f"_{tag}_v")).alias(f"_{tag}_k") for tag in fields],
-        *[J.text_of(F.col(f"_{tag}_v")).alias(f"_{tag}_t") for tag in fields],
     )
 
-    def parts(tag):
-        return F.col(f"_{tag}_v"), F.col(f"_{tag}_k"), F.col(f"_{tag}_t")
+    def number(tag):
+        # The text of a numeric field is read only when the field is a JSON string.
+        return J.numeric_value(F.col(f"_{tag}_v"), F.col(f"_{tag}_k"), J.text_of(F.col(f"_{tag}_v")))
+
+    def text(tag):
+        return J.string_value(F.col(f"_{tag}_k"), J.text_of(F.col(f"_{tag}_v")))
 
     typed = with_kinds.select(
         *RAW_LOG_COLUMNS,
         "_doc", "_price_k", "_count_k", "_type_k",
-        J.numeric_value(*parts("price")).alias("unit_price"),
-        J.numeric_value(*parts("count")).try_cast("int").alias("quantity"),
-        J.string_value(F.col("_type_k"), F.col("_type_t")).alias("item_type"),
-        *[J.string_value(F.col(f"_{col}_k"), F.col(f"_{col}_t")).alias(col) for _, col in strings],
+        number("price").alias("unit_price"),
+        number("count").try_cast("int").alias("quantity"),
+        text("type").alias("item_type"),
+        *[text(col).alias(col) for _, col in strings],
     )
     valid = (
         F.col("key").isNotNull()
