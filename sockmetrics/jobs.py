@@ -260,7 +260,7 @@ def encode_results(spark, tables_dir):
 
 
 def latest_results(spark, tables_dir):
-    return R.latest_results(R.results_feed(shared_ledger(spark, tables_dir)))
+    return R.latest_results(R.numeric_feed(shared_ledger(spark, tables_dir)))
 
 
 # A point in the middle of the shop's March 2026 logs, used when no time is given.
@@ -280,7 +280,7 @@ def upsert_results_table(spark, tables_dir, table_path: str | None = None):
     """
     if table_path is None:
         table_path = RT.copy_table(spark, read_table(spark, tables_dir, RESULTS), work_path(spark, "results-table"))
-    updates = R.latest_results(R.results_feed(shared_ledger(spark, tables_dir)))
+    updates = R.latest_results(R.numeric_feed(shared_ledger(spark, tables_dir)))
     return RT.upsert_results(spark, updates, table_path)
 
 

@@ -56,7 +56,7 @@ SALE_COLUMNS = [
     "supplier_id", "buyer_id", "unit_price", "quantity", "amount",
 ]
 PURCHASE_COLUMNS = [c for c in SALE_COLUMNS if c != "buyer_id"]
-REJECTED_COLUMNS = RAW_LOG_COLUMNS + ["reason"]
+REJECTED_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "key", "value", "ts", "reason"]
 
 
 def _reason(spec: EventSpec) -> Column:
@@ -159,7 +159,7 @@ def rejected_records(decoded: DataFrame, spec: EventSpec, dedupe: bool = True) -
     shuffle after the filter is small even though it carries the raw text.
     """
     barrier = decoded.select(F.inline(F.array(F.struct(*decoded.columns))))
-    rows = barrier.where(~F.col("valid")).select(*RAW_LOG_COLUMNS, _reason(spec).alias("reason"))
+    rows = barrier.where(~F.col("valid")).select(*REJECTED_COLUMNS[:-1], _reason(spec).alias("reason"))
     if dedupe:
         rows = rows.dropDuplicates(RECORD_ID)
     return rows

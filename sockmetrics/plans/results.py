@@ -67,10 +67,12 @@ def _keyed_rows(df: DataFrame, rid: int, key, value: str) -> DataFrame:
     )
 
 
-def results_feed(ledger: DataFrame) -> DataFrame:
-    """Every published value with its metric id, key, number and text."""
+def numeric_feed(ledger: DataFrame) -> DataFrame:
+    """Every published value before formatting: (requirement_id, result_key,
+    value, label, ts, kafka_partition, seq).  ``label`` is the published text of
+    metric 13 (a type name); the other metrics publish their value."""
     total = F.lit("total")
-    numeric = [
+    parts = [
         _event_rows(M.revenue_per_sale(ledger), 5, "revenue"),
         _event_rows(M.expense_per_purchase(ledger), 6, "expense"),
         _event_rows(T.profit_per_sale(ledger), 7, "profit"),
@@ -83,20 +85,33 @@ def results_feed(ledger: DataFrame) -> DataFrame:
         _keyed_rows(H.hourly_expenses(ledger), 15, hour_key(F.col("window_start")), "expenses"),
         _keyed_rows(H.hourly_profit(ledger), 16, hour_key(F.col("window_start")), "profit"),
     ]
-    feed = numeric[0]
-    for part in numeric[1:]:
+    feed = parts[0]
+    for part in parts[1:]:
         feed = feed.unionByName(part)
-    feed = feed.withColumn("result", two_decimals(F.col("value")))
+    feed = feed.withColumn("label", F.lit(None).cast("string"))
     top = M.top_profit_type(ledger).select(
         F.lit(13).alias("requirement_id"),
         F.lit("maxProfit").alias("result_key"),
         F.lit(None).cast("double").alias("value"),
-        F.col("item_type").alias("result"),
         F.lit(None).cast("timestamp").alias("ts"),
         F.lit(None).cast("int").alias("kafka_partition"),
         F.lit(None).cast("bigint").alias("seq"),
+        F.col("item_type").alias("label"),
+    )
+    return feed.unionByName(top)
+
+
+def _published(value, label):
+    return F.coalesce(label, two_decimals(value))
+
+
+def results_feed(ledger: DataFrame) -> DataFrame:
+    """Every published value with its metric id, key, number and text."""
+    feed = numeric_feed(ledger)
+    return feed.select(
+        "requirement_id", "result_key", "value", _published(F.col("value"), F.col("label")).alias("result"),
+        "ts", "kafka_partition", "seq",
     )
-    return feed.select(*FEED_COLUMNS).unionByName(top.select(*FEED_COLUMNS))
 
 
 def encode_results(feed: DataFrame) -> DataFrame:
@@ -119,27 +134,42 @@ def encode_results(feed: DataFrame) -> DataFrame:
     )
 
 
-def latest_results(feed: DataFrame) -> DataFrame:
+def latest_values(feed: DataFrame) -> DataFrame:
     """Newest value per (metric, key): for per-event metrics the latest event in
-    ledger order (one metric holds one kind, so (ts, partition, seq) orders it)."""
+    ledger order (one metric holds one kind, so (ts, partition, seq) orders it).
+
+    Works on the numeric feed and on the formatted feed; reducing before
+    formatting builds one result text per key instead of one per event.
+    """
+    carried = [c for c in ("value", "label", "result") if c in feed.columns]
     newest = feed.groupBy("requirement_id", "result_key").agg(
         F.max(
             F.struct(
                 F.col("ts").alias("ts"),
                 F.col("kafka_partition").alias("p"),
                 F.col("seq").alias("s"),
-                F.col("result").alias("result"),
+                *[F.col(c).alias(c) for c in carried],
             )
         ).alias("r")
     )
-    return newest.select("requirement_id", "result_key", F.col("r.result").alias("result"))
+    return newest.select("requirement_id", "result_key", *[F.col(f"r.{c}").alias(c) for c in carried])
+
+
+def latest_results(feed: DataFrame) -> DataFrame:
+    """What the results table holds after a run: the newest result per (metric, key)."""
+    newest = latest_values(feed)
+    if "result" in newest.columns:
+        return newest.select("requirement_id", "result_key", "result")
+    return newest.select(
+        "requirement_id", "result_key", _published(F.col("value"), F.col("label")).alias("result")
+    )
 
 
 def metrics_as_of(ledger: DataFrame, as_of) -> DataFrame:
     """The results table as it would have stood at ``as_of``: latest results over
     the ledger rows with ts at or before it."""
     cut = F.lit(as_of).cast("timestamp")
-    return latest_results(results_feed(ledger.where(F.col("ts") <= cut)))
+    return latest_results(numeric_feed(ledger.where(F.col("ts") <= cut)))
 
 
 def legacy_results(feed: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ WITH rows_all AS (
          THEN TRY_CAST(trunc(CAST(ct AS DOUBLE)) AS INTEGER) END AS qty
   FROM kinds
 )
-SELECT key, value, topic, kafka_partition, kafka_offset, ts,
+SELECT topic, kafka_partition, kafka_offset, key, value, ts,
   CASE
     WHEN key IS NULL THEN 'null key'
     WHEN value IS NULL THEN 'null value'

@@ -10,13 +10,18 @@ from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC clock hours, ANSI arithmetic, adaptive
 # execution for runtime re-planning (partition coalescing, skew-join split,
-# broadcast conversion only when the measured side is small).
+# broadcast conversion only when the measured side is small), and streaming
+# state kept in RocksDB (spills to local disk, checkpoints incrementally)
+# instead of executor memory.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -41,11 +41,6 @@ from sockmetrics.sources.results_table import merged_table, write_table
 from sockmetrics.streaming.inputs import StreamOptions, _decoded
 from sockmetrics.streaming.state_tables import StateTables
 
-_RECORD_COLUMNS = RAW_LOG_COLUMNS + [
-    "kind", "unit_price", "quantity", "item_type", "supplier_id", "buyer_id", "valid", "reason",
-]
-
-
 @dataclass(frozen=True)
 class ServicePaths:
     """Folders the service owns: state, quarantine, results topic; and the results table it updates."""
@@ -119,7 +114,7 @@ def process_batch(batch: DataFrame, batch_id: int, paths: ServicePaths) -> None:
 def _process(spark: SparkSession, batch: DataFrame, batch_id: int, paths: ServicePaths) -> None:
     state = StateTables(spark, paths.state, batch_id)
     # 1. Quarantine.
-    batch.where(~F.col("valid")).select(*RAW_LOG_COLUMNS, "reason").write.mode("overwrite").parquet(
+    batch.where(~F.col("valid")).select(*D.REJECTED_COLUMNS).write.mode("overwrite").parquet(
         f"{paths.quarantine.rstrip('/')}/batch_id={batch_id}"
     )
     rows = batch.where(F.col("valid")).select(
