@@ -76,3 +76,53 @@ def copy_table(spark: SparkSession, source: DataFrame, path: str) -> str:
     """Create a results table at ``path`` holding ``source``'s rows."""
     source.select(*TABLE_COLUMNS).write.mode("errorifexists").parquet(path)
     return path
+
+
+MERGE_RESULTS_SQL = """
+MERGE INTO {table} AS t
+USING {staging} AS s
+ON t.requirement_id = s.requirement_id AND t.result_key = s.result_key
+WHEN MATCHED THEN UPDATE SET result = s.result, updated_at = s.updated_at
+WHEN NOT MATCHED THEN INSERT (requirement_id, result_key, result, updated_at)
+  VALUES (s.requirement_id, s.result_key, s.result, s.updated_at)
+"""
+
+
+def upsert_results_jdbc(
+    spark: SparkSession,
+    updates: DataFrame,
+    url: str,
+    table: str,
+    properties: dict[str, str],
+    staging_table: str | None = None,
+    updated_at: dt.datetime | None = None,
+) -> None:
+    """Upsert into an existing database table: the executors write the update
+    rows to a staging table with Spark's JDBC writer, then one ``MERGE`` runs in
+    the database.  The rows never pass through the Spark driver; replaying the
+    same update leaves the same rows.  Needs the database's JDBC driver on the
+    classpath and a database that supports ``MERGE``.
+    """
+    staging = staging_table or f"{table}_staging"
+    stamp = F.lit(updated_at or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+    rows = updates.select(
+        F.col("requirement_id").cast("int"), F.col("result_key").cast("string"),
+        F.col("result").cast("string"), stamp.alias("updated_at"),
+    )
+    rows.write.jdbc(url, staging, mode="overwrite", properties=properties)
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for key, value in properties.items():
+        props.setProperty(key, value)
+    conn = jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        statement = conn.createStatement()
+        statement.executeUpdate(MERGE_RESULTS_SQL.format(table=table, staging=staging))
+        statement.close()
+    finally:
+        conn.close()
+
+
+def read_products_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str]) -> DataFrame:
+    """Read the whole product table over JDBC (one poll of the catalog)."""
+    return spark.read.jdbc(url, table, properties=properties)

@@ -10,7 +10,7 @@ from sockmetrics.operators import decode as D
 from sockmetrics.operators import ledger as L
 from sockmetrics.session import configure
 from sockmetrics.sources import catalog as C
-from sockmetrics.sources.logs import RECORD_ID, read_log_stream
+from sockmetrics.sources.logs import RECORD_ID, from_kafka, read_log_stream
 
 # How long a record's copies are remembered for de-duplication.  Copies share
 # the record's timestamp, so any delay catches copies that arrive while the
@@ -20,16 +20,38 @@ DEFAULT_DEDUPE_DELAY = "7 days"
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """Where the logs are and how to read them."""
+    """Where the logs are and how to read them.
+
+    By default ``sales_path`` and ``purchases_path`` are folders of landed log
+    files.  With ``kafka_servers`` set they are Kafka topic names, read from
+    their earliest offsets (the Kafka connector must be on the classpath);
+    ``max_files_per_trigger`` then bounds the offsets taken per micro-batch.
+    """
 
     sales_path: str
     purchases_path: str
     max_files_per_trigger: int | None = None
     dedupe_delay: str = DEFAULT_DEDUPE_DELAY
+    kafka_servers: str | None = None
+
+
+def raw_stream(spark: SparkSession, path: str, opts: StreamOptions) -> DataFrame:
+    """Raw log rows of one log as a stream, from landed files or from Kafka."""
+    if not opts.kafka_servers:
+        return read_log_stream(spark, path, opts.max_files_per_trigger)
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", opts.kafka_servers)
+        .option("subscribe", path)
+        .option("startingOffsets", "earliest")
+    )
+    if opts.max_files_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(opts.max_files_per_trigger))
+    return from_kafka(reader.load())
 
 
 def _decoded(spark: SparkSession, path: str, spec: D.EventSpec, opts: StreamOptions) -> DataFrame:
-    raw = read_log_stream(spark, path, opts.max_files_per_trigger)
+    raw = raw_stream(spark, path, opts)
     decoded = D.decode_records(raw, spec)
     return decoded.withWatermark("ts", opts.dedupe_delay).dropDuplicatesWithinWatermark(RECORD_ID)
 
