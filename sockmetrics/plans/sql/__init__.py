@@ -12,15 +12,23 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 
+# Streaming queries whose final result is, by design, the result of a batch query.
+SAME_AS = {
+    "stream_hourly_totals": "hourly_profit_full",
+    "stream_type_totals": "type_dashboard",
+    "stream_latest_per_item": "latest_per_item",
+    "catalog_stream_snapshot": "catalog_snapshot",
+}
+
 
 def names() -> list[str]:
     """Names of the queries that have reference SQL."""
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "ledger")
+    return sorted([p.stem for p in _HERE.glob("*.sql") if p.stem != "ledger"] + list(SAME_AS))
 
 
 def load(name: str) -> str:
     """Full reference SQL of one query: the ledger definition, then its body."""
-    body = (_HERE / f"{name}.sql").read_text()
+    body = (_HERE / f"{SAME_AS.get(name, name)}.sql").read_text()
     code = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--"))
     if code.lstrip().upper().startswith("WITH"):
         return body

@@ -138,3 +138,17 @@ def test_as_run_streams_over_time_ordered_batches_equal_batch(spark, split_logs)
     actual = SQ.read_profit_per_sale_as_run(spark, f"{base}/l").select(*expected.columns)
     keys = ["kafka_partition", "seq"]
     assert_same(_pd(actual, keys), _pd(expected, keys))
+
+
+def test_history_backfill_twice_leaves_the_same_rows(spark, data_root):
+    from sockmetrics.sources import results_table as RT
+
+    tables = os.path.join(data_root, "odd")
+    base = tempfile.mkdtemp(prefix="sockmetrics-backfill-")
+    table = RT.copy_table(spark, spark.read.parquet(os.path.join(tables, "metric_results.parquet")), f"{base}/t")
+    first = jobs.history_backfill(spark, tables, table_path=table).drop("updated_at")
+    first = sorted(first.collect(), key=str)
+    second = sorted(jobs.history_backfill(spark, tables, table_path=table).drop("updated_at").collect(), key=str)
+    assert first == second
+    expected = sorted(jobs.upsert_results_table(spark, tables).drop("updated_at").collect(), key=str)
+    assert [tuple(r) for r in first] == [tuple(r) for r in expected]
