@@ -225,23 +225,23 @@ def latest_pair_profit(spark, tables_dir):
 
 
 def profit_per_sale(spark, tables_dir):
-    return T.profit_per_sale(ledger(spark, tables_dir))
+    return T.profit_per_sale(shared_ledger(spark, tables_dir))
 
 
 def profit_per_sale_unit_cost(spark, tables_dir):
-    return T.profit_per_sale_unit_cost(ledger(spark, tables_dir))
+    return T.profit_per_sale_unit_cost(shared_ledger(spark, tables_dir))
 
 
 def total_profit_changelog(spark, tables_dir):
-    return T.total_profit_changelog(ledger(spark, tables_dir))
+    return T.total_profit_changelog(shared_ledger(spark, tables_dir))
 
 
 def running_metrics(spark, tables_dir):
-    return T.running_metrics(ledger(spark, tables_dir))
+    return T.running_metrics(shared_ledger(spark, tables_dir))
 
 
 def peak_profit_type(spark, tables_dir):
-    return T.peak_profit_type(ledger(spark, tables_dir))
+    return T.peak_profit_type(shared_ledger(spark, tables_dir))
 
 
 def item_profit_report(spark, tables_dir):

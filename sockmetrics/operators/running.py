@@ -41,6 +41,60 @@ def time_bucket(ts: Column, seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(int(seconds) * 1_000_000)).cast("bigint")
 
 
+# A (key, time slice) with more rows than this is split further.
+DEFAULT_MAX_SLICE_ROWS = 2_000_000
+
+
+def with_ledger_buckets(
+    df: DataFrame,
+    keys: Sequence[str],
+    name: str,
+    seconds: int = DEFAULT_BUCKET_SECONDS,
+    max_rows: int = DEFAULT_MAX_SLICE_ROWS,
+) -> DataFrame:
+    """Add bucket column ``name``, contiguous in ledger order (ts, kind rank
+    ``kr``, kafka_partition, seq), so that no bucket of a key holds more than
+    ``max_rows`` rows however the rows are spread.
+
+    * A key with at most ``max_rows`` rows keeps all its rows in one bucket.
+    * A hot key (and the whole input when there are no keys) is cut into time
+      slices of ``seconds``.
+    * A slice of a hot key that still has more than ``max_rows`` rows (a burst,
+      or many rows sharing one timestamp) is cut into sub-buckets
+      (ts, kr, kafka_partition, seq // 65536): contiguous in ledger order and at
+      most 65,536 rows each.
+
+    Hot keys and hot slices are found with counts that combine map-side; at
+    most rows / ``max_rows`` of each exist, so both lists are small by
+    construction and are broadcast.
+    """
+    limit = F.lit(int(max_rows))
+    d = df
+    if keys:
+        hot_keys = df.groupBy(*keys).count().where(F.col("count") > limit).select(*keys, F.lit(True).alias("_hk"))
+        d = d.join(F.broadcast(hot_keys), list(keys), "left")
+        sliced = F.col("_hk").isNotNull()
+    else:
+        sliced = F.lit(True)
+    d = d.withColumn("_slice", F.when(sliced, time_bucket(F.col("ts"), seconds)))
+    hot_slices = (
+        d.where(F.col("_slice").isNotNull())
+        .groupBy(*keys, "_slice").count()
+        .where(F.col("count") > limit)
+        .select(*keys, "_slice", F.lit(True).alias("_hs"))
+    )
+    d = d.join(F.broadcast(hot_slices), [*keys, "_slice"], "left")
+    fine = F.when(
+        F.col("_hs"),
+        F.struct(
+            F.unix_micros(F.col("ts")).alias("t"), F.col("kr").alias("k"), F.col("kafka_partition").alias("p"),
+            F.floor(F.col("seq") / F.lit(DEFAULT_OFFSET_BUCKET)).cast("bigint").alias("s"),
+        ),
+    )
+    bucket = F.struct(F.col("_slice").alias("slice"), fine.alias("sub"))
+    return d.withColumn(name, bucket).drop("_slice", "_hs", *(["_hk"] if keys else []))
+
+
 def offset_bucket(offset: Column, size: int = DEFAULT_OFFSET_BUCKET) -> Column:
     """Bucket number of a log offset."""
     return F.floor(offset / F.lit(int(size))).cast("bigint")

@@ -74,7 +74,8 @@ def hourly_revenue_by_type(ledger: DataFrame) -> DataFrame:
     return _hourly_kind(ledger, is_sale(), "revenue", None, ["item_type"])
 
 
-def _window_book(ledger: DataFrame, minutes: int) -> DataFrame:
+def window_book(ledger: DataFrame, minutes: int = HOUR_MINUTES) -> DataFrame:
+    """Per window: (window_start, _sales, _purchases, revenue, expenses) in one aggregation."""
     rows = _with_window(ledger, minutes)
     return rows.groupBy("window_start").agg(
         F.count(revenue()).alias("_sales"),
@@ -88,7 +89,7 @@ def windowed_totals(ledger: DataFrame, minutes: int = HOUR_MINUTES) -> DataFrame
     """Revenue, expenses and profit per window of ``minutes`` (a divisor of a day)."""
     if minutes <= 0 or (24 * 60) % minutes:
         raise ValueError("window length must be a whole number of minutes dividing a day")
-    book = _window_book(ledger, minutes)
+    book = window_book(ledger, minutes)
     return book.select(
         "window_start",
         window_end(F.col("window_start"), minutes).alias("window_end"),
@@ -104,7 +105,7 @@ def hourly_profit_full(ledger: DataFrame) -> DataFrame:
 
 def hourly_profit(ledger: DataFrame) -> DataFrame:
     """Hourly revenue minus expenses for hours with both kinds (metric 16)."""
-    book = _window_book(ledger, HOUR_MINUTES)
+    book = window_book(ledger, HOUR_MINUTES)
     return book.where((F.col("_sales") > 0) & (F.col("_purchases") > 0)).select(
         "window_start",
         window_end(F.col("window_start")).alias("window_end"),

@@ -101,8 +101,9 @@ def expenses_by_supplier(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _group_book(ledger: DataFrame, key: str) -> DataFrame:
-    """Counts and sums of both kinds per group, in one aggregation."""
+def group_book(ledger: DataFrame, key: str) -> DataFrame:
+    """Counts and sums of both kinds per group, in one aggregation:
+    (key, sales, purchases, revenue, expenses), sums 0 when a kind is missing."""
     return ledger.groupBy(key).agg(
         F.count(revenue()).alias("sales"),
         F.count(expense()).alias("purchases"),
@@ -113,7 +114,7 @@ def _group_book(ledger: DataFrame, key: str) -> DataFrame:
 
 def profit_by_type(ledger: DataFrame) -> DataFrame:
     """Revenue minus expenses per type, for types with both sales and purchases."""
-    book = _group_book(ledger, "item_type")
+    book = group_book(ledger, "item_type")
     return book.where((F.col("sales") > 0) & (F.col("purchases") > 0)).select(
         "item_type", "revenue", "expenses", (F.col("revenue") - F.col("expenses")).alias("profit")
     )
@@ -121,7 +122,7 @@ def profit_by_type(ledger: DataFrame) -> DataFrame:
 
 def profit_by_type_full(ledger: DataFrame) -> DataFrame:
     """Revenue minus expenses for every type, a missing kind counting zero."""
-    book = _group_book(ledger, "item_type")
+    book = group_book(ledger, "item_type")
     return book.select(
         "item_type", "revenue", "expenses", (F.col("revenue") - F.col("expenses")).alias("profit")
     )
@@ -129,7 +130,7 @@ def profit_by_type_full(ledger: DataFrame) -> DataFrame:
 
 def profit_by_supplier(ledger: DataFrame) -> DataFrame:
     """Revenue minus expenses per supplier with both kinds; null is a group of its own."""
-    book = _group_book(ledger, "supplier_id")
+    book = group_book(ledger, "supplier_id")
     return book.where((F.col("sales") > 0) & (F.col("purchases") > 0)).select(
         "supplier_id", "revenue", "expenses", (F.col("revenue") - F.col("expenses")).alias("profit")
     )
@@ -137,7 +138,7 @@ def profit_by_supplier(ledger: DataFrame) -> DataFrame:
 
 def type_dashboard(ledger: DataFrame) -> DataFrame:
     """One row per type: counts, sums, profit and mean purchase, in one pass."""
-    book = _group_book(ledger, "item_type")
+    book = group_book(ledger, "item_type")
     return book.select(
         "item_type", "sales", "purchases", "revenue", "expenses",
         (F.col("revenue") - F.col("expenses")).alias("profit"),
@@ -173,7 +174,7 @@ def top_profit_supplier(ledger: DataFrame, suppliers: DataFrame) -> DataFrame:
 
 def item_book(ledger: DataFrame) -> DataFrame:
     """Per product: counts and sums of both kinds and plain profit."""
-    book = _group_book(ledger, "item_id")
+    book = group_book(ledger, "item_id")
     return book.select(
         "item_id", "sales", "purchases", "revenue", "expenses",
         (F.col("revenue") - F.col("expenses")).alias("profit"),

@@ -56,47 +56,60 @@ def _event_rows(df: DataFrame, rid: int, value: str) -> DataFrame:
     )
 
 
-def _keyed_rows(df: DataFrame, rid: int, key, value: str) -> DataFrame:
-    return df.select(
-        F.lit(rid).alias("requirement_id"),
-        key.alias("result_key"),
-        F.col(value).cast("double").alias("value"),
+def numeric_feed(ledger: DataFrame) -> DataFrame:
+    """Every published value before formatting: (requirement_id, result_key,
+    value, ts, kafka_partition, seq, label).  ``label`` is the published text of
+    metric 13 (a type name); the other metrics publish their value.
+
+    Metrics 8 to 13 come from one per-type book and 14 to 16 from one per-hour
+    book, so the ledger is aggregated twice rather than once per metric.  The
+    books are tiny (one row per type or hour) and are cached while the feed is
+    built from them.
+    """
+    types = M.group_book(ledger, "item_type").cache()
+    hours = H.window_book(ledger).cache()
+    no_event = [
         F.lit(None).cast("timestamp").alias("ts"),
         F.lit(None).cast("int").alias("kafka_partition"),
         F.lit(None).cast("bigint").alias("seq"),
-    )
+    ]
 
+    def keyed(df, rid, key, value):
+        return df.select(F.lit(rid).alias("requirement_id"), key.alias("result_key"),
+                         value.cast("double").alias("value"), *no_event)
 
-def numeric_feed(ledger: DataFrame) -> DataFrame:
-    """Every published value before formatting: (requirement_id, result_key,
-    value, label, ts, kafka_partition, seq).  ``label`` is the published text of
-    metric 13 (a type name); the other metrics publish their value."""
+    totals = types.agg(
+        F.sum("sales").alias("ns"), F.sum("purchases").alias("np"),
+        F.sum("revenue").alias("rev"), F.sum("expenses").alias("exp"),
+    )
     total = F.lit("total")
+    hour = hour_key(F.col("window_start"))
     parts = [
         _event_rows(M.revenue_per_sale(ledger), 5, "revenue"),
         _event_rows(M.expense_per_purchase(ledger), 6, "expense"),
         _event_rows(T.profit_per_sale(ledger), 7, "profit"),
-        _keyed_rows(M.total_revenue(ledger), 8, total, "total_revenue"),
-        _keyed_rows(M.total_expenses(ledger), 9, total, "total_expenses"),
-        _keyed_rows(M.total_profit(ledger), 10, total, "total_profit"),
-        _keyed_rows(M.avg_purchase_by_type(ledger), 11, F.col("item_type"), "avg_purchase"),
-        _keyed_rows(M.avg_purchase(ledger), 12, total, "avg_purchase"),
-        _keyed_rows(H.hourly_revenue(ledger), 14, hour_key(F.col("window_start")), "revenue"),
-        _keyed_rows(H.hourly_expenses(ledger), 15, hour_key(F.col("window_start")), "expenses"),
-        _keyed_rows(H.hourly_profit(ledger), 16, hour_key(F.col("window_start")), "profit"),
+        keyed(totals.where(F.col("ns") > 0), 8, total, F.col("rev")),
+        keyed(totals.where(F.col("np") > 0), 9, total, F.col("exp")),
+        keyed(totals.where(F.col("ns") + F.col("np") > 0), 10, total, F.col("rev") - F.col("exp")),
+        keyed(types.where(F.col("purchases") > 0), 11, F.col("item_type"), F.col("expenses") / F.col("purchases")),
+        keyed(totals.where(F.col("np") > 0), 12, total, F.col("exp") / F.col("np")),
+        keyed(hours.where(F.col("_sales") > 0), 14, hour, F.col("revenue")),
+        keyed(hours.where(F.col("_purchases") > 0), 15, hour, F.col("expenses")),
+        keyed(hours.where((F.col("_sales") > 0) & (F.col("_purchases") > 0)), 16, hour,
+              F.col("revenue") - F.col("expenses")),
     ]
     feed = parts[0]
     for part in parts[1:]:
         feed = feed.unionByName(part)
     feed = feed.withColumn("label", F.lit(None).cast("string"))
-    top = M.top_profit_type(ledger).select(
-        F.lit(13).alias("requirement_id"),
-        F.lit("maxProfit").alias("result_key"),
-        F.lit(None).cast("double").alias("value"),
-        F.lit(None).cast("timestamp").alias("ts"),
-        F.lit(None).cast("int").alias("kafka_partition"),
-        F.lit(None).cast("bigint").alias("seq"),
-        F.col("item_type").alias("label"),
+    top = (
+        types.where((F.col("sales") > 0) & (F.col("purchases") > 0))
+        .orderBy((F.col("revenue") - F.col("expenses")).desc(), F.col("item_type").asc())
+        .limit(1)
+        .select(
+            F.lit(13).alias("requirement_id"), F.lit("maxProfit").alias("result_key"),
+            F.lit(None).cast("double").alias("value"), *no_event, F.col("item_type").alias("label"),
+        )
     )
     return feed.unionByName(top)
 

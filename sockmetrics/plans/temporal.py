@@ -24,6 +24,7 @@ from sockmetrics.operators.ledger import (
     expense,
     is_purchase,
     is_sale,
+    kind_rank,
     order_columns,
     order_key,
     revenue,
@@ -32,10 +33,18 @@ from sockmetrics.operators.running import (
     DEFAULT_BUCKET_SECONDS,
     forward_fill,
     running_sums,
-    time_bucket,
+    with_ledger_buckets,
 )
 from sockmetrics.plans.metrics import item_book
 
+_LB = "_ledger_bucket"
+
+
+def _bucketed(ledger: DataFrame, keys: list[str], bucket_seconds: int) -> DataFrame:
+    """The ledger with its kind rank and a ledger-order bucket per key."""
+    return with_ledger_buckets(ledger.withColumn("kr", kind_rank()), keys, _LB, bucket_seconds)
+
+
 LATEST_COLUMNS = [
     "item_id", "kind", "kafka_partition", "seq", "ts", "item_type", "unit_price", "quantity", "amount",
 ]
@@ -72,11 +81,11 @@ def _with_latest_lot(ledger: DataFrame, bucket_seconds: int) -> DataFrame:
     """Each ledger row with the product's latest purchase (amount, unit price) at or before it."""
     lot = F.when(is_purchase(), F.struct(F.col("amount").alias("amount"), F.col("unit_price").alias("unit_price")))
     return forward_fill(
-        ledger,
+        _bucketed(ledger, ["item_id"], bucket_seconds),
         ["item_id"],
         order_columns(),
         order_key(),
-        time_bucket(F.col("ts"), bucket_seconds),
+        F.col(_LB),
         {"_lot": lot},
     )
 
@@ -112,11 +121,11 @@ def total_profit_changelog(ledger: DataFrame, bucket_seconds: int = DEFAULT_BUCK
     """Sum, over every ledger row, of its product's latest-sale minus latest-purchase
     amount once the product has both kinds (the total as the shop's code adds it)."""
     filled = forward_fill(
-        ledger,
+        _bucketed(ledger, ["item_id"], bucket_seconds),
         ["item_id"],
         order_columns(),
         order_key(),
-        time_bucket(F.col("ts"), bucket_seconds),
+        F.col(_LB),
         {"_ls": revenue(), "_lp": expense()},
     )
     step = F.col("_ls") - F.col("_lp")
@@ -127,10 +136,10 @@ def total_profit_changelog(ledger: DataFrame, bucket_seconds: int = DEFAULT_BUCK
 def running_metrics(ledger: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Running revenue, expenses, profit, purchase count and mean purchase after each row."""
     run = running_sums(
-        ledger,
+        _bucketed(ledger, [], bucket_seconds),
         [],
         order_columns(),
-        time_bucket(F.col("ts"), bucket_seconds),
+        F.col(_LB),
         {
             "revenue": revenue(),
             "expenses": expense(),
@@ -150,10 +159,10 @@ def running_metrics(ledger: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECO
 def type_running_profit(ledger: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Each row with its type's running profit, null until the type has both kinds."""
     run = running_sums(
-        ledger,
+        _bucketed(ledger, ["item_type"], bucket_seconds),
         ["item_type"],
         order_columns(),
-        time_bucket(F.col("ts"), bucket_seconds),
+        F.col(_LB),
         {
             "_rev": revenue(),
             "_exp": expense(),
@@ -164,7 +173,7 @@ def type_running_profit(ledger: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_
     return run.withColumn(
         "type_profit",
         F.when((F.col("_ns") > 0) & (F.col("_np") > 0), F.col("_rev") - F.col("_exp")),
-    ).drop("_rev", "_exp", "_ns", "_np")
+    ).drop("_rev", "_exp", "_ns", "_np", _LB, "kr")
 
 
 def peak_profit_type(ledger: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sockmetrics.operators.running import DEFAULT_BUCKET_SECONDS, forward_fill, running_sums, time_bucket
+from sockmetrics.operators.running import DEFAULT_BUCKET_SECONDS, forward_fill, running_sums, with_ledger_buckets
 from sockmetrics.streaming.state_tables import StateTables
 
 # Order position of the synthetic state rows: before any real event.
@@ -61,8 +61,8 @@ def lot_profit_batch(
     )
     seeded = _state_rows(prev, "item_id", {"kind": F.lit("state"), "amount": F.lit(None).cast("double"),
                                           "_p": F.col("lot")})
-    filled = forward_fill(real.unionByName(seeded), ["item_id"], _order(), _order_key(),
-                          time_bucket(F.col("ts"), bucket_seconds), {"_lot": F.col("_p")}).persist()
+    rows = with_ledger_buckets(real.unionByName(seeded), ["item_id"], "_lb", bucket_seconds)
+    filled = forward_fill(rows, ["item_id"], _order(), _order_key(), F.col("_lb"), {"_lot": F.col("_p")}).persist()
     try:
         sales = filled.where(F.col("_real") & (F.col("kind") == "sale") & F.col("_lot").isNotNull())
         sales.select(
@@ -90,8 +90,9 @@ def pair_changelog_batch(batch: DataFrame, state: StateTables, bucket_seconds: i
         F.lit(True).alias("_real"),
     )
     seeded = _state_rows(prev, "item_id", {"_s": F.col("latest_sale"), "_p": F.col("latest_purchase")})
-    filled = forward_fill(real.unionByName(seeded), ["item_id"], _order(), _order_key(),
-                          time_bucket(F.col("ts"), bucket_seconds), {"_ls": F.col("_s"), "_lp": F.col("_p")})
+    rows = with_ledger_buckets(real.unionByName(seeded), ["item_id"], "_lb", bucket_seconds)
+    filled = forward_fill(rows, ["item_id"], _order(), _order_key(), F.col("_lb"),
+                          {"_ls": F.col("_s"), "_lp": F.col("_p")})
     step = F.when(F.col("_real"), F.col("_ls") - F.col("_lp"))
     per_item = filled.groupBy("item_id").agg(
         F.coalesce(F.sum(step), F.lit(0.0)).alias("_sum"),
@@ -118,7 +119,7 @@ def type_peak_batch(batch: DataFrame, state: StateTables, bucket_seconds: int =
     """Per type: running totals and the highest running profit ever reached; saves the state."""
     prev = state.previous("peaks", PEAK_STATE)
     run = running_sums(
-        batch, ["item_type"], _order(), time_bucket(F.col("ts"), bucket_seconds),
+        with_ledger_buckets(batch, ["item_type"], "_lb", bucket_seconds), ["item_type"], _order(), F.col("_lb"),
         {
             "_rev": F.when(F.col("kind") == "sale", F.col("amount")),
             "_exp": F.when(F.col("kind") == "purchase", F.col("amount")),

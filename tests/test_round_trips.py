@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from sockmetrics import jobs
 from sockmetrics.operators import decode as D
-from sockmetrics.operators.running import forward_fill, running_max_before, running_sums, time_bucket
+from sockmetrics.operators.running import (
+    forward_fill,
+    running_max_before,
+    running_sums,
+    time_bucket,
+    with_ledger_buckets,
+)
 from sockmetrics.sources import catalog as C
 from sockmetrics.sources import results_table as RT
 from sockmetrics.sources.topics import as_log_rows, encode_events
@@ -104,6 +110,25 @@ def test_bucketed_operators_equal_plain_windows(spark):
     assert_same(_pd(mx.select("seq", "m"), keys), _pd(plain_m.select("seq", "m"), keys))
 
 
+def test_hot_slices_split_exactly(spark):
+    # Many rows share a few timestamps: every such slice is over the row bound.
+    df = _random_log(spark, n=2000, seed=11).withColumn(
+        "ts", F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 7200) * 7200))
+    order = [F.col("ts"), F.col("kr"), F.col("kafka_partition"), F.col("seq")]
+    okey = F.struct("ts", "kr", "kafka_partition", "seq")
+    d = with_ledger_buckets(df, ["item_id"], "_lb", seconds=60, max_rows=5)
+    assert d.where(F.col("_lb.sub").isNotNull()).count() > 0
+    filled = forward_fill(d, ["item_id"], order, okey, F.col("_lb"), {"f": F.col("amount")})
+    plain_w = Window.partitionBy("item_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    plain = df.withColumn("f", F.last("amount", ignorenulls=True).over(plain_w))
+    assert_same(_pd(filled.select("seq", "f"), ["seq"]), _pd(plain.select("seq", "f"), ["seq"]))
+    g = with_ledger_buckets(df, [], "_lb", seconds=60, max_rows=5)
+    sums = running_sums(g, [], order, F.col("_lb"), {"s": F.col("amount")})
+    plain_g = df.withColumn("s", F.sum(F.coalesce("amount", F.lit(0.0))).over(
+        Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)))
+    assert_same(_pd(sums.select("seq", "s"), ["seq"]), _pd(plain_g.select("seq", "s"), ["seq"]))
+
+
 def test_windowed_totals_any_length(spark, data_root):
     tables = os.path.join(data_root, "odd")
     led = jobs.ledger(spark, tables)
