@@ -198,19 +198,19 @@ def windowed_totals(spark, tables_dir, minutes: int = H.HOUR_MINUTES):
 
 
 def hourly_revenue_no_grace(spark, tables_dir):
-    return H.hourly_revenue_no_grace(ledger(spark, tables_dir))
+    return H.hourly_revenue_no_grace(shared_ledger(spark, tables_dir))
 
 
 def hourly_expenses_no_grace(spark, tables_dir):
-    return H.hourly_expenses_no_grace(ledger(spark, tables_dir))
+    return H.hourly_expenses_no_grace(shared_ledger(spark, tables_dir))
 
 
 def hourly_profit_no_grace(spark, tables_dir):
-    return H.hourly_profit_no_grace(ledger(spark, tables_dir))
+    return H.hourly_profit_no_grace(shared_ledger(spark, tables_dir))
 
 
 def late_records(spark, tables_dir):
-    return H.late_records(ledger(spark, tables_dir))
+    return H.late_records(shared_ledger(spark, tables_dir))
 
 
 # Order-dependent.
