@@ -34,6 +34,7 @@ from sockmetrics.functions.formatting import hour_key, two_decimals
 from sockmetrics.plans import hourly as H
 from sockmetrics.plans import metrics as M
 from sockmetrics.plans import temporal as T
+from sockmetrics.session import checkpoint_root
 
 FEED_COLUMNS = ["requirement_id", "result_key", "value", "result", "ts", "kafka_partition", "seq"]
 RESULT_COLUMNS = ["requirement_id", "result_key", "result"]
@@ -63,11 +64,12 @@ def numeric_feed(ledger: DataFrame) -> DataFrame:
 
     Metrics 8 to 13 come from one per-type book and 14 to 16 from one per-hour
     book, so the ledger is aggregated twice rather than once per metric.  The
-    books are tiny (one row per type or hour) and are cached while the feed is
-    built from them.
+    books are tiny (one row per type or hour); they are checkpointed so every
+    metric reads the same computed book.
     """
-    types = M.group_book(ledger, "item_type").cache()
-    hours = H.window_book(ledger).cache()
+    checkpoint_root(ledger.sparkSession)
+    types = M.group_book(ledger, "item_type").checkpoint(eager=True)
+    hours = H.window_book(ledger).checkpoint(eager=True)
     no_event = [
         F.lit(None).cast("timestamp").alias("ts"),
         F.lit(None).cast("int").alias("kafka_partition"),

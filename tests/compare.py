@@ -58,7 +58,7 @@ def _close(a, b, rel=1e-9, abs_tol=1e-6):
     return a == b
 
 
-def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, float_cols_ignored_in_sort=True):
+def assert_same(actual: pd.DataFrame, expected: pd.DataFrame):
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
     assert len(actual) == len(expected), (len(actual), len(expected))
     cols = list(actual.columns)
