@@ -39,11 +39,19 @@ def read_log(spark: SparkSession, path: str, min_partitions: int | None = None)
     A large log already scans in many splits and is left as it is.
     """
     df = spark.read.schema(RAW_LOG_SCHEMA).parquet(path).select(*RAW_LOG_COLUMNS)
-    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+    if min_partitions and _input_splits(df) < min_partitions:
         df = df.repartition(min_partitions)
     return df
 
 
+def _input_splits(df: DataFrame) -> int:
+    """Number of scan splits; a large number when it cannot be known (remote sessions)."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return 1 << 30
+
+
 def read_log_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

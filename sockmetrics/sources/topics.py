@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sockmetrics.functions import json_fields as J
 from sockmetrics.sources.logs import RAW_LOG_COLUMNS
 
 
@@ -80,7 +79,3 @@ def write_to_kafka(records: DataFrame, servers: str, topic: str) -> None:
         .save()
     )
 
-
-def is_record_object(value: Column) -> Column:
-    """True when the text is one JSON object (used to check published records)."""
-    return J.is_object(J.parse(value))
