@@ -1,6 +1,6 @@
 """Retail ledger analytics on Spark.
 
-A sock shop sells pairs to buyers (sales, revenue) and buys stock lots from
+A shop selling socks sells pairs to buyers (sales, revenue) and buys stock lots from
 suppliers (purchases, expenses).  Both event logs land as raw message-broker
 rows (key, JSON value, topic, partition, offset, timestamp).  This package
 decodes them into one typed ledger and computes per-event, per-product,
