@@ -9,6 +9,7 @@ Every job reads the whole tables; nothing is sampled or capped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sockmetrics.operators import decode as D
 from sockmetrics.operators import ledger as L
@@ -45,16 +46,20 @@ def raw_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_log(spark, table_path(tables_dir, PURCHASES), _cores(spark))
 
 
-def ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed ledger of both logs."""
+def ledger(spark: SparkSession, tables_dir: str, until=None) -> DataFrame:
+    """The typed ledger of both logs; with ``until``, only records with ts at or
+    before it.  The time cut is applied to the raw scan, where Parquet can skip
+    row groups by their ts statistics; copies of a record share its ts, so
+    cutting before de-duplication keeps or drops all copies together."""
     configure(spark)
-    return L.build_ledger(
-        D.decode_sales(raw_sales(spark, tables_dir)),
-        D.decode_purchases(raw_purchases(spark, tables_dir)),
-    )
+    sales, purchases = raw_sales(spark, tables_dir), raw_purchases(spark, tables_dir)
+    if until is not None:
+        cut = F.col("ts") <= F.lit(until).cast("timestamp")
+        sales, purchases = sales.where(cut), purchases.where(cut)
+    return L.build_ledger(D.decode_sales(sales), D.decode_purchases(purchases))
 
 
-def shared_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+def shared_ledger(spark: SparkSession, tables_dir: str, until=None) -> DataFrame:
     """The ledger written once to the checkpoint folder, for jobs that read it many times.
 
     Multi-metric jobs would otherwise scan and decode both logs once per metric.
@@ -62,7 +67,7 @@ def shared_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw logs to be decoded again.
     """
     checkpoint_root(spark)
-    return ledger(spark, tables_dir).checkpoint(eager=True)
+    return ledger(spark, tables_dir, until).checkpoint(eager=True)
 
 
 # Ingest.
@@ -268,7 +273,7 @@ DEFAULT_AS_OF = "2026-03-16 00:00:00"
 
 
 def metrics_as_of(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
-    return R.metrics_as_of(shared_ledger(spark, tables_dir), as_of)
+    return R.metrics_as_of(shared_ledger(spark, tables_dir, until=as_of), as_of)
 
 
 def upsert_results_table(spark, tables_dir, table_path: str | None = None):
@@ -324,8 +329,6 @@ def encode_events(spark, tables_dir):
 
 def revenue_per_buyer(ledger_df: DataFrame) -> DataFrame:
     """Example user metric: revenue and sales per buyer named in the sale records."""
-    from pyspark.sql import functions as F
-
     return (
         ledger_df.where(F.col("kind") == "sale")
         .groupBy("buyer_id")
