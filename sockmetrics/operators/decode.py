@@ -59,7 +59,8 @@ PURCHASE_COLUMNS = [c for c in SALE_COLUMNS if c != "buyer_id"]
 REJECTED_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "key", "value", "ts", "reason"]
 
 
-def _reason(spec: EventSpec) -> Column:
+def reason_text(spec: EventSpec) -> Column:
+    """The first validation failure of a decoded record, as text (null when valid)."""
     doc = F.col("_doc")
     return (
         F.when(F.col("key").isNull(), F.lit("null key"))
@@ -159,7 +160,7 @@ def rejected_records(decoded: DataFrame, spec: EventSpec, dedupe: bool = True) -
     shuffle after the filter is small even though it carries the raw text.
     """
     barrier = decoded.select(F.inline(F.array(F.struct(*decoded.columns))))
-    rows = barrier.where(~F.col("valid")).select(*REJECTED_COLUMNS[:-1], _reason(spec).alias("reason"))
+    rows = barrier.where(~F.col("valid")).select(*REJECTED_COLUMNS[:-1], reason_text(spec).alias("reason"))
     if dedupe:
         rows = rows.dropDuplicates(RECORD_ID)
     return rows

@@ -50,7 +50,9 @@ def raw_stream(spark: SparkSession, path: str, opts: StreamOptions) -> DataFrame
     return from_kafka(reader.load())
 
 
-def _decoded(spark: SparkSession, path: str, spec: D.EventSpec, opts: StreamOptions) -> DataFrame:
+def decoded_stream(spark: SparkSession, path: str, spec: D.EventSpec, opts: StreamOptions) -> DataFrame:
+    """Every record of one log, decoded with its ``valid`` flag, each record name once
+    while its copies are within the de-duplication delay."""
     raw = raw_stream(spark, path, opts)
     decoded = D.decode_records(raw, spec)
     return decoded.withWatermark("ts", opts.dedupe_delay).dropDuplicatesWithinWatermark(RECORD_ID)
@@ -58,12 +60,12 @@ def _decoded(spark: SparkSession, path: str, spec: D.EventSpec, opts: StreamOpti
 
 def event_stream(spark: SparkSession, path: str, spec: D.EventSpec, opts: StreamOptions) -> DataFrame:
     """Typed valid events of one log, each record once."""
-    return D.valid_events(_decoded(spark, path, spec, opts), spec, dedupe=False)
+    return D.valid_events(decoded_stream(spark, path, spec, opts), spec, dedupe=False)
 
 
 def rejected_stream(spark: SparkSession, path: str, spec: D.EventSpec, opts: StreamOptions) -> DataFrame:
     """Invalid records of one log with their reason, each record once."""
-    return D.rejected_records(_decoded(spark, path, spec, opts), spec, dedupe=False)
+    return D.rejected_records(decoded_stream(spark, path, spec, opts), spec, dedupe=False)
 
 
 def ledger_stream(spark: SparkSession, opts: StreamOptions) -> DataFrame:

@@ -26,7 +26,7 @@ import datetime as dt
 import signal
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,7 +38,7 @@ from sockmetrics.plans.results import encode_results
 from sockmetrics.session import configure
 from sockmetrics.sources.logs import RAW_LOG_COLUMNS
 from sockmetrics.sources.results_table import merged_table, write_table
-from sockmetrics.streaming.inputs import StreamOptions, _decoded
+from sockmetrics.streaming.inputs import StreamOptions, decoded_stream
 from sockmetrics.streaming.state_tables import StateTables
 
 @dataclass(frozen=True)
@@ -53,18 +53,18 @@ class ServicePaths:
 
 def _records(spark: SparkSession, opts: StreamOptions) -> DataFrame:
     def one(path: str, spec: D.EventSpec) -> DataFrame:
-        d = _decoded(spark, path, spec, opts)
+        d = decoded_stream(spark, path, spec, opts)
         buyer = F.col("buyer_id") if any(c == "buyer_id" for _, c in spec.string_fields) else F.lit(None).cast("string")
         return d.select(
             *RAW_LOG_COLUMNS, F.lit(spec.kind).alias("kind"), "unit_price", "quantity", "item_type", "supplier_id",
             buyer.alias("buyer_id"), "valid",
-            F.when(~F.col("valid"), D._reason(spec)).alias("reason"),
+            F.when(~F.col("valid"), D.reason_text(spec)).alias("reason"),
         )
 
     return one(opts.sales_path, D.SALE).unionByName(one(opts.purchases_path, D.PURCHASE))
 
 
-def _order(prefix: str = "") -> F.Column:
+def _order(prefix: str = "") -> Column:
     return F.struct(
         F.col(f"{prefix}ts").alias("ts"), F.col(f"{prefix}kr").alias("k"),
         F.col(f"{prefix}kafka_partition").alias("p"), F.col(f"{prefix}seq").alias("s"),
