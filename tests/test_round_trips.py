@@ -180,3 +180,17 @@ def test_catalog_publisher_polls_whole_table(spark, data_root):
         back = C.catalog_ingest(one)
         assert back.select("sock_id").distinct().count() == socks.count()
         assert one.select("kafka_partition", "kafka_offset").distinct().count() == socks.count()
+
+
+def test_one_kind_metrics_scan_one_log(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    plan = jobs.total_revenue(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert "sale_events" in plan and "purchase_events" not in plan
+    plan = jobs.avg_purchase(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert "purchase_events" in plan and "sale_events" not in plan
+
+
+def test_time_cut_reaches_the_scan(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    plan = jobs.ledger(spark, tables, until="2026-03-16 00:00:00")._jdf.queryExecution().executedPlan().toString()
+    assert "LessThanOrEqual(ts," in plan
