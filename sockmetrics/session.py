@@ -51,21 +51,19 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "sockm
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder that ``spark.checkpoint.dir`` names, or the one the application has set itself.
 
-    On a cluster this setting names shared storage that every executor can
-    reach.  When it is unset (local runs and tests), a fresh local folder is
-    created and registered, so ``DataFrame.checkpoint`` works too.
+    On a cluster it must be storage that every executor can reach, so a missing
+    setting is an error there.  In local mode a new temporary folder is used.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        sc_dir = spark.sparkContext.getCheckpointDir()
-        root = sc_dir
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = tempfile.mkdtemp(prefix="sockmetrics-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root
 
 
