@@ -14,19 +14,24 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 #: How text is split before merging; every match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Parts of at most so many characters are encoded in one call.
 PART_CHARS = 4096
+#: Documents whose tokens are held at once; Arrow hands over up to 10,000.
+ROWS_AT_ONCE = 200
 
 _CUT = re.compile(r"(?<=\S)[ \t\n\r]")
 
@@ -90,17 +95,23 @@ def with_tokens(docs: DataFrame, ranks: bytes, keep_ids: bool = True) -> DataFra
     ``token_ids``.  A null text counts as empty: no tokens.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # under 1 MB
-    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string" + ", token_ids array<int>" * keep_ids
+    added = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()} | ({"token_ids": pa.list_(pa.int32())} if keep_ids else {})
+    docs = docs.select([F.col(f"`{c}`") for c in docs.columns if c not in added])
+    shape = StructType([*docs.schema.fields, *from_arrow_schema(pa.schema(added)).fields])
 
-    @F.pandas_udf(schema)
-    def tokens(texts: pd.Series) -> pd.DataFrame:
-        enc, rows = encoding(shared.value), []
-        for text in texts:
+    def encode_some(batch: pa.RecordBatch) -> pa.RecordBatch:
+        enc, columns = encoding(shared.value), [[] for _ in added]
+        for text in batch.column("text").to_pylist():
             ids = encode(enc, text or "")
-            row = (len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(decode(enc, ids)).hexdigest())
-            rows.append((*row, ids.astype(np.int32)) if keep_ids else row)
-        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"] + ["token_ids"] * keep_ids)
-
-    names = [name.split()[0] for name in schema.split(", ")]
-    found = docs.select([F.col(f"`{c}`") for c in docs.columns if c not in names] + [tokens("text").alias("__tokens")])
-    return found.select("*", "__tokens.*").drop("__tokens")
+            digests = hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(decode(enc, ids)).hexdigest()
+            for column, value in zip(columns, (len(ids), *digests, ids.astype(np.int32))):
+                column.append(value)
+        arrays = [pa.array(column, kind) for column, kind in zip(columns, added.values())]
+        return pa.RecordBatch.from_arrays([*batch.columns, *arrays], [*batch.schema.names, *added])
+
+    def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                yield encode_some(batch.slice(at, ROWS_AT_ONCE))
+
+    return docs.mapInArrow(encode_all, shape)

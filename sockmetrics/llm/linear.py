@@ -6,13 +6,11 @@ import numpy as np
 
 
 class Rows:
-    """Sparse rows: for each row its feature numbers and their values."""
+    """Sparse rows: the feature numbers and values of all rows in turn, and how many each row has."""
 
-    def __init__(self, rows: list[tuple[np.ndarray, np.ndarray]]):
-        self.count = len(rows)
-        self.row = np.repeat(np.arange(len(rows)), [len(features) for features, _ in rows])
-        self.features = np.concatenate([f for f, _ in rows]) if rows else np.zeros(0, np.int64)
-        self.values = np.concatenate([v for _, v in rows]) if rows else np.zeros(0)
+    def __init__(self, sizes: np.ndarray, features: np.ndarray, values: np.ndarray):
+        self.count, self.features, self.values = len(sizes), features, values
+        self.row = np.repeat(np.arange(len(sizes)), sizes)
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, self.values * weights[self.features], self.count)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -130,9 +131,12 @@ def fit(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> Model:
     texts = docs.select("text").where("text is not null")
     counts = {row["votes"]: row["count"] for row in texts.select(voted("text").alias("votes")).groupBy("votes").count().collect()}
     junk = trust(counts) if counts else {}
-    table = samples.about(texts, training_docs).select(described("text").alias("d")).select("d.*").toPandas()
-    rows = Rows([(np.asarray(b, np.int64), np.asarray(a, float)) for b, a in zip(table["buckets"], table["amounts"])])
-    return Model(*fit_logistic(rows, table["votes"].map(junk).to_numpy(float), BUCKETS))
+    table = samples.about(texts, training_docs).select(described("text").alias("d")).select("d.*").toArrow()
+    rows = Rows(
+        pc.list_value_length(table["buckets"]).to_numpy(), pc.list_flatten(table["buckets"]).to_numpy(),
+        pc.list_flatten(table["amounts"]).to_numpy(),
+    )
+    return Model(*fit_logistic(rows, np.array([junk[v] for v in table["votes"].to_pylist()], float), BUCKETS))
 
 
 def with_quality(docs: DataFrame, model: Model) -> DataFrame:

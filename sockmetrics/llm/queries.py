@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sockmetrics.llm import byte_bpe, decontamination, html_text, language_id, licenses, quality, simhash, toxicity, url_filter, winnowing, workers
+from sockmetrics.llm import byte_bpe, decontamination, html_text, language_id, licenses, quality, samples, simhash, toxicity, url_filter, winnowing, workers
 from sockmetrics.session import checkpoint_root
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -25,8 +25,13 @@ def ranks(folder: str | None = None) -> bytes:
 
 
 def labelled(spark: SparkSession, tables_dir: str, docs: DataFrame) -> DataFrame:
-    """The documents that have labels, with ``text`` and the labels alone."""
-    return docs.select("doc_id", "text").join(read(spark, tables_dir, "labels"), "doc_id")
+    """``text`` and ``toxic`` of the documents that toxicity is learned from.
+
+    The labels are sampled first, so that their bounded number, under 1 MB, can
+    be sent to the documents and no text is shuffled.
+    """
+    labels = read(spark, tables_dir, "labels").select("doc_id", "toxic").where("toxic is not null")
+    return docs.select("doc_id", "text").join(F.broadcast(samples.about(labels, toxicity.TRAINING_DOCS)), "doc_id")
 
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

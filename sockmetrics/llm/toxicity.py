@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sockmetrics.llm import samples
-from sockmetrics.llm.linear import sigmoid
+from sockmetrics.llm.linear import Rows, sigmoid
 
 GRADES = 3
 #: Labelled documents that the model is fitted on.
 TRAINING_DOCS = 30_000
+#: Features that the model has at most.
+MODEL_WORDS = 1000
 BUCKETS = 1 << 20
 #: A word becomes a feature if at least so many toxic documents have it, so many standard deviations over chance.
 LEAST_DOCS, LEAST_DEVIATIONS = 3, 5.0
@@ -43,37 +45,36 @@ class Model:
     weights: np.ndarray
     thresholds: np.ndarray  # ascending, one fewer than grades
 
-    def matrix(self, rows: list[np.ndarray]) -> np.ndarray:
-        table = np.zeros((len(rows), len(self.features)), np.float32)
-        for row, found in zip(table, rows):
-            row[np.isin(self.features, found, assume_unique=True)] = 1
-        return table
-
     def grade_chances(self, text: str | None) -> np.ndarray:
         """The chances that the grade is at least 1, 2 and so on."""
-        return sigmoid(self.matrix([features(text)]) @ self.weights - self.thresholds)
+        return sigmoid(self.weights[np.isin(self.features, features(text), assume_unique=True)].sum() - self.thresholds)
 
 
-def _marked(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """Features that toxic documents have far more often than chance would give them."""
-    everywhere = np.bincount(np.concatenate(rows), minlength=BUCKETS)
-    in_toxic = np.bincount(np.concatenate([r for r, t in zip(rows, toxic) if t]), minlength=BUCKETS)
-    share = toxic.mean()
-    over = (in_toxic - share * everywhere) / np.sqrt(np.maximum(share * (1 - share) * everywhere, 1e-9))
-    return np.flatnonzero((in_toxic >= LEAST_DOCS) & (over >= LEAST_DEVIATIONS))
+def _marked(rows: DataFrame, most: int) -> np.ndarray:
+    """Features that toxic documents have far more often than chance would give them, the clearest first if too many."""
+    share = F.lit(rows.agg(F.avg("toxic")).first()[0] or 0.0)
+    chance = F.sqrt(share * (1 - share) * F.col("docs"))
+    found = (
+        rows.select("toxic", F.explode("features").alias("feature"))
+        .groupBy("feature").agg(F.count("*").alias("docs"), F.sum("toxic").alias("toxic"))
+        .withColumn("deviations", F.when(chance > 0, (F.col("toxic") - share * F.col("docs")) / chance))
+        .where((F.col("toxic") >= LEAST_DOCS) & (F.col("deviations") >= LEAST_DEVIATIONS))
+        .orderBy(F.desc("deviations"), "feature").limit(most)
+    )
+    return np.array(sorted(row["feature"] for row in found.collect()), np.int64)
 
 
-def fit_ordinal(table: np.ndarray, grades: np.ndarray, top: int, steps: int = 400, rate: float = 0.1, decay: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(rows: Rows, size: int, grades: np.ndarray, top: int, steps: int = 400, rate: float = 0.1, decay: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ascending thresholds of greatest likelihood for grades 0 to ``top``."""
-    state = np.concatenate([np.zeros(table.shape[1]), np.arange(top, dtype=float)])
+    state = np.concatenate([np.zeros(size), np.arange(top, dtype=float)])
     mean, square, each = np.zeros(len(state)), np.zeros(len(state)), np.arange(len(grades))
     for step in range(1, steps + 1):
         weights, thresholds = state[: -top], state[-top:]
-        up_to = sigmoid(np.append(np.insert(thresholds, 0, -np.inf), np.inf) - (table @ weights)[:, None])
+        up_to = sigmoid(np.append(np.insert(thresholds, 0, -np.inf), np.inf) - rows.times(weights)[:, None])
         below, at = up_to[each, grades], up_to[each, grades + 1]
         chance = np.maximum(at - below, 1e-12)
         slope = np.zeros(len(state))
-        slope[: -top] = table.T @ (below + at - 1) / len(grades) - decay * weights
+        slope[: -top] = rows.back(below + at - 1, size) / len(grades) - decay * weights
         for k in range(top):
             steep = up_to[:, k + 1] * (1 - up_to[:, k + 1]) / chance
             slope[len(weights) + k] = (steep * ((grades == k).astype(float) - (grades == k + 1))).mean()
@@ -96,14 +97,16 @@ def fit(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> Model:
         return texts.map(features)
 
     rows = samples.about(labelled.select("text", "toxic").where("text is not null and toxic is not null"), training_docs)
-    table = rows.select(found("text").alias("features"), F.col("toxic").cast("int")).toPandas()
-    toxic, rows = table["toxic"].to_numpy(int) > 0, [np.asarray(x, np.int64) for x in table["features"]]
-    marked = _marked(rows, toxic) if toxic.any() and not toxic.all() else np.zeros(0, np.int64)
+    rows = rows.select(found("text").alias("features"), F.when(F.col("toxic") > 0, 1).otherwise(0).alias("toxic")).checkpoint()
+    marked = _marked(rows, MODEL_WORDS)
     model = Model(marked, np.zeros(len(marked)), np.full(GRADES, 20.0))
     if len(marked):
-        table = model.matrix(rows)
-        grades = toxic * (1 + sum((table.sum(axis=1) >= n).astype(int) for n in GRADE_WORDS))
-        model.weights, model.thresholds = fit_ordinal(table, grades, GRADES)
+        known = F.lit([int(feature) for feature in marked]).cast("array<int>")
+        table = rows.select("toxic", F.array_intersect("features", known).alias("features")).collect()
+        sizes = np.array([len(row["features"]) for row in table])
+        found = np.searchsorted(marked, np.array([feature for row in table for feature in row["features"]], np.int64))
+        grades = np.array([row["toxic"] for row in table]) * (1 + sum((sizes >= n).astype(int) for n in GRADE_WORDS))
+        model.weights, model.thresholds = fit_ordinal(Rows(sizes, found, np.ones(len(found))), len(marked), grades, GRADES)
     return model
 
 

@@ -68,8 +68,9 @@ def features(host: str, path: str) -> tuple[np.ndarray, np.ndarray]:
 def fit(blocked: Sequence[str] = BLOCKED_HOSTS, allowed: Sequence[str] = ALLOWED_HOSTS) -> tuple[np.ndarray, float]:
     """Weights and bias of the scorer from hosts to block and to allow."""
     urls = [(prefix + host, path) for host in [*blocked, *allowed] for prefix in PREFIXES for path in PATHS]
-    targets = np.repeat([1.0, 0.0], [len(blocked), len(allowed)])
-    return fit_logistic(Rows([features(*url) for url in urls]), np.repeat(targets, len(PREFIXES) * len(PATHS)), BUCKETS, PRIOR)
+    targets = np.repeat([1.0, 0.0], np.array([len(blocked), len(allowed)]) * len(PREFIXES) * len(PATHS))
+    found, values = zip(*[features(*url) for url in urls])
+    return fit_logistic(Rows(np.array([*map(len, found)]), np.concatenate(found), np.concatenate(values)), targets, BUCKETS, PRIOR)
 
 
 def with_verdict(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, model: tuple[np.ndarray, float] | None = None) -> DataFrame:
