@@ -17,15 +17,30 @@ from pyspark.sql import functions as F
 
 # A string that holds a plain decimal number: optional sign, digits with an
 # optional fraction (no exponent, no blanks).
-DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 # Variant kinds that are JSON numbers.
 NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def parse(text: Column) -> Column:
-    """Parse JSON text into a variant; null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Parse a record's JSON text into a variant; null when the text is not valid JSON.
+
+    The parser stops after the first value, so the text is parsed inside an
+    object with a field behind it: that field is only reached if the text is
+    one whole value.
+    """
+    return F.try_parse_json(F.concat(F.lit('{"record":'), text, F.lit(',"ended":true}')))
+
+
+def record_field(doc: Column, name: str) -> Column:
+    """``field`` of a record that ``parse`` has read."""
+    return F.variant_get(doc, f"$.record.{name}", "variant")
+
+
+def is_record(doc: Column) -> Column:
+    """Whether the text that ``parse`` has read is exactly one JSON object."""
+    return kind(doc).startswith("OBJECT<ended: BOOLEAN, record: OBJECT<")
 
 
 def field(doc: Column, name: str) -> Column:

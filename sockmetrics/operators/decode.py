@@ -66,7 +66,7 @@ def reason_text(spec: EventSpec) -> Column:
         F.when(F.col("key").isNull(), F.lit("null key"))
         .when(F.col("value").isNull(), F.lit("null value"))
         .when(doc.isNull(), F.lit("value is not valid JSON"))
-        .when(~J.is_object(doc), F.lit("value is not a JSON object"))
+        .when(~J.is_record(doc), F.lit("value is not a JSON object"))
         .otherwise(
             F.coalesce(
                 J.field_problem(spec.price_field, F.col("_price_k"), F.col("unit_price"), "a number"),
@@ -90,7 +90,7 @@ def decode_records(raw: DataFrame, spec: EventSpec) -> DataFrame:
     parsed = raw.select(*RAW_LOG_COLUMNS, J.parse(F.col("value")).alias("_doc"))
     doc = F.col("_doc")
     with_fields = parsed.select(
-        *RAW_LOG_COLUMNS, "_doc", *[J.field(doc, name).alias(f"_{tag}_v") for tag, name in fields.items()]
+        *RAW_LOG_COLUMNS, "_doc", *[J.record_field(doc, name).alias(f"_{tag}_v") for tag, name in fields.items()]
     )
     with_kinds = with_fields.select(
         *RAW_LOG_COLUMNS,

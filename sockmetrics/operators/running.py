@@ -65,14 +65,14 @@ def with_ledger_buckets(
       most 65,536 rows each.
 
     Hot keys and hot slices are found with counts that combine map-side; at
-    most rows / ``max_rows`` of each exist, so both lists are small by
-    construction and are broadcast.
+    most rows / ``max_rows`` of each exist, so both lists are short
+    and adaptive execution can broadcast them after measuring their size.
     """
     limit = F.lit(int(max_rows))
     d = df
     if keys:
         hot_keys = df.groupBy(*keys).count().where(F.col("count") > limit).select(*keys, F.lit(True).alias("_hk"))
-        d = d.join(F.broadcast(hot_keys), list(keys), "left")
+        d = d.join(hot_keys, list(keys), "left")
         sliced = F.col("_hk").isNotNull()
     else:
         sliced = F.lit(True)
@@ -83,7 +83,7 @@ def with_ledger_buckets(
         .where(F.col("count") > limit)
         .select(*keys, "_slice", F.lit(True).alias("_hs"))
     )
-    d = d.join(F.broadcast(hot_slices), [*keys, "_slice"], "left")
+    d = d.join(hot_slices, [*keys, "_slice"], "left")
     fine = F.when(
         F.col("_hs"),
         F.struct(

@@ -34,7 +34,7 @@ def unwrap(raw: DataFrame) -> DataFrame:
     """Product rows of the records that carry an object payload (no de-duplication;
     works on streams)."""
     doc = J.parse(F.col("value"))
-    with_payload = raw.select("kafka_partition", "kafka_offset", "ts", J.field(doc, "payload").alias("_p"))
+    with_payload = raw.select("kafka_partition", "kafka_offset", "ts", F.when(J.is_record(doc), J.record_field(doc, "payload")).alias("_p"))
     kept = with_payload.where(F.col("_p").isNotNull() & J.is_object(F.col("_p")))
     p = F.col("_p")
 

@@ -2,34 +2,24 @@
 
 The table holds ``requirement_id, result_key, result, updated_at``.  An upsert
 replaces the rows whose key appears in the update and keeps every other row
-unchanged (a null ``result_key`` matches nothing).  The merged table is first
-written to a staging folder next to the table, then copied over the table, so
-the table is never read and overwritten in one job; the staging folder made
-by the run is removed afterwards.  Replaying an update gives the same rows
-(``updated_at`` aside), so a replayed micro-batch is harmless.
+unchanged (a null ``result_key`` matches nothing).  Replaying an update gives
+the same rows (``updated_at`` aside), so a replayed micro-batch is harmless.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sockmetrics.sources.stored_table import finish_write, read_stored, replace_stored
+
 TABLE_COLUMNS = ["requirement_id", "result_key", "result", "updated_at"]
 KEY = ("requirement_id", "result_key")
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this module created in the current run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
 def merged_table(
     existing: DataFrame,
     updates: DataFrame,
@@ -50,14 +40,6 @@ def merged_table(
     return kept.unionByName(new_rows)
 
 
-def write_table(spark: SparkSession, table: DataFrame, path: str) -> None:
-    """Replace the table folder's content with ``table`` through a staging folder."""
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    table.write.mode("errorifexists").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    _remove_own_folder(spark, staging)
-
-
 def upsert_results(
     spark: SparkSession,
     updates: DataFrame,
@@ -67,8 +49,9 @@ def upsert_results(
 ) -> DataFrame:
     """Upsert ``updates`` (requirement_id, result_key, result; one row per key) into
     the table at ``path`` and return the table as it now stands."""
-    existing = spark.read.parquet(path).select(*TABLE_COLUMNS)
-    write_table(spark, merged_table(existing, updates, key, updated_at), path)
+    finish_write(spark, path)
+    existing = read_stored(spark, path).select(*TABLE_COLUMNS)
+    replace_stored(spark, merged_table(existing, updates, key, updated_at), path)
     return spark.read.parquet(path)
 
 

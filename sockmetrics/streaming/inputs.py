@@ -12,11 +12,6 @@ from sockmetrics.session import configure
 from sockmetrics.sources import catalog as C
 from sockmetrics.sources.logs import RECORD_ID, from_kafka, read_log_stream
 
-# How long a record's copies are remembered for de-duplication.  Copies share
-# the record's timestamp, so any delay catches copies that arrive while the
-# event-time watermark is within this distance of the record.
-DEFAULT_DEDUPE_DELAY = "7 days"
-
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -31,7 +26,6 @@ class StreamOptions:
     sales_path: str
     purchases_path: str
     max_files_per_trigger: int | None = None
-    dedupe_delay: str = DEFAULT_DEDUPE_DELAY
     kafka_servers: str | None = None
 
 
@@ -51,11 +45,12 @@ def raw_stream(spark: SparkSession, path: str, opts: StreamOptions) -> DataFrame
 
 
 def decoded_stream(spark: SparkSession, path: str, spec: D.EventSpec, opts: StreamOptions) -> DataFrame:
-    """Every record of one log, decoded with its ``valid`` flag, each record name once
-    while its copies are within the de-duplication delay."""
-    raw = raw_stream(spark, path, opts)
-    decoded = D.decode_records(raw, spec)
-    return decoded.withWatermark("ts", opts.dedupe_delay).dropDuplicatesWithinWatermark(RECORD_ID)
+    """Every record of one log, decoded with its ``valid`` flag, each record name once.
+
+    However late a record or its copy arrives, it is neither lost nor counted
+    twice: the names seen stay in the state store (on disk, by RocksDB).
+    """
+    return D.decode_records(raw_stream(spark, path, opts), spec).dropDuplicates(RECORD_ID)
 
 
 def event_stream(spark: SparkSession, path: str, spec: D.EventSpec, opts: StreamOptions) -> DataFrame:

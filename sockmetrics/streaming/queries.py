@@ -171,8 +171,7 @@ def start_catalog_snapshot(spark, path: str, out: str, checkpoint: str, trigger=
 
 
 def watermarked_hourly_revenue(spark: SparkSession, opts: StreamOptions) -> DataFrame:
-    zero = StreamOptions(opts.sales_path, opts.purchases_path, opts.max_files_per_trigger, "0 seconds")
-    sales = event_stream(spark, opts.sales_path, D.SALE, zero)
+    sales = event_stream(spark, opts.sales_path, D.SALE, opts).withWatermark("ts", "0 seconds")
     book = sales.groupBy(F.window("ts", "1 hour").alias("w")).agg(
         F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("sales")
     )

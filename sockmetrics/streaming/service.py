@@ -37,7 +37,8 @@ from sockmetrics.plans.hourly import window_start
 from sockmetrics.plans.results import encode_results
 from sockmetrics.session import configure
 from sockmetrics.sources.logs import RAW_LOG_COLUMNS
-from sockmetrics.sources.results_table import merged_table, write_table
+from sockmetrics.sources.results_table import merged_table
+from sockmetrics.sources.stored_table import finish_write, read_stored, replace_stored
 from sockmetrics.streaming.inputs import StreamOptions, decoded_stream
 from sockmetrics.streaming.state_tables import StateTables
 
@@ -101,47 +102,17 @@ def _book(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def process_batch(batch: DataFrame, batch_id: int, paths: ServicePaths, delay: str = "7 days") -> None:
-    """Merge one micro-batch into the state and publish the results it changes.
-
-    ``delay`` is the de-duplication watermark delay of the input streams; rows
-    more than ``delay`` behind the event time seen so far never arrive.
-    """
+def process_batch(batch: DataFrame, batch_id: int, paths: ServicePaths) -> None:
+    """Merge one micro-batch into the state and publish the results it changes."""
     spark = batch.sparkSession
     batch = batch.persist()
     try:
-        _process(spark, batch, batch_id, paths, delay)
+        _process(spark, batch, batch_id, paths)
     finally:
         batch.unpersist()
 
 
-CLOCK_SCHEMA = "kind string, max_ts timestamp"
-
-
-def _watermark(state: StateTables, batch: DataFrame, delay: str):
-    """Event-time watermark after this batch: the smallest of the two logs'
-    greatest timestamps, minus the delay; None until both logs have rows."""
-    clock = (
-        state.previous("clock", CLOCK_SCHEMA)
-        .unionByName(batch.groupBy("kind").agg(F.max("ts").alias("max_ts")))
-        .groupBy("kind").agg(F.max("max_ts").alias("max_ts"))
-    )
-    clock = state.save("clock", clock)
-    row = clock.agg(F.count(F.lit(1)).alias("n"), F.min("max_ts").alias("t")).first()
-    if row is None or row["n"] < 2 or row["t"] is None:
-        return None
-    return spark_interval_before(row["t"], delay)
-
-
-def spark_interval_before(t, delay: str):
-    """``t`` minus a delay written like a Spark interval, such as '7 days'."""
-    amount, unit = delay.split()
-    unit = unit.rstrip("s").lower()
-    seconds = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}[unit]
-    return t - dt.timedelta(seconds=float(amount) * seconds)
-
-
-def _process(spark: SparkSession, batch: DataFrame, batch_id: int, paths: ServicePaths, delay: str) -> None:
+def _process(spark: SparkSession, batch: DataFrame, batch_id: int, paths: ServicePaths) -> None:
     state = StateTables(spark, paths.state, batch_id)
     # 1. Quarantine.
     batch.where(~F.col("valid")).select(*D.REJECTED_COLUMNS).write.mode("overwrite").parquet(
@@ -165,7 +136,7 @@ def _process(spark: SparkSession, batch: DataFrame, batch_id: int, paths: Servic
             F.max(F.struct("o", "amount")).alias("r")
         ).select("item_id", "kind", F.col("r.o").alias("o"), F.col("r.amount").alias("amount")),
     )
-    lots = _merge_lots(state, rows, _watermark(state, batch, delay))
+    lots = _merge_lots(state, rows)
 
     # 3. Results of changed keys.
     changed_items = rows.select("item_id").distinct()
@@ -238,19 +209,19 @@ def _process(spark: SparkSession, batch: DataFrame, batch_id: int, paths: Servic
         encode_results(feed).write.mode("overwrite").parquet(
             f"{paths.results_topic.rstrip('/')}/batch_id={batch_id}"
         )
-        existing = spark.read.parquet(paths.results_table)
+        finish_write(spark, paths.results_table)
+        existing = read_stored(spark, paths.results_table)
         stamp = dt.datetime.now(dt.timezone.utc)
-        write_table(spark, merged_table(existing, results, updated_at=stamp), paths.results_table)
+        replace_stored(spark, merged_table(existing, results, updated_at=stamp), paths.results_table)
     finally:
         results.unpersist()
 
 
-def _merge_lots(state: StateTables, rows: DataFrame, watermark=None) -> DataFrame:
+def _merge_lots(state: StateTables, rows: DataFrame) -> DataFrame:
     """Per product: latest sale, the latest purchase at or before it, and purchases after it.
 
-    A later sale can only arrive with a timestamp at or after the watermark, so
-    of the pending purchases older than the watermark only the latest can
-    still become a lot: the older ones are dropped from the state.
+    A sale may arrive at any time after it was made, so every purchase newer
+    than the product's latest sale is kept: it can still become the lot.
     """
     prev = state.previous("lots", LOT_SCHEMA)
     pending_prev = state.previous("pending", PENDING_SCHEMA)
@@ -269,12 +240,6 @@ def _merge_lots(state: StateTables, rows: DataFrame, watermark=None) -> DataFram
     before = joined.where(F.col("s").isNotNull() & (F.col("o") <= F.col("s.o")))
     lot = before.groupBy("item_id").agg(F.max(F.struct("o", "amount")).alias("l"))
     pending = joined.where(F.col("s").isNull() | (F.col("o") > F.col("s.o"))).select("item_id", "o", "amount")
-    if watermark is not None:
-        old = F.col("o.ts") < F.lit(watermark).cast("timestamp")
-        newest_old = pending.where(old).groupBy("item_id").agg(F.max(F.struct("o", "amount")).alias("m")).select(
-            "item_id", F.col("m.o").alias("o"), F.col("m.amount").alias("amount")
-        )
-        pending = pending.where(~old).unionByName(newest_old)
     state.save("pending", pending)
     merged = items.join(latest_sale, "item_id", "left").join(lot, "item_id", "left").select(
         "item_id", F.col("s.o").alias("sale_o"), F.col("s.amount").alias("sale_amount"),
@@ -299,7 +264,7 @@ def start_service(
     )
     return (
         records.writeStream.queryName("shop_metrics_service")
-        .foreachBatch(lambda batch, batch_id: process_batch(batch, batch_id, paths, opts.dedupe_delay))
+        .foreachBatch(lambda batch, batch_id: process_batch(batch, batch_id, paths))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

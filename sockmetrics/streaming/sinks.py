@@ -2,43 +2,28 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+from sockmetrics.sources.stored_table import finish_write, read_stored, replace_stored
 
 
 def upsert_rows(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[str]) -> None:
     """Merge ``rows`` (one per key) into the keyed Parquet table at ``path``.
 
-    Existing rows with a key in ``rows`` are replaced; the others stay.  The
-    merged table goes through a staging folder made by this call, so the
-    table is never read and overwritten by the same job.
+    Existing rows with a key in ``rows`` are replaced; the others stay.
     """
-    if _path_exists(spark, path):
-        existing = spark.read.parquet(path)
-        cond = [existing[k].eqNullSafe(rows[k]) for k in key]
-        merged = existing.join(rows.select(*key), cond, "left_anti").unionByName(rows.select(*existing.columns))
-    else:
-        merged = rows
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("errorifexists").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    _remove_own_folder(spark, staging)
+    rows = merged = rows.persist()  # used twice
+    try:
+        finish_write(spark, path)
+        existing = read_stored(spark, path)
+        if existing is not None:
+            cond = [existing[k].eqNullSafe(rows[k]) for k in key]
+            merged = existing.join(rows.select(*key), cond, "left_anti").unionByName(rows.select(*existing.columns))
+        replace_stored(spark, merged, path)
+    finally:
+        rows.unpersist()
 
 
 def keyed_upsert(path: str, key: Sequence[str]) -> Callable[[DataFrame, int], None]:
@@ -57,11 +42,7 @@ def replace_table(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function for complete-mode output: the batch is the whole table."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-        batch.write.mode("errorifexists").parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-        _remove_own_folder(spark, staging)
+        replace_stored(batch.sparkSession, batch, path)
 
     return run
 
