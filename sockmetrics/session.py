@@ -70,6 +70,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run's output."""
     root = checkpoint_root(spark)
-    if "://" not in root and not root.startswith("/"):
+    if ":/" not in root and not root.startswith("/"):
         root = os.path.abspath(root)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
