@@ -34,16 +34,12 @@ SUPPLIERS = "sock_suppliers"
 RESULTS = "metric_results"
 
 
-def _cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
-
-
 def raw_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_log(spark, table_path(tables_dir, SALES), _cores(spark))
+    return read_log(spark, table_path(tables_dir, SALES))
 
 
 def raw_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_log(spark, table_path(tables_dir, PURCHASES), _cores(spark))
+    return read_log(spark, table_path(tables_dir, PURCHASES))
 
 
 def ledger(spark: SparkSession, tables_dir: str, until=None) -> DataFrame:
@@ -59,15 +55,23 @@ def ledger(spark: SparkSession, tables_dir: str, until=None) -> DataFrame:
     return L.build_ledger(D.decode_sales(sales), D.decode_purchases(purchases))
 
 
-def shared_ledger(spark: SparkSession, tables_dir: str, until=None) -> DataFrame:
+def shared_ledger(spark: SparkSession, tables_dir: str, until=None, columns=L.LEDGER_COLUMNS, kind: str | None = None) -> DataFrame:
     """The ledger written once to the checkpoint folder, for jobs that read it many times.
 
-    Multi-metric jobs would otherwise scan and decode both logs once per metric.
-    The checkpoint also cuts the lineage, so a lost executor never forces the
-    raw logs to be decoded again.
+    Such jobs would otherwise scan and decode both logs once per branch.  The
+    checkpoint also cuts the lineage, so a lost executor never forces the raw
+    logs to be decoded again.  Only the named columns are written, and with
+    ``kind`` only the log of that kind is read.
     """
     checkpoint_root(spark)
-    return ledger(spark, tables_dir, until).checkpoint(eager=True)
+    rows = ledger(spark, tables_dir, until)
+    if kind:
+        rows = rows.where(F.col("kind") == F.lit(kind))
+    return rows.select(*columns).checkpoint(eager=True)
+
+
+#: What running values need of the ledger: its order and the amounts.
+ORDERED_AMOUNTS = ["kind", "kafka_partition", "seq", "ts", "amount"]
 
 
 # Ingest.
@@ -83,9 +87,12 @@ def decode_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.decode_purchases(raw_purchases(spark, tables_dir))
 
 
-def rejected_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rejected_events(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Write the invalid records of both logs to the new folder ``quarantine`` and return them."""
     configure(spark)
-    return D.rejected_events(raw_sales(spark, tables_dir), raw_purchases(spark, tables_dir))
+    path = quarantine or work_path(spark, "quarantine")
+    D.rejected_events(raw_sales(spark, tables_dir), raw_purchases(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def build_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,19 +210,19 @@ def windowed_totals(spark, tables_dir, minutes: int = H.HOUR_MINUTES):
 
 
 def hourly_revenue_no_grace(spark, tables_dir):
-    return H.hourly_revenue_no_grace(shared_ledger(spark, tables_dir))
+    return H.hourly_revenue_no_grace(shared_ledger(spark, tables_dir, columns=ORDERED_AMOUNTS, kind=L.SALE))
 
 
 def hourly_expenses_no_grace(spark, tables_dir):
-    return H.hourly_expenses_no_grace(shared_ledger(spark, tables_dir))
+    return H.hourly_expenses_no_grace(shared_ledger(spark, tables_dir, columns=ORDERED_AMOUNTS, kind=L.PURCHASE))
 
 
 def hourly_profit_no_grace(spark, tables_dir):
-    return H.hourly_profit_no_grace(shared_ledger(spark, tables_dir))
+    return H.hourly_profit_no_grace(shared_ledger(spark, tables_dir, columns=ORDERED_AMOUNTS))
 
 
 def late_records(spark, tables_dir):
-    return H.late_records(shared_ledger(spark, tables_dir))
+    return H.late_records(shared_ledger(spark, tables_dir, columns=ORDERED_AMOUNTS))
 
 
 # Order-dependent.
@@ -230,23 +237,23 @@ def latest_pair_profit(spark, tables_dir):
 
 
 def profit_per_sale(spark, tables_dir):
-    return T.profit_per_sale(shared_ledger(spark, tables_dir))
+    return T.profit_per_sale(shared_ledger(spark, tables_dir, columns=[*ORDERED_AMOUNTS, "item_id", "unit_price"]))
 
 
 def profit_per_sale_unit_cost(spark, tables_dir):
-    return T.profit_per_sale_unit_cost(shared_ledger(spark, tables_dir))
+    return T.profit_per_sale_unit_cost(shared_ledger(spark, tables_dir, columns=[*ORDERED_AMOUNTS, "item_id", "unit_price", "quantity"]))
 
 
 def total_profit_changelog(spark, tables_dir):
-    return T.total_profit_changelog(shared_ledger(spark, tables_dir))
+    return T.total_profit_changelog(shared_ledger(spark, tables_dir, columns=[*ORDERED_AMOUNTS, "item_id"]))
 
 
 def running_metrics(spark, tables_dir):
-    return T.running_metrics(shared_ledger(spark, tables_dir))
+    return T.running_metrics(shared_ledger(spark, tables_dir, columns=ORDERED_AMOUNTS))
 
 
 def peak_profit_type(spark, tables_dir):
-    return T.peak_profit_type(shared_ledger(spark, tables_dir))
+    return T.peak_profit_type(shared_ledger(spark, tables_dir, columns=[*ORDERED_AMOUNTS, "item_type"]))
 
 
 def item_profit_report(spark, tables_dir):
@@ -265,7 +272,7 @@ def encode_results(spark, tables_dir):
 
 
 def latest_results(spark, tables_dir):
-    return R.latest_results(R.numeric_feed(shared_ledger(spark, tables_dir)))
+    return R.latest_results(R.newest_feed(shared_ledger(spark, tables_dir)))
 
 
 # A point in the middle of the shop's March 2026 logs, used when no time is given.
@@ -285,7 +292,7 @@ def upsert_results_table(spark, tables_dir, table_path: str | None = None):
     """
     if table_path is None:
         table_path = RT.copy_table(spark, read_table(spark, tables_dir, RESULTS), work_path(spark, "results-table"))
-    updates = R.latest_results(R.numeric_feed(shared_ledger(spark, tables_dir)))
+    updates = R.latest_results(R.newest_feed(shared_ledger(spark, tables_dir)))
     return RT.upsert_results(spark, updates, table_path)
 
 
@@ -302,7 +309,7 @@ def legacy_results_upsert(spark, tables_dir, table_path: str | None = None):
 
 
 def raw_catalog(spark, tables_dir):
-    return read_log(spark, table_path(tables_dir, CATALOG), _cores(spark))
+    return read_log(spark, table_path(tables_dir, CATALOG))
 
 
 def catalog_ingest(spark, tables_dir):

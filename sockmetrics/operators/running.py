@@ -41,10 +41,28 @@ def time_bucket(ts: Column, seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(int(seconds) * 1_000_000)).cast("bigint")
 
 
-# A (key, time slice) with more rows than this is split further.
+# A bucket holds about this many rows of a key at most.
 DEFAULT_MAX_SLICE_ROWS = 2_000_000
 
 
+def _balanced_cuts(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
+    """Per key, where its rows in order of time are cut so that each part has about ``max_rows``.
+
+    ``_starts`` are the first milliseconds of the parts; ``_bursts`` are single
+    milliseconds with more than ``max_rows`` rows, each the last of its part.
+    Rows are counted per millisecond first, so the window holds at most 300,000
+    counts of a five-minute slice, however many rows the slice has.
+    """
+    earlier = Window.partitionBy(*keys).orderBy("_ms").rowsBetween(Window.unboundedPreceding, -1)
+    per_ms = rows.groupBy(*keys, F.unix_millis("ts").alias("_ms")).count()
+    part = F.floor(F.coalesce(F.sum("count").over(earlier), F.lit(0)) / F.lit(int(max_rows)))
+    parts = per_ms.withColumn("_part", part).groupBy(*keys, "_part").agg(
+        F.min("_ms").alias("_start"),
+        F.max(F.when(F.col("count") > F.lit(int(max_rows)), F.col("_ms"))).alias("_burst"),
+    )
+    return parts.groupBy(*keys).agg(F.collect_list("_start").alias("_starts"), F.collect_list("_burst").alias("_bursts"))
+
+
 def with_ledger_buckets(
     df: DataFrame,
     keys: Sequence[str],
@@ -54,15 +72,15 @@ def with_ledger_buckets(
 ) -> DataFrame:
     """Add bucket column ``name``, contiguous in ledger order (ts, kind rank
     ``kr``, kafka_partition, seq), so that no bucket of a key holds more than
-    ``max_rows`` rows however the rows are spread.
+    twice ``max_rows`` rows however the rows are spread.
 
     * A key with at most ``max_rows`` rows keeps all its rows in one bucket.
     * A hot key (and the whole input when there are no keys) is cut into time
       slices of ``seconds``.
-    * A slice of a hot key that still has more than ``max_rows`` rows (a burst,
-      or many rows sharing one timestamp) is cut into sub-buckets
-      (ts, kr, kafka_partition, seq // 65536): contiguous in ledger order and at
-      most 65,536 rows each.
+    * A slice with more than ``max_rows`` rows is cut into balanced parts at
+      whole milliseconds, so the number of buckets follows rows / ``max_rows``.
+    * Only a single millisecond with more than ``max_rows`` rows is cut by
+      (ts, kr, kafka_partition, seq // 65536).
 
     Hot keys and hot slices are found with counts that combine map-side; at
     most rows / ``max_rows`` of each exist, so both lists are short
@@ -77,22 +95,21 @@ def with_ledger_buckets(
     else:
         sliced = F.lit(True)
     d = d.withColumn("_slice", F.when(sliced, time_bucket(F.col("ts"), seconds)))
-    hot_slices = (
-        d.where(F.col("_slice").isNotNull())
-        .groupBy(*keys, "_slice").count()
-        .where(F.col("count") > limit)
-        .select(*keys, "_slice", F.lit(True).alias("_hs"))
-    )
-    d = d.join(hot_slices, [*keys, "_slice"], "left")
-    fine = F.when(
-        F.col("_hs"),
+    by_slice = [*keys, "_slice"]
+    hot_slices = d.where(F.col("_slice").isNotNull()).groupBy(*by_slice).count().where(F.col("count") > limit)
+    busy = d.select(*by_slice, "ts").join(hot_slices.select(*by_slice), by_slice, "left_semi")
+    d = d.join(_balanced_cuts(busy, by_slice, max_rows), by_slice, "left")
+    ms = F.unix_millis("ts")
+    burst = F.when(
+        F.array_contains("_bursts", ms),
         F.struct(
             F.unix_micros(F.col("ts")).alias("t"), F.col("kr").alias("k"), F.col("kafka_partition").alias("p"),
             F.floor(F.col("seq") / F.lit(DEFAULT_OFFSET_BUCKET)).cast("bigint").alias("s"),
         ),
     )
-    bucket = F.struct(F.col("_slice").alias("slice"), fine.alias("sub"))
-    return d.withColumn(name, bucket).drop("_slice", "_hs", *(["_hk"] if keys else []))
+    part = F.when(F.col("_starts").isNotNull(), F.size(F.filter("_starts", lambda start: start <= ms)))
+    bucket = F.struct(F.col("_slice").alias("slice"), part.alias("part"), burst.alias("sub"))
+    return d.withColumn(name, bucket).drop("_slice", "_starts", "_bursts", *(["_hk"] if keys else []))
 
 
 def offset_bucket(offset: Column, size: int = DEFAULT_OFFSET_BUCKET) -> Column:

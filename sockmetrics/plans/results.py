@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sockmetrics.functions.formatting import hour_key, two_decimals
+from sockmetrics.operators.ledger import is_purchase, is_sale
 from sockmetrics.plans import hourly as H
 from sockmetrics.plans import metrics as M
 from sockmetrics.plans import temporal as T
@@ -61,6 +62,28 @@ def numeric_feed(ledger: DataFrame) -> DataFrame:
     """Every published value before formatting: (requirement_id, result_key,
     value, ts, kafka_partition, seq, label).  ``label`` is the published text of
     metric 13 (a type name); the other metrics publish their value.
+    """
+    return _feed(
+        ledger,
+        _event_rows(M.revenue_per_sale(ledger), 5, "revenue"),
+        _event_rows(M.expense_per_purchase(ledger), 6, "expense"),
+        _event_rows(T.profit_per_sale(ledger), 7, "profit"),
+    )
+
+
+def newest_feed(ledger: DataFrame) -> DataFrame:
+    """``numeric_feed`` with only the newest event of each product in metrics 5 to 7."""
+    latest = T.latest_per_item(ledger)
+    return _feed(
+        ledger,
+        _event_rows(latest.where(is_sale()), 5, "amount"),
+        _event_rows(latest.where(is_purchase()), 6, "amount"),
+        _event_rows(T.latest_sale_profit(ledger), 7, "profit"),
+    )
+
+
+def _feed(ledger: DataFrame, *events: DataFrame) -> DataFrame:
+    """The given rows of metrics 5 to 7 with those of all other metrics.
 
     Metrics 8 to 13 come from one per-type book and 14 to 16 from one per-hour
     book, so the ledger is aggregated twice rather than once per metric.  The
@@ -87,9 +110,7 @@ def numeric_feed(ledger: DataFrame) -> DataFrame:
     total = F.lit("total")
     hour = hour_key(F.col("window_start"))
     parts = [
-        _event_rows(M.revenue_per_sale(ledger), 5, "revenue"),
-        _event_rows(M.expense_per_purchase(ledger), 6, "expense"),
-        _event_rows(T.profit_per_sale(ledger), 7, "profit"),
+        *events,
         keyed(totals.where(F.col("ns") > 0), 8, total, F.col("rev")),
         keyed(totals.where(F.col("np") > 0), 9, total, F.col("exp")),
         keyed(totals.where(F.col("ns") + F.col("np") > 0), 10, total, F.col("rev") - F.col("exp")),
@@ -184,7 +205,7 @@ def metrics_as_of(ledger: DataFrame, as_of) -> DataFrame:
     """The results table as it would have stood at ``as_of``: latest results over
     the ledger rows with ts at or before it."""
     cut = F.lit(as_of).cast("timestamp")
-    return latest_results(numeric_feed(ledger.where(F.col("ts") <= cut)))
+    return latest_results(newest_feed(ledger.where(F.col("ts") <= cut)))
 
 
 def legacy_results(feed: DataFrame) -> DataFrame:

@@ -105,6 +105,23 @@ def profit_per_sale(ledger: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECO
     )
 
 
+def latest_sale_profit(ledger: DataFrame) -> DataFrame:
+    """``profit_per_sale`` of each product's latest sale alone, without visiting every sale.
+
+    A product whose latest sale has no earlier purchase has no such sale at all.
+    """
+    amount = F.struct(order_key().alias("o"), F.col("amount").alias("amount"))
+    sales = ledger.where(is_sale()).groupBy("item_id").agg(F.max(amount).alias("sale"))
+    lots = (
+        ledger.where(is_purchase()).join(sales, "item_id").where(order_key() < F.col("sale.o"))
+        .groupBy("item_id").agg(F.max(amount).alias("lot"), F.max("sale").alias("sale"))
+    )
+    return lots.select(
+        F.col("sale.o.p").alias("kafka_partition"), F.col("sale.o.s").alias("seq"), F.col("sale.o.ts").alias("ts"), "item_id",
+        (F.col("sale.amount") - F.col("lot.amount")).alias("profit"),
+    )
+
+
 def profit_per_sale_unit_cost(ledger: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Each sale's revenue minus the units sold at the latest purchase's unit price."""
     filled = _with_latest_lot(ledger, bucket_seconds)

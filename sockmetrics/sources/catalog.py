@@ -30,19 +30,19 @@ ENVELOPE_SCHEMA = (
 )
 
 
-def unwrap(raw: DataFrame) -> DataFrame:
-    """Product rows of the records that carry an object payload (no de-duplication;
-    works on streams)."""
-    doc = J.parse(F.col("value"))
-    with_payload = raw.select("kafka_partition", "kafka_offset", "ts", F.when(J.is_record(doc), J.record_field(doc, "payload")).alias("_p"))
-    kept = with_payload.where(F.col("_p").isNotNull() & J.is_object(F.col("_p")))
-    p = F.col("_p")
+def _products(raw: DataFrame) -> DataFrame:
+    """Every record's product fields, and in ``_kept`` whether it carries an object payload."""
+    parsed = raw.select("kafka_partition", "kafka_offset", "ts", J.parse(F.col("value")).alias("_doc"))
+    doc, p = F.col("_doc"), F.col("_p")
+    with_payload = parsed.select(
+        "kafka_partition", "kafka_offset", "ts", F.when(J.is_record(doc), J.record_field(doc, "payload")).alias("_p")
+    )
 
     def text(name: str):
         return F.coalesce(J.any_as_text(J.field(p, name)), F.lit(""))
 
-    return kept.select(
-        "kafka_partition", "kafka_offset", "ts",
+    return with_payload.select(
+        "kafka_partition", "kafka_offset", "ts", J.is_object(p).alias("_kept"),
         text("sockid").alias("sock_id"),
         text("type").alias("item_type"),
         F.coalesce(J.numeric(J.field(p, "price")), F.lit(0.0)).alias("price"),
@@ -50,9 +50,19 @@ def unwrap(raw: DataFrame) -> DataFrame:
     )
 
 
+def unwrap(raw: DataFrame) -> DataFrame:
+    """Product rows of the records that carry an object payload (no de-duplication;
+    works on streams)."""
+    return _products(raw).where("_kept").drop("_kept")
+
+
 def catalog_ingest(raw: DataFrame) -> DataFrame:
-    """One product row per distinct catalog record (kafka_partition, kafka_offset)."""
-    return unwrap(raw).dropDuplicates(["kafka_partition", "kafka_offset"]).select(*INGEST_COLUMNS)
+    """One product row per distinct catalog record (kafka_partition, kafka_offset).
+
+    Copies go before the filter, which could otherwise move below the parse and
+    parse every record again.
+    """
+    return _products(raw).dropDuplicates(["kafka_partition", "kafka_offset"]).where("_kept").select(*INGEST_COLUMNS)
 
 
 def catalog_snapshot(ingested: DataFrame) -> DataFrame:

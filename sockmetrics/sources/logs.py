@@ -28,20 +28,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_log(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+#: A log with fewer scan splits, about 2 GB, is spread before it is decoded.
+SMALL_LOG_SPLITS = 16
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of a landed log with the fixed raw schema.
 
-    JSON decoding is the costliest step per record.  A log stored in fewer
-    Parquet row groups than ``min_partitions`` would decode in that few tasks,
-    so such a small input is spread round-robin first.  (The later
-    de-duplication keeps its own shuffle on purpose: that shuffle's output is
-    the decoded log, which plans with several branches over the ledger reuse.)
-    A large log already scans in many splits and is left as it is.
+    JSON decoding is the costliest step per record, and a small log may lie in
+    one or two Parquet row groups, so that as few tasks would decode it.  It is
+    spread round-robin first.  A larger log scans in many splits and is never
+    shuffled undecoded, whatever the size of the cluster.
     """
     df = spark.read.schema(RAW_LOG_SCHEMA).parquet(path).select(*RAW_LOG_COLUMNS)
-    if min_partitions and _input_splits(df) < min_partitions:
-        df = df.repartition(min_partitions)
-    return df
+    return df.repartition(SMALL_LOG_SPLITS) if _input_splits(df) < SMALL_LOG_SPLITS else df
 
 
 def _input_splits(df: DataFrame) -> int:

@@ -129,6 +129,16 @@ def test_hot_slices_split_exactly(spark):
     assert_same(_pd(sums.select("seq", "s"), ["seq"]), _pd(plain_g.select("seq", "s"), ["seq"]))
 
 
+def test_bucket_count_follows_the_row_bound(spark):
+    # Every row has its own millisecond, all in one busy slice of a hot product.
+    rows = spark.range(3000).select(
+        F.col("id").alias("seq"), F.timestamp_millis(F.col("id") * 7).alias("ts"), F.lit("sock7").alias("item_id"),
+        F.lit(0).alias("kr"), F.lit(0).alias("kafka_partition"))
+    for keys in ([], ["item_id"]):
+        sizes = [r["count"] for r in with_ledger_buckets(rows, keys, "_lb", max_rows=100).groupBy("_lb").count().collect()]
+        assert sum(sizes) == 3000 and max(sizes) <= 200 and len(sizes) <= 2 * 3000 / 100
+
+
 def test_windowed_totals_any_length(spark, data_root):
     tables = os.path.join(data_root, "odd")
     led = jobs.ledger(spark, tables)
