@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -38,35 +38,34 @@ def grams(word: str, length: int) -> list[str]:
 
 @dataclass
 class Model:
-    """Scores by language of known words and n-grams, relative to their mean over the languages."""
+    """Known words and n-grams by their row of ``scores``, which has a column for each language."""
 
     languages: list[str]
     prior: np.ndarray
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
-    seen: dict[str, np.ndarray] = field(default_factory=dict)
-
-    def word(self, word: str) -> np.ndarray:
-        found = self.words.get(word)
-        if found is None:
-            found = self.seen.get(word)
-        if found is None:
-            found = np.zeros(len(self.languages), np.float32)
-            for length in range(LONGEST_GRAM, 0, -1):
-                known = [self.grams[g] for g in grams(word, length) if g in self.grams]
-                if known:
-                    found = np.mean(known, axis=0)
-                    break
-            if len(self.seen) >= MODEL_WORDS:
-                self.seen.clear()
-            self.seen[word] = found
-        return found
+    words: dict[str, int]
+    grams: dict[str, int]
+    scores: np.ndarray
+
+    def rows(self, word: str) -> list[int]:
+        """The row of a known word, or those of an unseen word's longest known n-grams."""
+        known = self.words.get(word)
+        if known is not None:
+            return [known]
+        for length in range(LONGEST_GRAM, 0, -1):
+            if found := [self.grams[g] for g in grams(word, length) if g in self.grams]:
+                return found
+        return []
 
     def predict(self, text: str | None) -> tuple[str, float]:
         found = Counter(words(text or ""))
         if not found or not self.languages:
             return UNKNOWN, 0.0
-        scores = self.prior + np.array(list(found.values()), np.float32) @ np.array([self.word(w) for w in found])
+        rows, weights = [], []
+        for word, n in found.items():
+            known = self.rows(word)
+            rows += known
+            weights += [n / len(known)] * len(known) if known else []
+        scores = self.prior + np.array(weights, np.float32) @ self.scores[np.array(rows, np.int64)]
         chances = np.exp(scores - scores.max())
         return self.languages[int(scores.argmax())], float(1 / chances.sum())
 
@@ -75,10 +74,11 @@ def _counted(found: dict[str, Counter]) -> pd.DataFrame:
     return pd.DataFrame([(lang, token, n) for lang, some in found.items() for token, n in some.items()], columns=["lang", "token", "n"])
 
 
-def _scores(counts: pd.DataFrame, languages: list[str], totals: np.ndarray) -> dict[str, np.ndarray]:
+def _scores(counts: pd.DataFrame, languages: list[str], totals: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """The tokens and the logarithms of their frequency by language, relative to the mean over the languages."""
     table = counts.pivot_table(index="token", columns="lang", values="n", fill_value=0, aggfunc="sum").reindex(columns=languages, fill_value=0)
     logs = np.log((table.to_numpy(float) + 0.5) / (totals + 0.5 * len(table)))
-    return dict(zip(table.index, (logs - logs.mean(axis=1, keepdims=True)).astype(np.float32)))
+    return list(table.index), (logs - logs.mean(axis=1, keepdims=True)).astype(np.float32)
 
 
 def fit(docs: DataFrame, training_docs: int = TRAINING_DOCS, model_words: int = MODEL_WORDS, model_grams: int = MODEL_GRAMS) -> Model:
@@ -113,9 +113,11 @@ def fit(docs: DataFrame, training_docs: int = TRAINING_DOCS, model_words: int =
     totals = np.array([sums[x] for x in languages], float)
     prior = np.log(totals / totals.sum()).astype(np.float32) if languages else np.zeros(0, np.float32)
     if not languages:
-        return Model([], prior, {}, {})
-    known = _scores(most_frequent(counts, model_words), languages, totals)
-    return Model(languages, prior, known, _scores(most_frequent(pieces, model_grams), languages, totals))
+        return Model([], prior, {}, {}, np.zeros((0, 0), np.float32))
+    known, word_scores = _scores(most_frequent(counts, model_words), languages, totals)
+    parts, gram_scores = _scores(most_frequent(pieces, model_grams), languages, totals)
+    rows = range(len(known) + len(parts))
+    return Model(languages, prior, dict(zip(known, rows)), dict(zip(parts, rows[len(known):])), np.concatenate([word_scores, gram_scores]))
 
 
 def with_language(docs: DataFrame, model: Model) -> DataFrame:
