@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from sockmetrics.operators import decode as D
 from sockmetrics.operators import ledger as L
+from sockmetrics.plans import catalog_prices as CP
 from sockmetrics.plans import hourly as H
 from sockmetrics.plans import metrics as M
 from sockmetrics.plans import results as R
+from sockmetrics.plans import stock as ST
 from sockmetrics.plans import temporal as T
 from sockmetrics.session import checkpoint_root, configure, work_path
 from sockmetrics.sources import catalog as C
@@ -25,6 +27,7 @@ from sockmetrics.sources.logs import read_log, read_table, table_path
 from sockmetrics.streaming import inputs as SO
 from sockmetrics.streaming import queries as SQ
 from sockmetrics.streaming import service as SV
+from sockmetrics.streaming.catalog_poll import CATALOG_TOPIC
 
 SALES = "sale_events"
 PURCHASES = "purchase_events"
@@ -267,10 +270,6 @@ def results_feed(spark, tables_dir):
     return R.results_feed(shared_ledger(spark, tables_dir))
 
 
-def encode_results(spark, tables_dir):
-    return R.encode_results(R.results_feed(shared_ledger(spark, tables_dir)))
-
-
 def latest_results(spark, tables_dir):
     return R.latest_results(R.newest_feed(shared_ledger(spark, tables_dir)))
 
@@ -322,16 +321,67 @@ def catalog_snapshot(spark, tables_dir):
     return C.catalog_snapshot(C.catalog_ingest(raw_catalog(spark, tables_dir)))
 
 
-def catalog_publish(spark, tables_dir):
+def catalog_history(spark, tables_dir):
+    configure(spark)
+    return C.catalog_history(C.catalog_ingest(raw_catalog(spark, tables_dir)))
+
+
+def enriched_sales(spark, tables_dir):
+    return CP.enriched_sales(decode_sales(spark, tables_dir), catalog_history(spark, tables_dir), read_table(spark, tables_dir, SUPPLIERS))
+
+
+def resent_records(spark, tables_dir):
+    """Records of both logs that were sent twice, which every total counts twice."""
+    configure(spark)
+    return D.resent_records(raw_sales(spark, tables_dir), D.SALE).unionByName(D.resent_records(raw_purchases(spark, tables_dir), D.PURCHASE))
+
+
+# Jobs that publish append their records to a topic folder, by default a new one
+# under the checkpoint folder, and return what they sent.
+
+
+def catalog_publish(spark, tables_dir, topic_path: str | None = None):
+    """One poll: publish the whole product table to the catalog topic."""
     configure(spark)
-    return C.catalog_publish(read_table(spark, tables_dir, SOCKS))
+    folder = topic_path or work_path(spark, "catalog-topic")
+    records = C.catalog_publish(read_table(spark, tables_dir, SOCKS)).withColumn("key", F.lit(None).cast("string"))
+    return TP.publish(TP.numbered(records, folder), CATALOG_TOPIC, folder).select("sockid", "value")
 
 
-def encode_events(spark, tables_dir):
+def encode_events(spark, tables_dir, topics_path: str | None = None):
+    """Publish each typed event to the topic of its kind, under the partition, offset and time it has."""
     configure(spark)
-    return TP.encode_events(
-        D.decode_sales(raw_sales(spark, tables_dir)), D.decode_purchases(raw_purchases(spark, tables_dir))
+    folder = topics_path or work_path(spark, "event-topics")
+    events = TP.encode_events(decode_sales(spark, tables_dir), decode_purchases(spark, tables_dir)).withColumnRenamed("seq", "kafka_offset")
+    sales, purchases = (
+        TP.publish(events.where(F.col("kind") == kind), topic, f"{folder}/{topic}") for kind, topic in TP.EVENT_TOPICS.items()
     )
+    return sales.unionByName(purchases).select("kind", "kafka_partition", F.col("kafka_offset").alias("seq"), "key", "value")
+
+
+def encode_results(spark, tables_dir, topic_path: str | None = None):
+    """Publish every result of the feed to the results topic."""
+    folder = topic_path or work_path(spark, "results-topic")
+    records = R.encode_results(R.results_feed(shared_ledger(spark, tables_dir)))
+    rows = TP.numbered(records.withColumnsRenamed({"record_key": "key", "record_value": "value"}), folder)
+    sent = TP.publish(rows, TP.RESULTS_TOPIC, folder)
+    return sent.select("requirement_id", "result_key", F.col("key").alias("record_key"), F.col("value").alias("record_value"))
+
+
+# Stock.
+
+
+def stock_levels(spark, tables_dir):
+    return ST.stock_levels(shared_ledger(spark, tables_dir, columns=["kind", "kafka_partition", "seq", "ts", "item_id", "quantity"]))
+
+
+def restock_orders(spark, tables_dir, topic_path: str | None = None):
+    """Order what is short, and publish each order to the purchases topic."""
+    folder = topic_path or work_path(spark, "restock-topic")
+    stock = ST.stock_totals(decode_sales(spark, tables_dir), decode_purchases(spark, tables_dir))
+    orders = ST.restock_orders(stock, read_table(spark, tables_dir, SOCKS), read_table(spark, tables_dir, SUPPLIERS))
+    records = orders.withColumns({"key": F.col("item_id"), "value": TP.purchase_value()})
+    return TP.publish(TP.numbered(records, folder), TP.EVENT_TOPICS["purchase"], folder).select(*orders.columns)
 
 
 def revenue_per_buyer(ledger_df: DataFrame) -> DataFrame:
@@ -392,6 +442,13 @@ def stream_latest_per_item(spark, tables_dir):
     return spark.read.parquet(out)
 
 
+def stream_custom_metric(spark, tables_dir, metric=ST.stock_totals, key=("item_id",)):
+    """Run a user-supplied metric of (sales, purchases) over the live streams; by default the stock of each product."""
+    opts = _stream_options(tables_dir)
+    out = _run(spark, "stream-custom-metric", lambda ck, out: SQ.start_custom_metric(spark, opts, metric, key, out, ck))
+    return spark.read.parquet(out)
+
+
 def catalog_stream_snapshot(spark, tables_dir):
     configure(spark)
     path = table_path(tables_dir, CATALOG)

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sockmetrics.functions import json_fields as J
@@ -166,6 +166,24 @@ def rejected_records(decoded: DataFrame, spec: EventSpec, dedupe: bool = True) -
     return rows
 
 
+def resent_records(raw: DataFrame, spec: EventSpec) -> DataFrame:
+    """Valid records that a producer sent before: same partition, key, time and text at a smaller offset.
+
+    Texts are compared by their SHA-256 digests, so that none is shuffled.  The
+    window keeps one value however many times a record was sent.
+    """
+    rows = decode_records(raw, spec).select(
+        "topic", "kafka_partition", F.col("kafka_offset").alias("seq"), "ts", F.col("key").alias("item_id"),
+        (F.col("unit_price") * F.col("quantity")).alias("amount"), F.sha2("value", 256).alias("digest"), "valid",
+    )
+    same = Window.partitionBy("kafka_partition", "item_id", "ts", "digest").orderBy("seq")
+    return (
+        rows.dropDuplicates(["topic", "kafka_partition", "seq"]).where("valid")
+        .withColumn("first_seq", F.first("seq").over(same)).where(F.col("seq") > F.col("first_seq"))
+        .select(F.lit(spec.kind).alias("kind"), "kafka_partition", "seq", "first_seq", "ts", "item_id", "amount")
+    )
+
+
 def decode_sales(raw_sales: DataFrame) -> DataFrame:
     """Valid sales: one typed row per distinct sale record."""
     return valid_events(decode_records(raw_sales, SALE), SALE)

@@ -2,7 +2,8 @@
 
 Each ``<name>.sql`` file is the body of one query over a ``ledger`` relation;
 ``ledger.sql`` builds that relation from the raw tables (``sale_events``,
-``purchase_events``) with plain, unbucketed SQL.  The tests run these in DuckDB
+``purchase_events``) with plain, unbucketed SQL, and ``catalog.sql`` adds the
+relation ``products`` for the queries that name it.  The tests run these in DuckDB
 over the same Parquet tables and compare them with the Spark jobs.
 """
 
@@ -23,7 +24,7 @@ SAME_AS = {
 
 def names() -> list[str]:
     """Names of the queries that have reference SQL."""
-    return sorted([p.stem for p in _HERE.glob("*.sql") if p.stem != "ledger"] + list(SAME_AS))
+    return sorted([p.stem for p in _HERE.glob("*.sql") if p.stem not in ("ledger", "catalog")] + list(SAME_AS))
 
 
 def load(name: str) -> str:
@@ -32,4 +33,5 @@ def load(name: str) -> str:
     code = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--"))
     if code.lstrip().upper().startswith("WITH"):
         return body
-    return (_HERE / "ledger.sql").read_text() + "\n" + body
+    catalog = (_HERE / "catalog.sql").read_text() if "products" in code else ""
+    return (_HERE / "ledger.sql").read_text() + catalog + "\n" + body

@@ -10,7 +10,7 @@ shop's defaults: empty text, price 0.0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sockmetrics.functions import json_fields as J
@@ -92,6 +92,20 @@ def catalog_snapshot(ingested: DataFrame) -> DataFrame:
     )
 
 
+def catalog_history(ingested: DataFrame) -> DataFrame:
+    """Each product's versions, with the time that each held (``valid_to`` is null for the current one).
+
+    Polls that repeat a version are dropped before the next version's start is looked up.
+    """
+    version = F.struct("item_type", "price", "supplier_id")
+    polls = ingested.where(F.col("sock_id") != F.lit("")).groupBy("sock_id", "ts").agg(
+        F.max_by(version, F.struct("kafka_partition", "kafka_offset")).alias("version")
+    )
+    in_time = Window.partitionBy("sock_id").orderBy("ts")
+    changes = polls.withColumn("before", F.lag("version").over(in_time)).where(~F.col("version").eqNullSafe(F.col("before")))
+    return changes.select("sock_id", "version.*", F.col("ts").alias("valid_from"), F.lead("ts").over(in_time).alias("valid_to"))
+
+
 def catalog_publish(socks: DataFrame) -> DataFrame:
     """One catalog record per product row: (sockid, envelope JSON text)."""
     payload = F.to_json(

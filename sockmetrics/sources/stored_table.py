@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
@@ -21,14 +21,14 @@ def _beside(path: str) -> str:
 
 def _interrupted(spark: SparkSession, path: str) -> bool:
     """Whether a write into the table itself has not ended."""
-    return not _exists(spark, f"{path.rstrip('/')}/_SUCCESS") and _exists(spark, f"{_beside(path)}/_SUCCESS")
+    return not exists(spark, f"{path.rstrip('/')}/_SUCCESS") and exists(spark, f"{_beside(path)}/_SUCCESS")
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """The table's newest complete version; None if it was never written."""
     if _interrupted(spark, path):
         return spark.read.parquet(_beside(path))
-    return spark.read.parquet(path) if _exists(spark, path) else None
+    return spark.read.parquet(path) if exists(spark, path) else None
 
 
 def finish_write(spark: SparkSession, path: str) -> None:

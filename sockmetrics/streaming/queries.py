@@ -9,6 +9,8 @@ available and stops, ``{"processingTime": "1 minute"}`` runs continuously).
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +19,7 @@ from sockmetrics.operators import decode as D
 from sockmetrics.operators.ledger import expense, kind_rank, order_key, revenue
 from sockmetrics.plans.hourly import window_end, window_start
 from sockmetrics.plans.temporal import LATEST_COLUMNS
+from sockmetrics.session import configure
 from sockmetrics.streaming import sinks
 from sockmetrics.streaming import as_run as AR
 from sockmetrics.streaming.inputs import StreamOptions, catalog_stream, event_stream, ledger_stream
@@ -137,6 +140,20 @@ def start_latest_items(spark, opts: StreamOptions, out: str, checkpoint: str, tr
     )
 
 
+# A metric of the user's own.
+
+
+def start_custom_metric(
+    spark, opts: StreamOptions, metric: Callable[[DataFrame, DataFrame], DataFrame], key: Sequence[str], out: str, checkpoint: str,
+    trigger=AVAILABLE_NOW,
+):
+    """Keep ``metric(sales, purchases)`` current as a table with one row per ``key``; it may leave either stream unused."""
+    configure(spark)
+    sales = event_stream(spark, opts.sales_path, D.SALE, opts)
+    purchases = event_stream(spark, opts.purchases_path, D.PURCHASE, opts)
+    return _start(metric(sales, purchases), sinks.keyed_upsert(out, key), checkpoint, trigger, "update", "custom_metric")
+
+
 # Catalog snapshot.
 
 

@@ -20,7 +20,8 @@ from sockmetrics.operators.running import (
 )
 from sockmetrics.sources import catalog as C
 from sockmetrics.sources import results_table as RT
-from sockmetrics.sources.topics import as_log_rows, encode_events
+from sockmetrics.sources.logs import read_log
+from sockmetrics.sources.topics import as_log_rows
 from tests.compare import assert_same
 
 
@@ -28,18 +29,14 @@ def _pd(df, order):
     return df.toPandas().sort_values(order).reset_index(drop=True)
 
 
-def test_encode_then_decode_is_lossless(spark, data_root):
+def test_encode_then_decode_is_lossless(spark, data_root, tmp_path):
     tables = os.path.join(data_root, "odd")
     sales = jobs.decode_sales(spark, tables)
     purchases = jobs.decode_purchases(spark, tables)
-    encoded = encode_events(sales, purchases)
-    ts = sales.select("kafka_partition", "seq", "ts").withColumn("kind", F.lit("sale")).unionByName(
-        purchases.select("kafka_partition", "seq", "ts").withColumn("kind", F.lit("purchase")))
-    rows = encoded.join(ts, ["kind", "kafka_partition", "seq"])
-    again_sales = D.decode_sales(as_log_rows(rows.where(F.col("kind") == "sale"), "sales",
-                                             F.col("kafka_partition"), F.col("seq"), F.col("ts")))
-    again_purchases = D.decode_purchases(as_log_rows(rows.where(F.col("kind") == "purchase"), "purchases",
-                                                     F.col("kafka_partition"), F.col("seq"), F.col("ts")))
+    sent = jobs.encode_events(spark, tables, str(tmp_path))
+    assert sent.count() == sales.count() + purchases.count()
+    again_sales = D.decode_sales(read_log(spark, f"{tmp_path}/sales"))
+    again_purchases = D.decode_purchases(read_log(spark, f"{tmp_path}/purchases"))
     keys = ["kafka_partition", "seq"]
     assert _pd(again_sales, keys).equals(_pd(sales, keys))
     assert _pd(again_purchases, keys).equals(_pd(purchases, keys))
