@@ -23,6 +23,7 @@ products) and the batch, not with the history.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import signal
 from dataclasses import dataclass
 
@@ -39,9 +40,18 @@ from sockmetrics.session import configure
 from sockmetrics.sources.logs import RAW_LOG_COLUMNS
 from sockmetrics.sources.results_table import merged_table
 from sockmetrics.sources.stored_table import finish_write, read_stored, replace_stored
+from sockmetrics.sources.topics import RESULTS_TOPIC, as_log_rows
 from sockmetrics.streaming.inputs import StreamOptions, decoded_stream
 from sockmetrics.streaming.state_tables import StateTables
 
+#: Partitions of the results topic; a key's results always go to the same one.
+RESULT_PARTITIONS = 16
+#: Metrics with a single value, which are reported after each micro-batch.
+SINGLE_VALUES = (8, 9, 10, 12, 13)
+
+log = logging.getLogger(__name__)
+
+
 @dataclass(frozen=True)
 class ServicePaths:
     """Folders the service owns: state, quarantine, results topic; and the results table it updates."""
@@ -206,17 +216,26 @@ def _process(spark: SparkSession, batch: DataFrame, batch_id: int, paths: Servic
             F.lit(None).cast("timestamp").alias("ts"), F.lit(None).cast("int").alias("kafka_partition"),
             F.lit(None).cast("bigint").alias("seq"),
         )
-        encode_results(feed).write.mode("overwrite").parquet(
+        _topic_rows(encode_results(feed), batch_id).write.mode("overwrite").parquet(
             f"{paths.results_topic.rstrip('/')}/batch_id={batch_id}"
         )
         finish_write(spark, paths.results_table)
         existing = read_stored(spark, paths.results_table)
         stamp = dt.datetime.now(dt.timezone.utc)
         replace_stored(spark, merged_table(existing, results, updated_at=stamp), paths.results_table)
+        for row in results.where(F.col("requirement_id").isin(*SINGLE_VALUES)).orderBy("requirement_id").collect():
+            log.info("batch %d: metric %d is %s", batch_id, row["requirement_id"], row["result"])
     finally:
         results.unpersist()
 
 
+def _topic_rows(records: DataFrame, batch_id: int) -> DataFrame:
+    """Encoded results as rows of the results topic; each micro-batch has its own range of 2^33 offsets."""
+    dealt = records.select(F.col("record_key").alias("key"), F.col("record_value").alias("value")).repartition(RESULT_PARTITIONS, "key")
+    row_of_task = F.monotonically_increasing_id() % F.lit(1 << 33)
+    return as_log_rows(dealt, RESULTS_TOPIC, F.spark_partition_id(), F.lit(batch_id * (1 << 33)) + row_of_task, F.current_timestamp())
+
+
 def _merge_lots(state: StateTables, rows: DataFrame) -> DataFrame:
     """Per product: latest sale, the latest purchase at or before it, and purchases after it.
 

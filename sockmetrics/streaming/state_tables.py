@@ -4,7 +4,7 @@ Micro-batch ``n`` reads the newest complete version below ``n`` of each state
 table and writes version ``n`` (``<root>/<name>/v=<n>``).  Spark replays a
 micro-batch with the same id after a failure, so a replay recomputes and
 overwrites the same version from the same input: the state never counts a
-record twice.  Old versions can be pruned by retention; they are never read.
+record twice.  Of the versions that a run has written, the newest ``KEPT`` stay.
 """
 
 from __future__ import annotations
@@ -12,6 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+KEPT = 3
+#: Version folders that this process has written, by state table, oldest first.
+_written: dict[str, list[str]] = {}
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -46,6 +51,12 @@ class StateTables:
     def save(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.root}/{name}/v={self.batch_id}"
         df.write.mode("overwrite").parquet(path)
+        mine = _written.setdefault(f"{self.root}/{name}", [])
+        if path not in mine:
+            mine.append(path)
+        while len(mine) > KEPT:
+            _, old, fs = _fs(self.spark, mine.pop(0))
+            fs.delete(old, True)
         return self.spark.read.parquet(path)
 
 

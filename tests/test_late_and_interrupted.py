@@ -4,11 +4,15 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from sockmetrics.functions import json_fields as J
+from sockmetrics.sources.logs import RECORD_ID, read_log
 from sockmetrics.sources.stored_table import finish_write, read_stored, replace_stored
 from sockmetrics.streaming import queries as SQ
 from sockmetrics.streaming import service as SV
 from sockmetrics.streaming.inputs import StreamOptions
+from sockmetrics.streaming.state_tables import KEPT
 
 RAW = "key string, value string, topic string, kafka_partition int, kafka_offset bigint, ts timestamp"
 SALE = '{"sockId":"s1","pricePerPair":3.0,"numPairs":1,"supplierId":"a","buyerId":"b","type":"low cut"}'
@@ -31,13 +35,19 @@ def logs(spark, tmp_path):
     return StreamOptions(str(tmp_path / "sales"), str(tmp_path / "purchases"), max_files_per_trigger=1)
 
 
-def test_service_counts_records_that_arrive_weeks_late_once(spark, logs, tmp_path):
+def test_service_counts_records_that_arrive_weeks_late_once(spark, logs, tmp_path, caplog):
+    caplog.set_level("INFO", "sockmetrics")
     paths = SV.ServicePaths(**{name: str(tmp_path / name) for name in ("state", "quarantine", "results_topic", "results_table")})
     empty = spark.createDataFrame([], "requirement_id int, result_key string, result string, updated_at timestamp")
     empty.write.parquet(paths.results_table)
     SV.start_service(spark, logs, paths, str(tmp_path / "checkpoint")).awaitTermination()
     found = {r["requirement_id"]: r["result"] for r in read_stored(spark, paths.results_table).where("result_key = 'total'").collect()}
     assert (found[8], found[9], found[10]) == ("12.00", "6.00", "6.00")
+    assert caplog.messages[-5:-2] == [f"batch 4: metric {n} is {found[n]}" for n in (8, 9, 10)]
+    topic = read_log(spark, paths.results_topic)
+    assert topic.count() == topic.select(*RECORD_ID).distinct().count() > 0
+    assert topic.groupBy("key").agg(F.countDistinct("kafka_partition").alias("n")).where("n > 1").count() == 0
+    assert [len(list(table.glob("v=*"))) for table in (tmp_path / "state").iterdir()] == [KEPT] * len(list((tmp_path / "state").iterdir()))
 
 
 def test_zero_delay_watermark_keeps_late_rows_of_an_open_hour(spark, tmp_path):
