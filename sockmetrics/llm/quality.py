@@ -8,7 +8,9 @@ linear scorer on hashed features, which also judges what no labeller recognises.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sockmetrics.llm import samples
 from sockmetrics.llm.linear import Rows, fit_logistic, sigmoid
+from sockmetrics.llm.scripts import UNSPACED
 
 #: Documents that the scorer is fitted on.
 TRAINING_DOCS = 10_000
@@ -30,7 +33,7 @@ LABELLERS = {
     "shouting": (0.02, 0.2),  # exclamation marks a word
     "stutter": (0.05, 0.4),  # share of words equal to the word before
     "sameness": (0.6, 0.95),  # share of words that repeat an earlier one of the last 100
-    "long words": (10.0, 25.0),  # characters a word
+    "long words": (10.0, 25.0),  # characters a word; silent if most are of scripts without spaces
 }
 GOOD, JUNK, SILENT = "g", "j", "-"
 #: Share of sound documents that a labeller calls junk, at most.
@@ -40,21 +43,34 @@ _KINDS = np.zeros(256, np.uint8)  # 0: letter in lower case, or beyond ASCII
 for _kind, _chars in enumerate((b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t", b"\n\r", b".,;:'\"()-?", b"!", bytes(c for c in range(33, 127) if not chr(c).isalnum() and chr(c) not in ".,;:'\"()-?!")), 1):
     _KINDS[list(_chars)] = _kind
 
+_UNSPACED = re.compile(f"[{UNSPACED}]")
+
 
 def measures(text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
-    """The labellers' measures, and the kind of each byte; None for a text without words."""
-    raw = (text or "").encode()
-    words = raw.split()
+    """The labellers' measures, and the kind of each byte; None for a text without words.
+
+    Each character of a script without spaces is a word.  A measure that says
+    nothing about the text is not a number.
+    """
+    text = text or ""
+    raw = text.encode()
+    unspaced = 0
+    if len(raw) == len(text):
+        words = raw.split()
+    else:
+        spaced, unspaced = _UNSPACED.subn(r" \g<0> ", text)
+        words = spaced.split()
     if not words:
         return None
     kinds = _KINDS[np.frombuffer(raw, np.uint8)]
     lower, upper, _, blank, lines, _, shouts, symbols = np.bincount(kinds, minlength=8)
     solid = len(raw) - blank - lines
-    stutter = sum(map(bytes.__eq__, words, words[1:])) / len(words)
+    stutter = sum(map(eq, words, words[1:])) / len(words)
     fresh = sum(len(set(words[i: i + 100])) for i in range(0, len(words), 100))
+    chars = len(text) - blank - lines
     return np.array([
         symbols / max(solid, 1), upper / max(upper + lower, 1) if len(words) > 4 else 0, shouts / len(words),
-        stutter, 1 - fresh / len(words), solid / len(words),
+        stutter, 1 - fresh / len(words), chars / len(words) if 2 * unspaced < chars else np.nan,
     ]), kinds
 
 
@@ -75,7 +91,7 @@ def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     runs = (kinds[:-2].astype(np.int64) * 64 + kinds[1:-1] * 8 + kinds[2:]) if len(kinds) > 2 else np.zeros(0, np.int64)
     shares = np.bincount(runs, minlength=512) / max(len(runs), 1)
     used = np.flatnonzero(shares)
-    steps = [512 + 16 * i + min(15, int(8 * x / junk)) for i, (x, (_, junk)) in enumerate(zip(values, LABELLERS.values()))]
+    steps = [512 + 16 * i + min(15, int(8 * x / junk)) for i, (x, (_, junk)) in enumerate(zip(values, LABELLERS.values())) if x == x]
     names = np.concatenate([used, steps]).astype(np.uint64)
     hashed = (names * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(52)).astype(np.int64)  # 12 bits: BUCKETS
     return hashed, np.concatenate([np.sqrt(shares[used]), np.ones(len(steps))])

@@ -66,6 +66,20 @@ def test_quality_of_odd_rows(spark, docs):
     assert quality.with_quality(docs.limit(0), quality.fit(docs.limit(0))).count() == 0
 
 
+def test_sound_texts_without_spaces_are_accepted(spark, docs):
+    dice = random.Random(5)
+    #: Sentences made up for the test.
+    chinese = "今天上午天气很好，我们去公园散步。 图书馆每天九点开门，读者可以借三本书。 这座城市有两百多年的历史！ 火车晚点了，大家在站台上等着。 老师请学生写一篇关于家乡的文章。".split()
+    japanese = "今日は朝から雨が降っていました。 図書館では本を三冊まで借りることができます。 この町には古いお寺がたくさんあります！ 電車が遅れたので、駅で待っていました。 先生は学生に作文を書かせました。".split()
+    english = "The library opens at nine. | Readers may borrow three books at a time. | It rained all morning, so we stayed in. | The train was late again. | Old houses line the river.".split(" | ")
+    rows = [(kind, end.join(dice.choices(source, k=12))) for kind, source, end in [("zh", chinese, ""), ("ja", japanese, "")] for _ in range(50)]
+    rows += [("en", " ".join(dice.choices(english, k=12))) for _ in range(180)]
+    rows += [("junk", " ".join(dice.choices(["$$$", "%%#", "&&*", "buy", "now|"], k=60))) for _ in range(20)]
+    table = spark.createDataFrame(rows, "kind string, text string")
+    found = quality.with_quality(table, quality.fit(table)).groupBy("kind", "accepted").count().collect()
+    assert {(r["kind"], r["accepted"]): r["count"] for r in found} == {("zh", True): 50, ("ja", True): 50, ("en", True): 180, ("junk", False): 20}
+
+
 def test_votes_for_a_rare_kind_of_junk_outweigh_the_others():
     junk = quality.trust({"gggggg": 8600, "jggggg": 700, "gjjggg": 130, "gggjjg": 170, "ggg-gg": 10})
     assert junk["jggggg"] > 0.5 and junk["gjjggg"] > 0.9 and junk["gggggg"] < 0.1 and junk["ggg-gg"] < 0.2
