@@ -1,4 +1,16 @@
-"""Texts of common licences and licence notices, by SPDX identifier."""
+"""Texts of common licences and licence notices, by SPDX identifier.
+
+Short texts stand here; the folder ``license_files`` has a file for each long one.
+"""
+
+from __future__ import annotations
+
+import re
+from pathlib import Path
+
+_FILES = Path(__file__).parent / "license_files"
+#: Where a licence ends and advice on how to apply it may follow.
+_END = re.compile(r"END OF TERMS AND CONDITIONS$|^(?=ADDENDUM: )", re.M)
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -74,3 +86,14 @@ LICENSES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Released under CC0 1.0."),
 )
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """``LICENSES`` and the long licences, these also without the advice that follows them."""
+    found = list(LICENSES)
+    for path in sorted(_FILES.glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        found.append((path.stem, text))
+        if end := _END.search(text):
+            found.append((path.stem, text[:end.end()]))
+    return found

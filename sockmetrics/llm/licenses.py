@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sockmetrics.llm.license_texts import LICENSES
+from sockmetrics.llm.license_texts import known_texts
 
 #: Spellings that mean the same, after case and punctuation are gone.
 EQUIVALENT = (
@@ -55,7 +55,7 @@ def scan(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     (license_id, text) and defaults to common licences.  Null and empty texts
     match nothing; rows that repeat a doc_id are each reported.
     """
-    known = known if known is not None else docs.sparkSession.createDataFrame(list(LICENSES), "license_id string, text string")
+    known = known if known is not None else docs.sparkSession.createDataFrame(known_texts(), "license_id string, text string")
     wanted = known.select("license_id", digests(F.col("text"))[0].alias("digest")).where("digest is not null").distinct()
     found = docs.select("doc_id", F.posexplode(digests(F.col("text"))).alias("line", "digest"))
     return found.join(wanted, "digest").select("doc_id", "line", "license_id")

@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from sockmetrics.llm import language_id, licenses, quality, queries, toxicity, url_filter
+from sockmetrics.llm import language_id, license_texts, licenses, quality, queries, toxicity, url_filter
 
 
 def test_languages_of_held_out_documents(spark, docs, data_root):
@@ -104,7 +104,7 @@ def test_url_rules(spark, docs):
 
 
 def test_licenses(spark, docs):
-    mit = dict(licenses.LICENSES[::-1])["MIT"]
+    mit = dict(license_texts.LICENSES[::-1])["MIT"]
     texts = [
         "Copyright (c) 2020 Some Body\n\n" + mit.upper().replace(",", " ,"),
         "A text.\nreleased under the mit LICENCE\nCopyright 1999 X", "Licensed under CC BY-NC 4.0", mit + " But not for you.", None, "", "©",
@@ -112,3 +112,12 @@ def test_licenses(spark, docs):
     table = spark.createDataFrame([(i, t, "mine") for i, t in enumerate(texts)], "doc_id int, text string, digest string")
     assert sorted(tuple(r) for r in licenses.scan(table).collect()) == [(0, 0, "MIT"), (1, 2, "MIT"), (2, 0, "CC-BY-NC-4.0")]
     assert licenses.scan(docs).count() == licenses.scan(docs.limit(0)).count() == 0
+
+
+def test_whole_long_licenses(spark):
+    full = {name: text for name, text in license_texts.known_texts() if len(text) > 5000}
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0"} <= set(full)
+    table = spark.createDataFrame([(name, " ".join(text.split("\n"))) for name, text in full.items() if name in ("MPL-2.0", "CC0-1.0")]
+                                  + [(name, text.replace("\n", "\r\n")) for name, text in full.items()], "doc_id string, text string")
+    found = licenses.scan(table).where("line = 0").collect()
+    assert len(found) == len(full) + 2 and all(r["doc_id"] == r["license_id"] for r in found)
