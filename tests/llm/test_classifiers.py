@@ -121,3 +121,13 @@ def test_whole_long_licenses(spark):
                                   + [(name, text.replace("\n", "\r\n")) for name, text in full.items()], "doc_id string, text string")
     found = licenses.scan(table).where("line = 0").collect()
     assert len(found) == len(full) + 2 and all(r["doc_id"] == r["license_id"] for r in found)
+
+
+def test_licenses_with_holders_and_lists_in_other_forms(spark):
+    known = dict(license_texts.LICENSES[::-1])
+    heads = ["Copyright Jane Doe 2020", "Copyright <year> <holder>", "Copyright [yyyy] [name]", "Copyright The Example Authors.", "# (c) Jane Doe, 2020", "© Jane Doe"]
+    texts = [(name, f"{head}\nAll rights reserved.\n\n{known[name]}") for name in ("MIT", "BSD-3-Clause") for head in heads]
+    texts += [("BSD-3-Clause", known["BSD-3-Clause"].replace("1. ", mark).replace("2. ", mark).replace("3. ", mark)) for mark in ("* ", "  - ", "(a) ", "7) ")]
+    texts += [("MIT", known["MIT"].replace(" ", "\n"))]  # no word of a sentence is taken for a holder or a list
+    found = licenses.scan(spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(texts)], "doc_id int, name string, text string"))
+    assert sorted((r["doc_id"], r["license_id"]) for r in found.where("line = 0").collect()) == [(i, name) for i, (name, _) in enumerate(texts)]
