@@ -3,8 +3,9 @@
 Every run of ``GRAM`` words is hashed, and of each ``WINDOW`` neighbouring
 hashes the smallest is kept with its position, the rightmost one of equals.
 Two texts that share a run of ``GRAM + WINDOW - 1`` words therefore share a
-kept hash, and its positions say where.  Words are cut at ``LONGEST``
-characters, so text without spaces has fingerprints as well.
+kept hash, and its positions say where.  In scripts without spaces and in runs
+of more than ``LONGEST`` characters, every character is a word, so the words of
+a passage do not depend on what stands before it.
 """
 
 from __future__ import annotations
@@ -14,7 +15,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sockmetrics.llm.scripts import UNSPACED
+
 GRAM, WINDOW, LONGEST = 5, 8, 32
+#: A whole run of up to ``LONGEST`` characters between spaces and unspaced scripts, or one character.
+WORD = rf"(?<![^\s{UNSPACED}])[^\s{UNSPACED}]{{1,{LONGEST}}}+(?![^\s{UNSPACED}])|\S"
 _PLACES = 1 << 31  # a kept hash is 32 bits of hash, then 31 bits that fall with its position
 
 
@@ -35,7 +40,7 @@ def kept_hashes(text: Column) -> Column:
     def keyed(run: Column, at: Column) -> Column:
         return F.shiftrightunsigned(F.xxhash64(run), 32) * F.lit(_PLACES) + (F.lit(_PLACES - 1) - at)
 
-    words = F.regexp_extract_all(text, F.lit(rf"\S{{1,{LONGEST}}}"), F.lit(0))
+    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
     return _let(
         F.transform(words, lambda word: F.xxhash64(word)),
         lambda hashes: _let(

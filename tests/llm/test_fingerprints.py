@@ -32,6 +32,13 @@ def test_long_shared_runs_share_a_hash(spark):
     assert {k >> 31 for k in one} & {k >> 31 for k in other}
 
 
+@pytest.mark.parametrize("shared", ["図書館では本を三冊まで借りることができます", "0123456789abcdefghijklmnopqrstuvwxyz" * 2])
+def test_shared_passages_without_spaces_share_a_hash_at_any_offset(spark, shared):
+    found = kept(spark, *[shared[-1] * 40 + "雨QX7"[:i] + shared + "終" * i for i in range(5)], shared)
+    for one in found[:-1]:
+        assert {k >> 31 for k in one} & {k >> 31 for k in found[-1]}
+
+
 def test_half_edits_of_odd_rows(spark, docs):
     found = winnowing.with_half_edits(docs).toPandas()
     assert len(found) == docs.count()
