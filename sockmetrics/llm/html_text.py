@@ -1,7 +1,8 @@
 """Main text of web pages by composite text density.
 
 The page becomes a tree of block elements.  Menus, forms, adverts, comments and
-the like are cut off where the markup names them.  For every remaining node the
+the like are cut off where the markup names them, unless they wrap the page's
+text.  For every remaining node the
 composite density is its characters per tag, lowered by the share of link text;
 the node whose parts have the largest sum of densities holds the article.  The
 lowest density on the way from it up to the body is the threshold for text
@@ -34,6 +35,10 @@ MARKS = set(
     "newsletter notice notices notification overlay pager pagination popup promo promotion recommended related search "
     "share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Elements that show no text of their own.
+TEXTLESS = set("audio canvas datalist map noscript object select svg template video".split())
+#: Letters before an element named after comments from which on they are an article that it comments on.
+COMMENTED = 100
 COMMENTS = set("comment comments commentlist disqus discussion replies respond".split())
 #: An opening tag closes an open element of these kinds, up to the nearest list or table.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "tbody": {"tbody", "thead", "tr"}, "tfoot": {"tbody", "thead", "tr"}}
@@ -49,7 +54,7 @@ SPACED = {"br", "td", "th", "img", "option"}
 
 
 class Node:
-    __slots__ = ("tag", "words", "parts", "parent", "dropped", "chars", "linked", "tags", "link_tags", "density", "total", "holds_article")
+    __slots__ = ("tag", "words", "parts", "parent", "dropped", "chars", "linked", "tags", "link_tags", "density", "total", "holds_article", "prose", "before")
 
     def __init__(self, tag: str, words: set[str], parent: Node | None):
         self.tag, self.words, self.parent, self.parts = tag, words, parent, []
@@ -130,15 +135,50 @@ def _walk(root: Node) -> list[Node]:
     return found
 
 
+def _count_prose(nodes: list[Node]) -> None:
+    """Set each node's ``prose``: its characters outside of links and of what is dropped."""
+    for node in reversed(nodes):
+        node.prose = 0
+        if node.tag not in TEXTLESS:
+            for part in node.parts:
+                if isinstance(part, Node):
+                    node.prose += 0 if part.dropped else part.prose
+                elif not part[1]:
+                    node.prose += len("".join(part[0].split()))
+
+
+def _named_aside(node: Node) -> bool:
+    return node.tag in DROPPED or bool(node.words & MARKS) and node.tag not in ("article", "main")
+
+
 def _prune(nodes: list[Node]) -> None:
-    """Mark what is no part of the article, but not a wrapper around the article itself."""
+    """Mark what is no part of the article, but not a wrapper around the article itself.
+
+    An element that holds most of the page's text outside of links is such a
+    wrapper, whatever its name, unless the page names a real article elsewhere.
+    """
+    _count_prose(nodes)
+    nodes[0].before = 0
+    for node in nodes:  # parents first
+        before = node.before
+        for part in node.parts:
+            if isinstance(part, Node):
+                part.before = before
+                before += 0 if _named_aside(part) and 2 * part.prose <= nodes[0].prose else part.prose
+            elif not part[1]:
+                before += len("".join(part[0].split()))
+    for node in nodes[1:]:
+        if node.words & COMMENTS and node.tag != "main":
+            wraps = 2 * node.prose > nodes[0].prose and (node.tag == "article" or node.before < COMMENTED)
+            node.dropped = not wraps
+    nodes = _walk(nodes[0])
+    _count_prose(nodes)
+    named = max((n.prose for n in nodes if n.tag in ("article", "main")), default=0)
     for node in reversed(nodes):
-        below = _nodes(node.parts)
-        marked = bool(node.words & MARKS) and node.tag not in ("article", "main")
-        comments = bool(node.words & COMMENTS) and node.tag != "main"
-        node.holds_article = any(x.holds_article for x in below) or node.tag in ("article", "main")
+        node.holds_article = any(x.holds_article for x in _nodes(node.parts)) or node.tag in ("article", "main")
         wraps = node.holds_article or node.tag == "header" and _in_article(node)
-        node.dropped = node.parent is not None and (comments or (node.tag in DROPPED or marked) and not wraps)
+        wraps = wraps or 2 * node.prose > nodes[0].prose and 10 * named < node.prose
+        node.dropped = node.parent is not None and _named_aside(node) and not wraps
 
 
 def _in_article(node: Node) -> bool:

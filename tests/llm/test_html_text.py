@@ -18,6 +18,11 @@ LONG = "A sentence with enough words to count as text of an article, and then so
     (f"<div class=cookieNotice>{LONG}</div><article><section><p>{LONG}</section><section><p>b</section><aside>c</aside></article>", f"{LONG}\nb"),
     (f"<article><ul><li>a<li>b</ul><table><tr><td>1<td>2<tr><td>3</table><p>{LONG}", f"a\nb\n1 2\n3\n{LONG}"),
     ("<div>" * 3000 + "deep", "deep"),
+    (f"<form id=aspnetForm><div class=menu>Menu</div><div><p>{LONG}</p><p>{LONG}</p></div></form>", f"{LONG}\n{LONG}"),
+    (f"<div class='content has-sidebar'><p>{LONG}</p><p>{LONG}</p><div class=sidebar>s</div></div>", f"{LONG}\n{LONG}"),
+    (f"<article class='post comments-open'><p>{LONG}</p><p>{LONG}</p><div id=comments><p>{LONG * 9}</p></div></article>", f"{LONG}\n{LONG}"),
+    (f"<div class='post comments-open'><p>{LONG}</p><p>{LONG}</p></div>", f"{LONG}\n{LONG}"),
+    (f"<div class=cookie-consent><p>{LONG * 4}</p></div><article><p>{LONG}</p></article>", LONG),
     ("<p>cut off in a tag <a hr", "cut off in a tag"),
 ])
 def test_main_text(html, text):
