@@ -32,7 +32,22 @@ science.example bookshop.example tionland.example therand.example entiver.exampl
 hospital.example farmers-market.example orchestra.example railway.example charity.example astronomy.example
 parliament.example harbour.example music-school.example old-town.example
 """.split()
-#: Every host of the training table stands under each of these, so that neither decides.
+#: Hosts that say nothing; they stand under unwanted and under ordinary paths, so that only the path decides.
+NEUTRAL_HOSTS = "site.example pages.example my-home.example web4.example online.example portal.example".split()
+BLOCKED_PATHS = """
+/casino/ /casino/bonus /games/online-casino.html /poker/free-chips /free-bets /betting/odds-today /sports-betting/ /slots/jackpot
+/cheap-pills /buy/viagra-online /pharmacy/no-prescription /rx/cialis /porn/ /hot-porn/video1 /xxx/tube /xxx-videos /adult/cams
+/adult-chat /sex/ /sex-chat/live /escorts/ /nude-girls /ads/click /adclick/track /popup/ads.js /spam/links /warez/ /download/crack-keygen
+/free-warez/serials /malware/payload.exe /phishing/login-verify /payday-loans/apply /win-prize/claim /claim-your-prize /replica-watches
+/get-rich-fast
+""".split()
+ALLOWED_PATHS = """
+/ /about /contact.html /en/1234 /de/77/ /fr/980.html /es/5 /news/2021/04/elections /articles/history-of-bread /recipes/soup /wiki/Astronomy
+/library/opening-hours /blog/my-garden /docs/install.html /products/chairs /shop/books /weather/today /school/lessons /science/oceans
+/travel/by-train /music/concerts /health/vaccines /sports/football-results /games/chess /download/manual.pdf /search /images/map.png
+/account/login /help/faq /museum/tickets /free-entry /free-software/ /today/live /videos/lecture1 /address/ /middlesex/ /essex/schools
+""".split()
+#: Every other host of the training table stands under each of these, so that neither decides.
 PREFIXES, PATHS = ("", "www.", "m.", "blog."), ("/", "/en/1234", "/de/77/", "/fr/980.html", "/es/5")
 
 BUCKETS = 1 << 16
@@ -59,16 +74,21 @@ def rule_of(host: Column, path: Column, rules: Sequence[tuple[str, str]] = RULES
 
 
 def features(host: str, path: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed character n-grams of host and path, each marked with its side; all weigh 1 in sum of squares."""
-    grams = {side + part[i: i + n] for side, part in (("h", f"^{host}$"), ("p", f"^{path}$")) for n in LENGTHS for i in range(len(part) - n + 1)}
-    found = np.array(sorted({crc32(g.encode("utf-8", "replace")) % BUCKETS for g in grams}), np.int64)
-    return found, np.full(len(found), max(len(found), 1) ** -0.5)
+    """Hashed character n-grams of host and path, each marked with its side; those of a side weigh 1 in sum of squares."""
+    found, weights = [], []
+    for side, part in (("h", f"^{host}$"), ("p", f"^{path}$")):
+        grams = {side + part[i: i + n] for n in LENGTHS for i in range(len(part) - n + 1)}
+        found.append(np.array(sorted({crc32(g.encode("utf-8", "replace")) % BUCKETS for g in grams}), np.int64))
+        weights.append(np.full(len(found[-1]), max(len(found[-1]), 1) ** -0.5))
+    return np.concatenate(found), np.concatenate(weights)
 
 
 def fit(blocked: Sequence[str] = BLOCKED_HOSTS, allowed: Sequence[str] = ALLOWED_HOSTS) -> tuple[np.ndarray, float]:
-    """Weights and bias of the scorer from hosts to block and to allow."""
+    """Weights and bias of the scorer from hosts to block and to allow, and from paths of either kind."""
     urls = [(prefix + host, path) for host in [*blocked, *allowed] for prefix in PREFIXES for path in PATHS]
     targets = np.repeat([1.0, 0.0], np.array([len(blocked), len(allowed)]) * len(PREFIXES) * len(PATHS))
+    urls += [(host, path) for host in NEUTRAL_HOSTS for path in [*BLOCKED_PATHS, *ALLOWED_PATHS]]
+    targets = np.append(targets, ([1.0] * len(BLOCKED_PATHS) + [0.0] * len(ALLOWED_PATHS)) * len(NEUTRAL_HOSTS))
     found, values = zip(*[features(*url) for url in urls])
     return fit_logistic(Rows(np.array([*map(len, found)]), np.concatenate(found), np.concatenate(values)), targets, BUCKETS, PRIOR)
 

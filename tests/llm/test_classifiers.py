@@ -103,6 +103,24 @@ def test_url_rules(spark, docs):
     assert found == cases
 
 
+def test_urls_with_hosts_and_paths_that_are_not_in_the_training_table():
+    weights, bias = url_filter.fit()
+
+    def blocked(host: str, path: str) -> bool:
+        found, values = url_filter.features(host, path)
+        return bool(weights[found] @ values + bias >= 0)
+
+    unwanted = [
+        ("site.example", "/casino/free-bets"), ("forum.example", "/online-casino/free-spins"), ("homepage.example", "/porn-tube/"),
+        ("mega-casino.example", "/en/55"), ("poker-casino.example", "/"), ("free-porn.example", "/de/1"), ("spam-links.example", "/fr/31.html"),
+    ]
+    ordinary = [
+        ("forum.example", "/gardening/roses"), ("homepage.example", "/en/77"), ("village-museum.example", "/tickets"), ("botany.example", "/"),
+        ("city-library.example", "/books/new"), ("homepage.example", "/history/of/the/town/and/its/old/harbour.html"),
+    ]
+    assert [u for u in unwanted if not blocked(*u)] == [] == [u for u in ordinary if blocked(*u)]
+
+
 def test_licenses(spark, docs):
     mit = dict(license_texts.LICENSES[::-1])["MIT"]
     texts = [
