@@ -6,7 +6,8 @@ text.  For every remaining node the
 composite density is its characters per tag, lowered by the share of link text;
 the node whose parts have the largest sum of densities holds the article.  The
 lowest density on the way from it up to the body is the threshold for text
-beside it.
+beside it.  An <article> around that node is kept as a whole, and so is a <main>
+with several dense parts.
 """
 
 from __future__ import annotations
@@ -250,17 +251,24 @@ def main_text(html: str | None) -> str:
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
-    for tag in ("article", "main"):  # markup that names the article's extent
-        if named := [n for n in path if n.tag == tag]:
-            return "\n".join(_blocks([named[0]]))
-    threshold, kept = min(n.density for n in path), [best]
+    threshold = min(n.density for n in path)
 
     def dense(part: Node | tuple) -> bool:
-        return not isinstance(part, Node) or not part.dropped and (part.density >= threshold or part.tag in ("h1", "h2"))
-
-    for inner, node in zip(path, path[1:]):
-        at = node.parts.index(inner)
-        kept = [x for x in node.parts[:at] if dense(x)] + kept + [x for x in node.parts[at + 1:] if dense(x)]
+        return not isinstance(part, Node) or not part.dropped and (part.density >= threshold or part.tag in ("h1", "h2") or article(part))
+
+    def article(part: Node) -> bool:  # short, but one of several in the page's main part
+        return in_main and part.tag == "article" and 2 * part.linked < part.chars
+
+    articles = [n for n in path if n.tag == "article"]
+    inner = articles[-1] if articles else best  # markup that names the article's extent
+    kept = [inner]
+    for node in path[path.index(inner) + 1:]:
+        at, in_main = node.parts.index(inner), any(n.tag == "main" for n in path[path.index(node):])
+        before, after = [x for x in node.parts[:at] if dense(x)], [x for x in node.parts[at + 1:] if dense(x)]
+        kept = before + kept + after
+        if node.tag == "main" and (not articles or any(isinstance(x, Node) and x.chars and not x.dropped and (x.density >= threshold or article(x)) for x in before + after)):
+            kept = [node]
+        inner = node
     return "\n".join(_blocks(kept))
 
 

@@ -17,6 +17,8 @@ LONG = "A sentence with enough words to count as text of an article, and then so
      f"T\n{LONG}\n{LONG}"),
     (f"<div class=cookieNotice>{LONG}</div><article><section><p>{LONG}</section><section><p>b</section><aside>c</aside></article>", f"{LONG}\nb"),
     (f"<article><ul><li>a<li>b</ul><table><tr><td>1<td>2<tr><td>3</table><p>{LONG}", f"a\nb\n1 2\n3\n{LONG}"),
+    (f"<main><article><p>{LONG}<p>{LONG}</article><article><p>{LONG}</article><article><p>{LONG}<p>z</article></main>", f"{LONG}\n{LONG}\n{LONG}\n{LONG}\nz"),
+    (f"<article><p>{LONG}<article><p>{LONG}<p>{LONG}</article><p>end</article>", f"{LONG}\n{LONG}\n{LONG}\nend"),
     ("<div>" * 3000 + "deep", "deep"),
     (f"<form id=aspnetForm><div class=menu>Menu</div><div><p>{LONG}</p><p>{LONG}</p></div></form>", f"{LONG}\n{LONG}"),
     (f"<div class='content has-sidebar'><p>{LONG}</p><p>{LONG}</p><div class=sidebar>s</div></div>", f"{LONG}\n{LONG}"),
