@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sockmetrics.llm import byte_bpe, decontamination, html_text, language_id, licenses, quality, samples, simhash, toxicity, url_filter, winnowing, workers
+from sockmetrics.llm import byte_bpe, decontamination, html_text, language_id, licenses, packing, phrases, quality, samples, simhash, toxicity, url_filter, winnowing, workers
 from sockmetrics.session import checkpoint_root
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
+#: The ranks of the tokenizer byte_bpe_50k.json, whose ids sequences are packed with.
+PACKING_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,9 +21,9 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def ranks(folder: str | None = None) -> bytes:
+def ranks(folder: str | None = None, name: str = RANKS) -> bytes:
     """The merge ranks in a folder of tokenizers, by default the one named by TOKENIZER_DIR."""
-    return byte_bpe.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS))
+    return byte_bpe.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
 
 
 def labelled(spark: SparkSession, tables_dir: str, docs: DataFrame) -> DataFrame:
@@ -81,3 +83,12 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     return quality.with_quality(docs, quality.fit(docs)).drop("text")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return packing.packed(docs, ranks(name=PACKING_RANKS), keep_ids=False)
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return phrases.collocations(read(spark, tables_dir, "documents").select("text", "lang"))
