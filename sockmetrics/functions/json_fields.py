@@ -26,21 +26,28 @@ NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 def parse(text: Column) -> Column:
     """Parse a record's JSON text into a variant; null when the text is not valid JSON.
 
-    The parser stops after the first value, so the text is parsed inside an
-    object with a field behind it: that field is only reached if the text is
-    one whole value.
+    The parser stops after the first value and takes whatever follows for more
+    of what surrounds it.  The text is therefore parsed between two copies of
+    its own digest, which no text can contain: if the value that follows the
+    first copy is followed by the second, it is the whole text.
     """
-    return F.try_parse_json(F.concat(F.lit('{"record":'), text, F.lit(',"ended":true}')))
+    mark = F.sha2(text, 256)
+    return F.try_parse_json(F.concat(F.lit('["'), mark, F.lit('",'), text, F.lit(',"'), mark, F.lit('"]')))
 
 
 def record_field(doc: Column, name: str) -> Column:
     """``field`` of a record that ``parse`` has read."""
-    return F.variant_get(doc, f"$.record.{name}", "variant")
+    return F.variant_get(doc, f"$[1].{name}", "variant")
+
+
+def is_whole(doc: Column) -> Column:
+    """Whether the text that ``parse`` has read is exactly one JSON value."""
+    return F.coalesce(F.try_variant_get(doc, "$[0]", "string") == F.try_variant_get(doc, "$[2]", "string"), F.lit(False))
 
 
 def is_record(doc: Column) -> Column:
     """Whether the text that ``parse`` has read is exactly one JSON object."""
-    return kind(doc).startswith("OBJECT<ended: BOOLEAN, record: OBJECT<")
+    return is_whole(doc) & kind(F.variant_get(doc, "$[1]", "variant")).startswith("OBJECT")
 
 
 def field(doc: Column, name: str) -> Column:

@@ -65,7 +65,7 @@ def reason_text(spec: EventSpec) -> Column:
     return (
         F.when(F.col("key").isNull(), F.lit("null key"))
         .when(F.col("value").isNull(), F.lit("null value"))
-        .when(doc.isNull(), F.lit("value is not valid JSON"))
+        .when(doc.isNull() | ~J.is_whole(doc), F.lit("value is not valid JSON"))
         .when(~J.is_record(doc), F.lit("value is not a JSON object"))
         .otherwise(
             F.coalesce(
@@ -116,6 +116,7 @@ def decode_records(raw: DataFrame, spec: EventSpec) -> DataFrame:
     )
     valid = (
         F.col("key").isNotNull()
+        & J.is_whole(F.col("_doc"))
         & F.col("unit_price").isNotNull()
         & F.col("quantity").isNotNull()
         & F.col("item_type").isNotNull()

@@ -6,6 +6,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from sockmetrics import jobs
 from sockmetrics.functions import json_fields as J
 from sockmetrics.sources.logs import RECORD_ID, read_log
 from sockmetrics.sources.stored_table import finish_write, read_stored, replace_stored
@@ -77,10 +78,26 @@ def test_interrupted_write_loses_nothing(spark, tmp_path):
 def test_only_one_whole_object_is_a_record(spark):
     cases = {
         '{"a":1}': True, ' {"a":"}"} \n': True, "{}": True, '{"a":1} junk': False, '{"a":1}{"a":2}': False, '{"a":1}}': False,
-        '{"a":1},{"a":2}': False, "[1]": False, "5": False, "{bad": False, "": False,
+        '{"a":1},{"a":2}': False, '{"a":1},"a":1': False, '{"a":1},"ended":true} junk': False, '{"a":1},"x"]': False, "[1]": False, "5": False, "{bad": False, "": False,
     }
     rows = spark.createDataFrame([(t,) for t in cases], "text string")
     found = {r["text"]: bool(r["ok"]) for r in rows.select("text", J.is_record(J.parse(rows["text"])).alias("ok")).collect()}
     assert found == cases
     numbers = spark.createDataFrame([("5",), ("5\n",), ("1e3",)], "text string")
     assert [r[0] for r in numbers.select(numbers["text"].rlike(J.DECIMAL_TEXT)).collect()] == [True, False, False]
+
+
+def test_text_behind_an_object_sends_its_record_to_the_quarantine(spark, tmp_path):
+    tails = [',"x":1', ',"a":1', ',"ended":true} junk', '"]', ""]
+    at = dt.datetime(2026, 3, 1)
+    products = [(None, '{"payload":{"sockid":"s1","price":1}}' + t, "DBInfo", 0, i, at) for i, t in enumerate(tails)]
+    for name, topic, value in (("sale_events", "sales", SALE), ("purchase_events", "purchases", PURCHASE)):
+        rows = [("s1", value + t, topic, 0, i, at) for i, t in enumerate(tails)]
+        spark.createDataFrame(rows, RAW).write.parquet(str(tmp_path / f"{name}.parquet"))
+    spark.createDataFrame(products, RAW).write.parquet(str(tmp_path / "catalog_feed.parquet"))
+    tables = str(tmp_path)
+    assert [r["seq"] for job in (jobs.decode_sales, jobs.decode_purchases) for r in job(spark, tables).collect()] == [4, 4]
+    assert [r["kafka_offset"] for r in jobs.catalog_ingest(spark, tables).collect()] == [4]
+    rejected = jobs.rejected_events(spark, tables).collect()
+    assert sorted((r["topic"], r["kafka_offset"]) for r in rejected) == [(t, i) for t in ("purchases", "sales") for i in range(4)]
+    assert {r["reason"] for r in rejected} == {"value is not valid JSON"}
