@@ -19,13 +19,18 @@ from sockmetrics.plans import metrics as M
 from sockmetrics.plans import results as R
 from sockmetrics.plans import stock as ST
 from sockmetrics.plans import temporal as T
+from sockmetrics.plans import user_aggregate as UA
 from sockmetrics.session import checkpoint_root, configure, work_path
 from sockmetrics.sources import catalog as C
+from sockmetrics.sources import dealt_table as DT
 from sockmetrics.sources import results_table as RT
 from sockmetrics.sources import topics as TP
-from sockmetrics.sources.logs import read_log, read_table, table_path
+from sockmetrics.sources.logs import RECORD_ID, read_log, read_table, table_path
 from sockmetrics.streaming import inputs as SO
+from sockmetrics.streaming import live_history as LH
+from sockmetrics.streaming import live_totals as LT
 from sockmetrics.streaming import queries as SQ
+from sockmetrics.streaming import record_batches as RB
 from sockmetrics.streaming import service as SV
 from sockmetrics.streaming.catalog_poll import CATALOG_TOPIC
 
@@ -295,6 +300,21 @@ def upsert_results_table(spark, tables_dir, table_path: str | None = None):
     return RT.upsert_results(spark, updates, table_path)
 
 
+def changed_results(spark, tables_dir, table_path: str | None = None):
+    """Write only the results that are new or changed to the results table, and list them with the texts they replace.
+
+    ``table_path`` is the table to update, which from then on is read with
+    ``dealt_table.read_dealt``.  By default a copy of ``metric_results`` is updated.
+    """
+    if table_path is None:
+        table_path = work_path(spark, "dealt-results")
+        DT.deal(spark, read_table(spark, tables_dir, RESULTS).select(*RT.TABLE_COLUMNS), table_path, RT.KEY)
+    updates = R.latest_results(R.newest_feed(shared_ledger(spark, tables_dir)))
+    changed = RT.changed_results(DT.read_dealt(spark, table_path), updates).checkpoint()
+    DT.upsert_dealt(spark, RT.stamped(changed), table_path, RT.KEY, null_keys_match=False)
+    return changed
+
+
 def legacy_results_upsert(spark, tables_dir, table_path: str | None = None):
     """Upsert with the table keyed by requirement_id alone: each published metric
     ends with one row, the last value written to it."""
@@ -321,6 +341,11 @@ def catalog_snapshot(spark, tables_dir):
     return C.catalog_snapshot(C.catalog_ingest(raw_catalog(spark, tables_dir)))
 
 
+def delisted_products(spark, tables_dir):
+    checkpoint_root(spark)
+    return C.delisted_products(catalog_ingest(spark, tables_dir))
+
+
 def catalog_history(spark, tables_dir):
     configure(spark)
     return C.catalog_history(C.catalog_ingest(raw_catalog(spark, tables_dir)))
@@ -384,6 +409,13 @@ def restock_orders(spark, tables_dir, topic_path: str | None = None):
     return TP.publish(TP.numbered(records, folder), TP.EVENT_TOPICS["purchase"], folder).select(*orders.columns)
 
 
+def custom_aggregate(spark, tables_dir, using: UA.UserAggregate = UA.MEAN_AMOUNT):
+    """Aggregate the purchases of each type with an aggregate of the user's own; by default their mean amount."""
+    checkpoint_root(spark)
+    purchases = decode_purchases(spark, tables_dir)
+    return UA.aggregate(purchases, "item_type", using)
+
+
 def revenue_per_buyer(ledger_df: DataFrame) -> DataFrame:
     """Example user metric: revenue and sales per buyer named in the sale records."""
     return (
@@ -432,28 +464,28 @@ def stream_hourly_totals(spark, tables_dir):
     configure(spark)
     opts = _stream_options(tables_dir)
     out = _run(spark, "stream-hourly-totals", lambda ck, out: SQ.start_hourly_totals(spark, opts, out, ck))
-    return spark.read.parquet(out)
+    return DT.read_dealt(spark, out)
 
 
 def stream_latest_per_item(spark, tables_dir):
     configure(spark)
     opts = _stream_options(tables_dir)
     out = _run(spark, "stream-latest-per-item", lambda ck, out: SQ.start_latest_items(spark, opts, out, ck))
-    return spark.read.parquet(out)
+    return DT.read_dealt(spark, out)
 
 
 def stream_custom_metric(spark, tables_dir, metric=ST.stock_totals, key=("item_id",)):
     """Run a user-supplied metric of (sales, purchases) over the live streams; by default the stock of each product."""
     opts = _stream_options(tables_dir)
     out = _run(spark, "stream-custom-metric", lambda ck, out: SQ.start_custom_metric(spark, opts, metric, key, out, ck))
-    return spark.read.parquet(out)
+    return DT.read_dealt(spark, out)
 
 
 def catalog_stream_snapshot(spark, tables_dir):
     configure(spark)
     path = table_path(tables_dir, CATALOG)
     out = _run(spark, "catalog-stream-snapshot", lambda ck, out: SQ.start_catalog_snapshot(spark, path, out, ck))
-    return spark.read.parquet(out)
+    return DT.read_dealt(spark, out)
 
 
 def hourly_revenue_watermarked(spark, tables_dir):
@@ -461,7 +493,7 @@ def hourly_revenue_watermarked(spark, tables_dir):
     opts = _stream_options(tables_dir)
     out = _run(spark, "hourly-revenue-watermarked",
                lambda ck, out: SQ.start_watermarked_hourly_revenue(spark, opts, out, ck))
-    return spark.read.parquet(out)
+    return DT.read_dealt(spark, out)
 
 
 def stream_profit_per_sale(spark, tables_dir):
@@ -487,6 +519,45 @@ def stream_peak_profit_type(spark, tables_dir):
     return SQ.read_peak_profit_type(spark, out)
 
 
+def _records_run(spark, tables_dir, name: str, step) -> str:
+    """Run a step over all new records of both logs; returns the folder of what it wrote."""
+    out = work_path(spark, name)
+    stream = SO.record_stream(spark, _stream_options(tables_dir))
+    SQ.run_until_done(RB.start(stream, step(out), out, f"{out}/checkpoint", SQ.AVAILABLE_NOW, name))
+    return out
+
+
+def stream_log_coverage(spark, tables_dir):
+    """Which offsets of each log partition have landed, how often twice, and what is missing."""
+    configure(spark)
+    out, opts = work_path(spark, "stream-log-coverage"), _stream_options(tables_dir)
+    logs = [SO.raw_stream(spark, table_path(tables_dir, name), opts).select(*RECORD_ID) for name in (SALES, PURCHASES, CATALOG)]
+    stream = logs[0].unionByName(logs[1]).unionByName(logs[2])
+    SQ.run_until_done(RB.start(stream, LT.coverage_step, out, f"{out}/checkpoint", SQ.AVAILABLE_NOW, "log_coverage"))
+    return LT.read_coverage(spark, out)
+
+
+def stream_monitor(spark, tables_dir):
+    return LT.read_monitor(spark, _records_run(spark, tables_dir, "stream-monitor", LT.monitor_step))
+
+
+def stream_pair_profit_total(spark, tables_dir):
+    return LT.read_pair_total(spark, _records_run(spark, tables_dir, "stream-pair-total", lambda out: LT.pair_total_step))
+
+
+def stream_running_metrics(spark, tables_dir):
+    return LH.read_running_totals(spark, _records_run(spark, tables_dir, "stream-running-metrics", LH.running_totals_step))
+
+
+def stream_hourly_revenue_no_grace(spark, tables_dir):
+    return LT.read_no_grace_revenue(spark, _records_run(spark, tables_dir, "stream-no-grace", lambda out: LT.no_grace_step))
+
+
+def stream_sale_profits(spark, tables_dir):
+    """Each sale's profit against its product's latest purchase lot, corrected when a purchase arrives late."""
+    return LH.read_sale_profits(spark, _records_run(spark, tables_dir, "stream-sale-profits", LH.sale_profits_step))
+
+
 def _service_run(spark, tables_dir, name: str, table_path_arg: str | None, trigger: dict | None = None):
     configure(spark)
     base = work_path(spark, name)
@@ -498,7 +569,7 @@ def _service_run(spark, tables_dir, name: str, table_path_arg: str | None, trigg
     )
     query = SV.start_service(spark, _stream_options(tables_dir), paths, f"{base}/checkpoint", trigger)
     SQ.run_until_done(query)
-    return spark.read.parquet(table_path_arg)
+    return DT.read_dealt(spark, table_path_arg)
 
 
 def shop_metrics_service(spark, tables_dir, table_path: str | None = None):

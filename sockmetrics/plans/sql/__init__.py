@@ -19,6 +19,9 @@ SAME_AS = {
     "stream_type_totals": "type_dashboard",
     "stream_latest_per_item": "latest_per_item",
     "catalog_stream_snapshot": "catalog_snapshot",
+    "stream_running_metrics": "running_metrics",
+    "stream_hourly_revenue_no_grace": "hourly_revenue_no_grace",
+    "stream_sale_profits": "profit_per_sale",
 }
 
 

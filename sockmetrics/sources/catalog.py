@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sockmetrics.functions import json_fields as J
+from sockmetrics.operators.running import offset_bucket, running_max_before, running_sums
 
 INGEST_COLUMNS = ["kafka_partition", "kafka_offset", "ts", "sock_id", "item_type", "price", "supplier_id"]
 SNAPSHOT_COLUMNS = ["sock_id", "item_type", "price", "supplier_id", "as_of"]
@@ -106,6 +107,46 @@ def catalog_history(ingested: DataFrame) -> DataFrame:
     return changes.select("sock_id", "version.*", F.col("ts").alias("valid_from"), F.lead("ts").over(in_time).alias("valid_to"))
 
 
+#: Half of the time between two polls of the product table.
+POLL_GAP_SECONDS = 5
+
+
+def with_polls(products: DataFrame, gap_seconds: int = POLL_GAP_SECONDS) -> DataFrame:
+    """(sock_id, poll, first_ts, last_ts, poll_start): when each poll had each product.
+
+    A record over ``gap_seconds`` after the one before it starts a new poll.
+    Records within one slot of that length can't be so far apart, so polls are
+    told apart by the slots' first and last times alone.
+    """
+    slot = F.floor(F.unix_micros("ts") / F.lit(gap_seconds * 1_000_000))
+    seen = products.withColumn("slot", slot).groupBy("sock_id", "slot").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")).checkpoint()
+    slots = seen.groupBy("slot").agg(F.min("first_ts").alias("begin"), F.max("last_ts").alias("end"))
+    before = running_max_before(slots, [], "slot", F.col("end"), "before")
+    begins = F.col("before").isNull() | (F.unix_micros("begin") - F.unix_micros("before") > gap_seconds * 1_000_000)
+    starts = before.withColumn("poll_start", F.when(begins, F.col("begin"))).withColumn("starts", begins.cast("bigint"))
+    polls = running_sums(starts, [], [F.col("slot")], offset_bucket(F.col("slot")), {"poll": F.col("starts")})
+    named = polls.groupBy("poll").agg(F.min("poll_start").alias("poll_start"), F.collect_list("slot").alias("slots")).select("poll", "poll_start", F.explode("slots").alias("slot"))
+    return seen.join(named, "slot").groupBy("sock_id", "poll").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.min("poll_start").alias("poll_start"))
+
+
+def delisted_products(ingested: DataFrame, gap_seconds: int = POLL_GAP_SECONDS) -> DataFrame:
+    """Each unbroken run of polls that lack a product after one that has it.
+
+    The feed never reports a deletion: a product just stops being sent, and may
+    come back, at ``returned_at``.
+    """
+    found = with_polls(ingested.where(F.col("sock_id") != F.lit("")), gap_seconds).checkpoint()
+    polls = found.groupBy("poll").agg(F.min("poll_start").alias("missing_since"))
+    last = found.agg(F.max("poll")).first()[0]
+    in_time = Window.partitionBy("sock_id").orderBy("poll")
+    runs = found.select(
+        "sock_id", F.col("last_ts").alias("last_seen"), (F.col("poll") + 1).alias("poll"), F.lead("poll").over(in_time).alias("next"),
+        F.lead("first_ts").over(in_time).alias("returned_at"))
+    runs = runs.withColumn("polls_missed", F.coalesce("next", F.lit(last).cast("bigint") + 1) - F.col("poll")).where("polls_missed > 0")
+    return runs.join(polls, "poll").select("sock_id", "last_seen", "missing_since", "polls_missed", "returned_at")
+
+
 def catalog_publish(socks: DataFrame) -> DataFrame:
     """One catalog record per product row: (sockid, envelope JSON text)."""
     payload = F.to_json(

@@ -14,12 +14,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sockmetrics.sources.stored_table import finish_write, read_stored, replace_stored
+from sockmetrics.sources.dealt_table import read_dealt
+from sockmetrics.sources.stored_table import finish_write, replace_stored
 
 TABLE_COLUMNS = ["requirement_id", "result_key", "result", "updated_at"]
 KEY = ("requirement_id", "result_key")
 
 
+def stamped(updates: DataFrame, updated_at: dt.datetime | None = None) -> DataFrame:
+    """Results as rows of the table, written now or at ``updated_at``."""
+    stamp = F.lit(updated_at or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+    return updates.select(
+        F.col("requirement_id").cast("int").alias("requirement_id"),
+        F.col("result_key").cast("string").alias("result_key"),
+        F.col("result").cast("string").alias("result"),
+        stamp.alias("updated_at"),
+    )
+
+
+def changed_results(existing: DataFrame, updates: DataFrame) -> DataFrame:
+    """The updates that are new or differ from the table, each with the text it replaces.
+
+    A key that the table has more than once counts as changed, so that one row of it is left.
+    """
+    held = existing.where("result_key IS NOT NULL").groupBy(*KEY).agg(
+        F.count("*").alias("rows"), F.max(F.struct("updated_at", "result"))["result"].alias("old_result"))
+    joined = updates.select(*KEY, "result").join(held, list(KEY), "left")
+    same = (F.col("rows") == 1) & F.col("old_result").eqNullSafe(F.col("result"))
+    return joined.where(F.col("rows").isNull() | ~same).select(*KEY, "old_result", "result")
+
+
 def merged_table(
     existing: DataFrame,
     updates: DataFrame,
@@ -27,13 +51,7 @@ def merged_table(
     updated_at: dt.datetime | None = None,
 ) -> DataFrame:
     """Rows of ``existing`` whose key is not updated, plus the updates stamped ``updated_at``."""
-    stamp = F.lit(updated_at or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-    new_rows = updates.select(
-        F.col("requirement_id").cast("int").alias("requirement_id"),
-        F.col("result_key").cast("string").alias("result_key"),
-        F.col("result").cast("string").alias("result"),
-        stamp.alias("updated_at"),
-    )
+    new_rows = stamped(updates, updated_at)
     keys = new_rows.select(*key).distinct()
     cond = [existing[k] == keys[k] for k in key]
     kept = existing.join(keys, cond, "left_anti").select(*TABLE_COLUMNS)
@@ -50,7 +68,7 @@ def upsert_results(
     """Upsert ``updates`` (requirement_id, result_key, result; one row per key) into
     the table at ``path`` and return the table as it now stands."""
     finish_write(spark, path)
-    existing = read_stored(spark, path).select(*TABLE_COLUMNS)
+    existing = read_dealt(spark, path).select(*TABLE_COLUMNS)
     replace_stored(spark, merged_table(existing, updates, key, updated_at), path)
     return spark.read.parquet(path)
 

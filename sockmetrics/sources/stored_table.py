@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Tables with this column are stored in a folder for each of its values (see ``dealt_table``).
+PART = "key_part"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
@@ -34,11 +38,16 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
 def finish_write(spark: SparkSession, path: str) -> None:
     """Complete a write that was interrupted; call it before computing the next version from the table."""
     if _interrupted(spark, path):
-        spark.read.parquet(_beside(path)).write.mode("overwrite").parquet(path)
+        _write_whole(spark.read.parquet(_beside(path)), path)
+
+
+def _write_whole(table: DataFrame, path: str) -> None:
+    folders = [PART] if PART in table.columns else []
+    dealt = table.repartition(PART) if folders else table
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*folders).parquet(path)
 
 
 def replace_stored(spark: SparkSession, table: DataFrame, path: str) -> None:
     """Make ``table``, which may be computed from the stored one, its new content."""
     table.write.mode("overwrite").parquet(_beside(path))
-    finish = spark.read.parquet(_beside(path))
-    finish.write.mode("overwrite").parquet(path)
+    _write_whole(spark.read.parquet(_beside(path)), path)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sockmetrics.operators import decode as D
 from sockmetrics.operators import ledger as L
 from sockmetrics.session import configure
 from sockmetrics.sources import catalog as C
-from sockmetrics.sources.logs import RECORD_ID, from_kafka, read_log_stream
+from sockmetrics.sources.logs import RAW_LOG_COLUMNS, RECORD_ID, from_kafka, read_log_stream
 
 
 @dataclass(frozen=True)
@@ -72,6 +73,25 @@ def ledger_stream(spark: SparkSession, opts: StreamOptions) -> DataFrame:
     )
 
 
+def record_stream(spark: SparkSession, opts: StreamOptions) -> DataFrame:
+    """Every landed row of both logs in one stream, typed, copies included.
+
+    ``value`` and ``reason`` are kept for invalid records only, so that what
+    follows moves narrow rows.
+    """
+    configure(spark)
+
+    def one(path: str, spec: D.EventSpec) -> DataFrame:
+        buyer = F.col("buyer_id") if spec is D.SALE else F.lit(None).cast("string")
+        bad = ~F.col("valid")
+        return D.decode_records(raw_stream(spark, path, opts), spec).select(
+            "key", F.when(bad, F.col("value")).alias("value"), *RAW_LOG_COLUMNS[2:], F.lit(spec.kind).alias("kind"),
+            "unit_price", "quantity", "item_type", "supplier_id", buyer.alias("buyer_id"), "valid",
+            F.when(bad, D.reason_text(spec)).alias("reason"))
+
+    return one(opts.sales_path, D.SALE).unionByName(one(opts.purchases_path, D.PURCHASE))
+
+
 def catalog_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Product rows of the catalog feed as a stream, from its earliest record."""
     configure(spark)

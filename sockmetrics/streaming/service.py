@@ -1,8 +1,9 @@
 """The shop metrics service: both logs as streams, all twelve metrics kept current.
 
 One streaming query reads the sales and purchases logs from their first
-record, decodes them with explicit schemas and drops copies of a record.  Each
-micro-batch then, in ``foreachBatch``:
+record and decodes them with explicit schemas.  Each micro-batch then, in
+``foreachBatch``, drops records that an earlier one had, by the offset ranges
+read so far, and:
 
 1. writes the batch's invalid records to the quarantine folder;
 2. merges the batch into small state tables: sums and counts per type and
@@ -22,7 +23,6 @@ products) and the batch, not with the history.
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 import signal
 from dataclasses import dataclass
@@ -32,16 +32,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sockmetrics.functions.formatting import hour_key, two_decimals
-from sockmetrics.operators import decode as D
-from sockmetrics.operators.ledger import LEDGER_COLUMNS, kind_rank
+from sockmetrics.operators.decode import REJECTED_COLUMNS
+from sockmetrics.operators.ledger import kind_rank
 from sockmetrics.plans.hourly import window_start
 from sockmetrics.plans.results import encode_results
 from sockmetrics.session import configure
-from sockmetrics.sources.logs import RAW_LOG_COLUMNS
-from sockmetrics.sources.results_table import merged_table
-from sockmetrics.sources.stored_table import finish_write, read_stored, replace_stored
+from sockmetrics.sources.dealt_table import upsert_dealt
+from sockmetrics.sources.results_table import KEY, stamped
 from sockmetrics.sources.topics import RESULTS_TOPIC, as_log_rows
-from sockmetrics.streaming.inputs import StreamOptions, decoded_stream
+from sockmetrics.streaming.inputs import StreamOptions, record_stream
+from sockmetrics.streaming.record_batches import ledger_rows
+from sockmetrics.streaming.seen import new_records
 from sockmetrics.streaming.state_tables import StateTables
 
 #: Partitions of the results topic; a key's results always go to the same one.
@@ -62,19 +63,6 @@ class ServicePaths:
     results_table: str
 
 
-def _records(spark: SparkSession, opts: StreamOptions) -> DataFrame:
-    def one(path: str, spec: D.EventSpec) -> DataFrame:
-        d = decoded_stream(spark, path, spec, opts)
-        buyer = F.col("buyer_id") if any(c == "buyer_id" for _, c in spec.string_fields) else F.lit(None).cast("string")
-        return d.select(
-            *RAW_LOG_COLUMNS, F.lit(spec.kind).alias("kind"), "unit_price", "quantity", "item_type", "supplier_id",
-            buyer.alias("buyer_id"), "valid",
-            F.when(~F.col("valid"), D.reason_text(spec)).alias("reason"),
-        )
-
-    return one(opts.sales_path, D.SALE).unionByName(one(opts.purchases_path, D.PURCHASE))
-
-
 def _order(prefix: str = "") -> Column:
     return F.struct(
         F.col(f"{prefix}ts").alias("ts"), F.col(f"{prefix}kr").alias("k"),
@@ -115,24 +103,22 @@ def _book(rows: DataFrame, key: str) -> DataFrame:
 def process_batch(batch: DataFrame, batch_id: int, paths: ServicePaths) -> None:
     """Merge one micro-batch into the state and publish the results it changes."""
     spark = batch.sparkSession
+    state = StateTables(spark, paths.state, batch_id)
     batch = batch.persist()
+    records = new_records(batch, state).persist()
     try:
-        _process(spark, batch, batch_id, paths)
+        _process(spark, records, state, batch_id, paths)
     finally:
+        records.unpersist()
         batch.unpersist()
 
 
-def _process(spark: SparkSession, batch: DataFrame, batch_id: int, paths: ServicePaths) -> None:
-    state = StateTables(spark, paths.state, batch_id)
+def _process(spark: SparkSession, batch: DataFrame, state: StateTables, batch_id: int, paths: ServicePaths) -> None:
     # 1. Quarantine.
-    batch.where(~F.col("valid")).select(*D.REJECTED_COLUMNS).write.mode("overwrite").parquet(
+    batch.where(~F.col("valid")).select(*REJECTED_COLUMNS).write.mode("overwrite").parquet(
         f"{paths.quarantine.rstrip('/')}/batch_id={batch_id}"
     )
-    rows = batch.where(F.col("valid")).select(
-        "kind", "kafka_partition", F.col("kafka_offset").alias("seq"), "ts", F.col("key").alias("item_id"),
-        "item_type", "supplier_id", "buyer_id", "unit_price", "quantity",
-        (F.col("unit_price") * F.col("quantity")).alias("amount"),
-    ).select(*LEDGER_COLUMNS).withColumn("kr", kind_rank())
+    rows = ledger_rows(batch).withColumn("kr", kind_rank())
 
     # 2. State merges.
     types = state.save("types", _sum_merge(state.previous("types", TYPE_SCHEMA), _book(rows, "item_type"), "item_type"))
@@ -219,10 +205,7 @@ def _process(spark: SparkSession, batch: DataFrame, batch_id: int, paths: Servic
         _topic_rows(encode_results(feed), batch_id).write.mode("overwrite").parquet(
             f"{paths.results_topic.rstrip('/')}/batch_id={batch_id}"
         )
-        finish_write(spark, paths.results_table)
-        existing = read_stored(spark, paths.results_table)
-        stamp = dt.datetime.now(dt.timezone.utc)
-        replace_stored(spark, merged_table(existing, results, updated_at=stamp), paths.results_table)
+        upsert_dealt(spark, stamped(results), paths.results_table, KEY, null_keys_match=False)
         for row in results.where(F.col("requirement_id").isin(*SINGLE_VALUES)).orderBy("requirement_id").collect():
             log.info("batch %d: metric %d is %s", batch_id, row["requirement_id"], row["result"])
     finally:
@@ -276,13 +259,8 @@ def start_service(
 ) -> StreamingQuery:
     """Start the service; ``trigger`` defaults to processing everything available and stopping."""
     configure(spark)
-    records = _records(spark, opts).observe(
-        "service_input",
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(~F.col("valid"), 1)).alias("rejected"),
-    )
     return (
-        records.writeStream.queryName("shop_metrics_service")
+        record_stream(spark, opts).writeStream.queryName("shop_metrics_service")
         .foreachBatch(lambda batch, batch_id: process_batch(batch, batch_id, paths))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))

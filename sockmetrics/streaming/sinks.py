@@ -6,34 +6,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sockmetrics.sources.stored_table import finish_write, read_stored, replace_stored
-
-
-def upsert_rows(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[str]) -> None:
-    """Merge ``rows`` (one per key) into the keyed Parquet table at ``path``.
-
-    Existing rows with a key in ``rows`` are replaced; the others stay.
-    """
-    rows = merged = rows.persist()  # used twice
-    try:
-        finish_write(spark, path)
-        existing = read_stored(spark, path)
-        if existing is not None:
-            cond = [existing[k].eqNullSafe(rows[k]) for k in key]
-            merged = existing.join(rows.select(*key), cond, "left_anti").unionByName(rows.select(*existing.columns))
-        replace_stored(spark, merged, path)
-    finally:
-        rows.unpersist()
+from sockmetrics.sources.dealt_table import upsert_dealt
+from sockmetrics.sources.stored_table import replace_stored
 
 
 def keyed_upsert(path: str, key: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that upserts each micro-batch into a keyed table.
+    """A ``foreachBatch`` function that upserts each micro-batch into a keyed table; read it with ``read_dealt``.
 
     A replayed micro-batch carries the same rows, so replaying is harmless.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        upsert_rows(batch.sparkSession, batch, path, key)
+        upsert_dealt(batch.sparkSession, batch, path, key)
 
     return run
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sockmetrics import jobs
 from sockmetrics.functions import json_fields as J
+from sockmetrics.sources.dealt_table import read_dealt
 from sockmetrics.sources.logs import RECORD_ID, read_log
 from sockmetrics.sources.stored_table import finish_write, read_stored, replace_stored
 from sockmetrics.streaming import queries as SQ
@@ -42,7 +43,7 @@ def test_service_counts_records_that_arrive_weeks_late_once(spark, logs, tmp_pat
     empty = spark.createDataFrame([], "requirement_id int, result_key string, result string, updated_at timestamp")
     empty.write.parquet(paths.results_table)
     SV.start_service(spark, logs, paths, str(tmp_path / "checkpoint")).awaitTermination()
-    found = {r["requirement_id"]: r["result"] for r in read_stored(spark, paths.results_table).where("result_key = 'total'").collect()}
+    found = {r["requirement_id"]: r["result"] for r in read_dealt(spark, paths.results_table).where("result_key = 'total'").collect()}
     assert (found[8], found[9], found[10]) == ("12.00", "6.00", "6.00")
     assert caplog.messages[-5:-2] == [f"batch 4: metric {n} is {found[n]}" for n in (8, 9, 10)]
     topic = read_log(spark, paths.results_topic)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sockmetrics import jobs
+from sockmetrics.sources.dealt_table import read_dealt
 from sockmetrics.streaming import queries as SQ
 from sockmetrics.streaming.inputs import StreamOptions
 from tests.compare import assert_same
@@ -40,7 +41,7 @@ def test_hourly_totals_stream_equals_batch(spark, split_logs):
     opts, src = split_logs
     base = tempfile.mkdtemp(prefix="sockmetrics-st-")
     _run(SQ.start_hourly_totals(spark, opts, f"{base}/out", f"{base}/ck"))
-    actual = spark.read.parquet(f"{base}/out")
+    actual = read_dealt(spark, f"{base}/out")
     expected = jobs.hourly_profit_full(spark, src)
     assert_same(_pd(actual.select(*expected.columns), ["window_start"]), _pd(expected, ["window_start"]))
 
@@ -64,7 +65,7 @@ def test_latest_items_stream_equals_batch_across_restart(spark, split_logs):
         time.sleep(0.2)
     query.stop()
     _run(SQ.start_latest_items(spark, once, f"{base}/out", f"{base}/ck"))
-    actual = spark.read.parquet(f"{base}/out")
+    actual = read_dealt(spark, f"{base}/out")
     expected = jobs.latest_per_item(spark, src)
     assert_same(_pd(actual.select(*expected.columns), ["item_id", "kind"]), _pd(expected, ["item_id", "kind"]))
 
@@ -116,7 +117,7 @@ def test_service_equals_batch_upsert_across_restart(spark, split_logs, data_root
         time.sleep(0.2)
     query.stop()
     SQ.run_until_done(SV.start_service(spark, opts, paths, f"{base}/ck"))
-    actual = spark.read.parquet(table).drop("updated_at")
+    actual = read_dealt(spark, table).drop("updated_at")
     expected = jobs.upsert_results_table(spark, src).drop("updated_at")
     keys = ["requirement_id", "result_key", "result"]
     assert_same(_pd(actual, keys), _pd(expected, keys))
