@@ -37,7 +37,7 @@ HOT_SHARE = 1000
 #: Bits of the table that names frequent pairs, 8 MB; pairs that share a bit cost time, not exactness.
 TABLE_BITS = 1 << 26
 #: About so many words are counted at once, and sorted in one task.
-BLOCK_BYTES, TASK_WORDS = 1 << 24, 5_000_000
+BLOCK_BYTES, TASK_WORDS = 1 << 23, 5_000_000
 
 # A-Z become lower case, tabs become spaces, and what ends a piece becomes a line feed.
 _CLEAN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
