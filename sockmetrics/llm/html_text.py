@@ -2,7 +2,9 @@
 
 The page becomes a tree of block elements.  Menus, forms, adverts, comments and
 the like are cut off where the markup names them, unless they wrap the page's
-text.  For every remaining node the
+text.  Within an article, a name alone only cuts off adverts and comments: other
+elements also need the links or form fields of a menu or a widget, and headings
+and paragraphs always stay.  For every remaining node the
 composite density is its characters per tag, lowered by the share of link text;
 the node whose parts have the largest sum of densities holds the article.  The
 lowest density on the way from it up to the body is the threshold for text
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html import unescape
 
 import pandas as pd
@@ -36,11 +39,19 @@ MARKS = set(
     "newsletter notice notices notification overlay pager pagination popup promo promotion recommended related search "
     "share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Whole names of elements that are no part of an article that they stand in, whatever they hold.
+ADVERTS = set("ad ads adsense advert adverts advertisement advertising sponsored promo newsletter newsletter-signup cookie-notice sidebar".split())
+#: Elements of running text, which stay whatever their name.
+PROSE = set("h1 h2 h3 h4 h5 h6 p blockquote pre figcaption li dd dt td th".split())
+#: Fields of a form.
+FIELDS = set("input textarea select button".split())
 #: Elements that show no text of their own.
 TEXTLESS = set("audio canvas datalist map noscript object select svg template video".split())
 #: Letters before an element named after comments from which on they are an article that it comments on.
 COMMENTED = 100
 COMMENTS = set("comment comments commentlist disqus discussion replies respond".split())
+#: Of these, names that sections of an article may have too.
+SECTIONS = set("discussion replies respond".split())
 #: An opening tag closes an open element of these kinds, up to the nearest list or table.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "tbody": {"tbody", "thead", "tr"}, "tfoot": {"tbody", "thead", "tr"}}
 SCOPES = set("ul ol dl table body article section div".split())
@@ -55,19 +66,22 @@ SPACED = {"br", "td", "th", "img", "option"}
 
 
 class Node:
-    __slots__ = ("tag", "words", "parts", "parent", "dropped", "chars", "linked", "tags", "link_tags", "density", "total", "holds_article", "prose", "before")
+    __slots__ = (
+        "tag", "words", "names", "parts", "parent", "dropped", "chars", "linked", "tags", "link_tags", "density", "total", "holds_article", "prose",
+        "before", "inside", "anchored", "fields")
 
-    def __init__(self, tag: str, words: set[str], parent: Node | None):
-        self.tag, self.words, self.parent, self.parts = tag, words, parent, []
-        self.tags, self.link_tags, self.dropped = 1, 0, False
+    def __init__(self, tag: str, words: set[str], names: set[str], parent: Node | None):
+        self.tag, self.words, self.names, self.parent, self.parts = tag, words, names, parent, []
+        self.tags, self.link_tags, self.dropped, self.fields = 1, 0, False, 0
+        self.inside = parent is not None and (parent.inside or parent.tag in ("article", "main"))
 
 
 class _Tree:
     """Builds the tree of block elements; inline tags only count.  Text parts are (text, is link)."""
 
     def __init__(self, html: str):
-        self.root = self.node = Node("body", set(), None)
-        self.link = False
+        self.root = self.node = Node("body", set(), set(), None)
+        self.link, self.open = False, Counter()
         at = 0
         while tag := TAG.search(html, at):
             self._text(html[at:tag.start()])
@@ -75,6 +89,7 @@ class _Tree:
             if tag[1]:
                 self._end(name)
             elif name in RAW:
+                self.node.fields += name in FIELDS
                 over = re.compile(f"</{name}[^>]*>?", re.I).search(html, at)
                 at = over.end() if over else len(html)
             elif name:
@@ -82,11 +97,15 @@ class _Tree:
         self._text(html[at:])
 
     def _close(self, tags: set[str], scope: set[str] = frozenset()) -> None:
+        if not any(self.open[tag] for tag in tags):
+            return
         node = self.node
         while node.parent and node.tag not in tags and node.tag not in scope:
             node = node.parent
         if node.tag in tags and node.parent:
-            self.node = node.parent
+            while self.node is not node.parent:
+                self.open[self.node.tag] -= 1
+                self.node = self.node.parent
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in SPACED:
@@ -94,9 +113,11 @@ class _Tree:
         if tag == "a":
             self.link = True
             self.node.link_tags += 1
-        words = set()
+        self.node.fields += tag in FIELDS
+        words, names = set(), set()
         if attributes and tag not in VOID:
             for name, value in NAMING.findall(attributes):
+                names.update(value.strip("\"'").lower().split())
                 words.update(re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", value).lower()))
         if tag in VOID or tag in ("html", "body") or tag not in BLOCKS and tag not in DROPPED and not words & (MARKS | COMMENTS):
             self.node.tags += 1
@@ -108,8 +129,9 @@ class _Tree:
             self._close({"head"})
             if tag in CLOSES:
                 self._close(CLOSES[tag], SCOPES)
-        self.node.parts.append(node := Node(tag, words, self.node))
+        self.node.parts.append(node := Node(tag, words, names, self.node))
         self.node = node
+        self.open[tag] += 1
 
     def _end(self, tag: str) -> None:
         if tag == "a":
@@ -137,19 +159,42 @@ def _walk(root: Node) -> list[Node]:
 
 
 def _count_prose(nodes: list[Node]) -> None:
-    """Set each node's ``prose``: its characters outside of links and of what is dropped."""
+    """Set each node's ``prose`` and ``anchored``: its characters outside and inside of links, without what is dropped."""
     for node in reversed(nodes):
-        node.prose = 0
+        node.prose = node.anchored = 0
         if node.tag not in TEXTLESS:
             for part in node.parts:
                 if isinstance(part, Node):
                     node.prose += 0 if part.dropped else part.prose
-                elif not part[1]:
+                    node.anchored += 0 if part.dropped else part.anchored
+                elif part[1]:
+                    node.anchored += len("".join(part[0].split()))
+                else:
                     node.prose += len("".join(part[0].split()))
 
 
+def _count_fields(nodes: list[Node]) -> None:
+    for node in reversed(nodes[1:]):
+        node.parent.fields += node.fields
+
+
+def _used(node: Node) -> bool:
+    """Whether an element is there to be clicked or filled in rather than read."""
+    return node.fields > 0 or node.anchored >= node.prose
+
+
 def _named_aside(node: Node) -> bool:
-    return node.tag in DROPPED or bool(node.words & MARKS) and node.tag not in ("article", "main")
+    if node.tag in DROPPED:
+        return True
+    if node.tag in PROSE or node.tag in ("article", "main") or not node.words & MARKS:
+        return False
+    return not node.inside or bool(node.names & ADVERTS) or _used(node)
+
+
+def _named_comments(node: Node) -> bool:
+    if node.tag in PROSE and node.inside or node.tag == "main" or not node.words & COMMENTS:
+        return False
+    return not node.inside or bool(node.words & (COMMENTS - SECTIONS)) or _used(node)
 
 
 def _prune(nodes: list[Node]) -> None:
@@ -158,6 +203,7 @@ def _prune(nodes: list[Node]) -> None:
     An element that holds most of the page's text outside of links is such a
     wrapper, whatever its name, unless the page names a real article elsewhere.
     """
+    _count_fields(nodes)
     _count_prose(nodes)
     nodes[0].before = 0
     for node in nodes:  # parents first
@@ -169,7 +215,7 @@ def _prune(nodes: list[Node]) -> None:
             elif not part[1]:
                 before += len("".join(part[0].split()))
     for node in nodes[1:]:
-        if node.words & COMMENTS and node.tag != "main":
+        if _named_comments(node):
             wraps = 2 * node.prose > nodes[0].prose and (node.tag == "article" or node.before < COMMENTED)
             node.dropped = not wraps
     nodes = _walk(nodes[0])
@@ -177,17 +223,11 @@ def _prune(nodes: list[Node]) -> None:
     named = max((n.prose for n in nodes if n.tag in ("article", "main")), default=0)
     for node in reversed(nodes):
         node.holds_article = any(x.holds_article for x in _nodes(node.parts)) or node.tag in ("article", "main")
-        wraps = node.holds_article or node.tag == "header" and _in_article(node)
+        wraps = node.holds_article or node.tag == "header" and node.inside
         wraps = wraps or 2 * node.prose > nodes[0].prose and 10 * named < node.prose
         node.dropped = node.parent is not None and _named_aside(node) and not wraps
 
 
-def _in_article(node: Node) -> bool:
-    while node and node.tag != "article":
-        node = node.parent
-    return node is not None
-
-
 def _composite(chars: float, linked: float, tags: float, link_tags: float, link_share: float) -> float:
     """Characters per tag, times a logarithm that falls as links take a larger share."""
     if not chars:
@@ -227,17 +267,22 @@ def _blocks(kept: list[Node | tuple]) -> list[str]:
             blocks.append(text)
         words.clear()
 
-    stack: list = [iter(kept)]
+    stack: list = [(iter(kept), True)]
     while stack:
-        part = next(stack[-1], None)
+        parts, is_block = stack[-1]
+        part = next(parts, None)
         if part is None:
             stack.pop()
-            end()
         elif not isinstance(part, Node):
             words.append(part[0])
-        elif not part.dropped:
+            continue
+        elif part.dropped:
+            continue
+        else:
+            is_block = part.tag in BLOCKS or part.tag in DROPPED
+            stack.append((iter(part.parts), is_block))
+        if is_block:
             end()
-            stack.append(iter(part.parts))
     return blocks
 
 
@@ -261,9 +306,10 @@ def main_text(html: str | None) -> str:
 
     articles = [n for n in path if n.tag == "article"]
     inner = articles[-1] if articles else best  # markup that names the article's extent
-    kept = [inner]
-    for node in path[path.index(inner) + 1:]:
-        at, in_main = node.parts.index(inner), any(n.tag == "main" for n in path[path.index(node):])
+    kept, start = [inner], path.index(inner) + 1
+    last_main = max((i for i, n in enumerate(path) if n.tag == "main"), default=-1)
+    for place, node in enumerate(path[start:], start):
+        at, in_main = node.parts.index(inner), place <= last_main
         before, after = [x for x in node.parts[:at] if dense(x)], [x for x in node.parts[at + 1:] if dense(x)]
         kept = before + kept + after
         if node.tag == "main" and (not articles or any(isinstance(x, Node) and x.chars and not x.dropped and (x.density >= threshold or article(x)) for x in before + after)):
