@@ -25,6 +25,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sockmetrics.session import checkpoint_root
+
 # Default time slice for buckets along the ledger order.  Five minutes keeps
 # a hot product's slice to a few million rows even at very large volumes,
 # while keeping the per-bucket summary tables small.
@@ -82,34 +84,39 @@ def with_ledger_buckets(
     * Only a single millisecond with more than ``max_rows`` rows is cut by
       (ts, kr, kafka_partition, seq // 65536).
 
-    Hot keys and hot slices are found with counts that combine map-side; at
-    most rows / ``max_rows`` of each exist, so both lists are short
-    and adaptive execution can broadcast them after measuring their size.
+    Rows are counted once, by key and slice.  What is hot, at most rows /
+    ``max_rows`` keys and slices, is written to the checkpoint folder before it
+    is joined: its size is then known, and the rows of a hot key can be split
+    over tasks.  Without hot keys nothing is joined.
     """
-    limit = F.lit(int(max_rows))
-    d = df
-    if keys:
-        hot_keys = df.groupBy(*keys).count().where(F.col("count") > limit).select(*keys, F.lit(True).alias("_hk"))
-        d = d.join(hot_keys, list(keys), "left")
-        sliced = F.col("_hk").isNotNull()
-    else:
-        sliced = F.lit(True)
-    d = d.withColumn("_slice", F.when(sliced, time_bucket(F.col("ts"), seconds)))
-    by_slice = [*keys, "_slice"]
-    hot_slices = d.where(F.col("_slice").isNotNull()).groupBy(*by_slice).count().where(F.col("count") > limit)
-    busy = d.select(*by_slice, "ts").join(hot_slices.select(*by_slice), by_slice, "left_semi")
-    d = d.join(_balanced_cuts(busy, by_slice, max_rows), by_slice, "left")
-    ms = F.unix_millis("ts")
-    burst = F.when(
-        F.array_contains("_bursts", ms),
-        F.struct(
-            F.unix_micros(F.col("ts")).alias("t"), F.col("kr").alias("k"), F.col("kafka_partition").alias("p"),
-            F.floor(F.col("seq") / F.lit(DEFAULT_OFFSET_BUCKET)).cast("bigint").alias("s"),
-        ),
-    )
-    part = F.when(F.col("_starts").isNotNull(), F.size(F.filter("_starts", lambda start: start <= ms)))
+    checkpoint_root(df.sparkSession)
+    limit, by_slice = F.lit(int(max_rows)), [*keys, "_slice"]
+    counts = df.groupBy(*keys, time_bucket(F.col("ts"), seconds).alias("_slice")).count()
+    busy = F.collect_list(F.when(F.col("count") > limit, F.col("_slice")))
+    hot = counts.groupBy(*keys).agg(F.sum("count").alias("_n"), busy.alias("_busy")).where(F.col("_n") > limit).drop("_n").checkpoint()
+    found = hot.agg(F.count("*"), F.coalesce(F.sum(F.size("_busy")), F.lit(0))).first()
+    d = df.withColumn("_slice", F.lit(None).cast("bigint"))
+    if not keys:
+        d = df.withColumn("_slice", time_bucket(F.col("ts"), seconds))
+    elif found[0]:
+        d = df.join(hot.select(*keys, F.lit(True).alias("_hot")), list(keys), "left")
+        d = d.withColumn("_slice", F.when(F.col("_hot"), time_bucket(F.col("ts"), seconds))).drop("_hot")
+    part, burst = F.lit(None).cast("int"), F.lit(None).cast("struct<t:bigint,k:int,p:int,s:bigint>")
+    if found[1]:
+        slices = hot.select(*keys, F.explode("_busy").alias("_slice"))
+        rows = d.select(*by_slice, "ts").join(slices, by_slice, "left_semi")
+        d = d.join(_balanced_cuts(rows, by_slice, max_rows).checkpoint(), by_slice, "left")
+        ms = F.unix_millis("ts")
+        burst = F.when(
+            F.array_contains("_bursts", ms),
+            F.struct(
+                F.unix_micros(F.col("ts")).alias("t"), F.col("kr").alias("k"), F.col("kafka_partition").alias("p"),
+                F.floor(F.col("seq") / F.lit(DEFAULT_OFFSET_BUCKET)).cast("bigint").alias("s"),
+            ),
+        )
+        part = F.when(F.col("_starts").isNotNull(), F.size(F.filter("_starts", lambda start: start <= ms)))
     bucket = F.struct(F.col("_slice").alias("slice"), part.alias("part"), burst.alias("sub"))
-    return d.withColumn(name, bucket).drop("_slice", "_starts", "_bursts", *(["_hk"] if keys else []))
+    return d.withColumn(name, bucket).drop("_slice", "_starts", "_bursts")
 
 
 def offset_bucket(offset: Column, size: int = DEFAULT_OFFSET_BUCKET) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from sockmetrics import jobs
 from sockmetrics.operators import ledger as L
+from sockmetrics.operators.running import with_ledger_buckets
 from sockmetrics.plans import hourly as H
 from sockmetrics.plans import metrics as M
 from sockmetrics.plans import temporal as T
@@ -58,3 +59,25 @@ def test_results_do_not_depend_on_partitioning(spark, ledger):
         assert a == b, fn.__name__
     assert T.total_profit_changelog(spread).first()[0] == pytest.approx(
         T.total_profit_changelog(ledger).first()[0], rel=1e-9)
+
+
+def test_no_task_gets_most_rows_of_a_hot_product(spark):
+    """Half of all rows are of one product, and nothing may be broadcast."""
+    rows = spark.range(400_000).select(
+        F.when(F.col("id") % 2 == 0, "hot").otherwise(F.concat(F.lit("item"), F.col("id") % 5000)).alias("item_id"),
+        F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") / 20).alias("ts"), F.lit(0).alias("kr"),
+        F.lit(0).alias("kafka_partition"), F.col("id").alias("seq"), F.col("id").cast("double").alias("amount")).checkpoint()
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        bucketed = with_ledger_buckets(rows, ["item_id"], "b", max_rows=10_000)
+        hot = [r["count"] for r in bucketed.where("item_id = 'hot'").groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(hot) == 200_000 and max(hot) < 50_000
+        assert max(r["count"] for r in bucketed.groupBy("item_id", "b").count().collect()) <= 20_000
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
