@@ -14,13 +14,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sockmetrics.llm import samples
 
 LONGEST_GRAM = 4
-#: Documents that the model is fitted on, and words and n-grams that it keeps, the most frequent first.
+#: Documents that the model is fitted on, and words and n-grams that it keeps: of each language an equal share, the most frequent first.
 TRAINING_DOCS, MODEL_WORDS, MODEL_GRAMS = 20_000, 100_000, 50_000
 UNKNOWN = "und"
 
@@ -101,8 +101,9 @@ def fit(docs: DataFrame, training_docs: int = TRAINING_DOCS, model_words: int =
             yield _counted(found)
 
     def most_frequent(counts: DataFrame, most: int) -> pd.DataFrame:
-        top = counts.groupBy("token").agg(F.sum("n").alias("all")).orderBy(F.desc("all"), "token").limit(most)
-        return counts.join(top.select("token"), "token").toPandas()
+        place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "token"))
+        top = counts.withColumn("place", place).where(F.col("place") <= most // len(languages)).select("token").distinct()
+        return counts.join(top, "token").toPandas()
 
     shape = "lang string, token string, n bigint"
     labelled = samples.about(docs.select("text", "lang").where("text is not null and lang is not null"), training_docs)

@@ -22,8 +22,6 @@ from sockmetrics.llm.linear import Rows, sigmoid
 GRADES = 3
 #: Labelled documents that the model is fitted on.
 TRAINING_DOCS = 30_000
-#: Features that the model has at most.
-MODEL_WORDS = 1000
 BUCKETS = 1 << 20
 #: A word becomes a feature if at least so many toxic documents have it, so many standard deviations over chance.
 LEAST_DOCS, LEAST_DEVIATIONS = 3, 5.0
@@ -50,8 +48,8 @@ class Model:
         return sigmoid(self.weights[np.isin(self.features, features(text), assume_unique=True)].sum() - self.thresholds)
 
 
-def _marked(rows: DataFrame, most: int) -> np.ndarray:
-    """Features that toxic documents have far more often than chance would give them, the clearest first if too many."""
+def _marked(rows: DataFrame) -> np.ndarray:
+    """Features that toxic documents have far more often than chance would give them."""
     share = F.lit(rows.agg(F.avg("toxic")).first()[0] or 0.0)
     chance = F.sqrt(share * (1 - share) * F.col("docs"))
     found = (
@@ -59,7 +57,6 @@ def _marked(rows: DataFrame, most: int) -> np.ndarray:
         .groupBy("feature").agg(F.count("*").alias("docs"), F.sum("toxic").alias("toxic"))
         .withColumn("deviations", F.when(chance > 0, (F.col("toxic") - share * F.col("docs")) / chance))
         .where((F.col("toxic") >= LEAST_DOCS) & (F.col("deviations") >= LEAST_DEVIATIONS))
-        .orderBy(F.desc("deviations"), "feature").limit(most)
     )
     return np.array(sorted(row["feature"] for row in found.collect()), np.int64)
 
@@ -98,7 +95,7 @@ def fit(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> Model:
 
     rows = samples.about(labelled.select("text", "toxic").where("text is not null and toxic is not null"), training_docs)
     rows = rows.select(found("text").alias("features"), F.when(F.col("toxic") > 0, 1).otherwise(0).alias("toxic")).checkpoint()
-    marked = _marked(rows, MODEL_WORDS)
+    marked = _marked(rows)
     model = Model(marked, np.zeros(len(marked)), np.full(GRADES, 20.0))
     if len(marked):
         known = F.lit([int(feature) for feature in marked]).cast("array<int>")

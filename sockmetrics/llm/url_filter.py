@@ -18,10 +18,10 @@ RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com
 
 #: Training table: made-up hosts after the naming habits of unwanted and of ordinary sites.
 BLOCKED_HOSTS = """
-casino-win.example casino-royal.example best-casino.example online-poker.example free-bets.example bets-and-odds.example
-slots-jackpot.example cheap-pills.example buy-pills.example viagra-shop.example rx-pharmacy.example adult-x.example
-adult-cams.example xxx-tube.example hot-porn.example sex-chat.example ads-track.example track-ads.example ad-click.example
-popup-ads.example spam-farm.example link-farm.example seo-spam.example spam-mail.example malware-host.example
+casino-bonus.example casino-royal.example best-casino.example online-poker.example sport-bets.example bets-and-odds.example
+slots-jackpot.example discount-pills.example buy-pills.example viagra-shop.example rx-pharmacy.example adult-dating.example
+adult-cams.example xxx-tube.example hot-porn.example sex-chat.example banner-ads.example track-ads.example ad-click.example
+popup-ads.example spam-site.example link-farm.example seo-spam.example spam-mail.example malware-host.example
 free-warez.example crack-keygen.example phish-login.example payday-loan.example win-prize.example replica-watches.example
 get-rich-fast.example
 """.split()

@@ -149,3 +149,15 @@ def test_licenses_with_holders_and_lists_in_other_forms(spark):
     texts += [("MIT", known["MIT"].replace(" ", "\n"))]  # no word of a sentence is taken for a holder or a list
     found = licenses.scan(spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(texts)], "doc_id int, name string, text string"))
     assert sorted((r["doc_id"], r["license_id"]) for r in found.where("line = 0").collect()) == [(i, name) for i, (name, _) in enumerate(texts)]
+
+
+def test_a_small_language_keeps_its_own_frequent_words(spark):
+    """One document in a hundred is of the small language, beside nine large ones with many words each (all made up)."""
+    rng = random.Random(8)
+    rows = [(" ".join(f"{'abcdefghi'[n]}{rng.choice('aeiou')}{''.join(rng.choices('klmnrst', k=4))}" for _ in range(60)), f"large{n}") for n in range(9) for _ in range(110)]
+    rows += [("zuri poa mambo " * 20, "small")] * 10
+    model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"), model_words=500, model_grams=500)
+    assert {"zuri", "poa", "mambo"} <= set(model.words)
+    assert model.predict("mambo poa")[0] == "small"
+    for language in range(9):
+        assert sum(word.startswith("abcdefghi"[language]) for word in model.words) >= 50
