@@ -7,22 +7,31 @@ so a lost executor costs no more than the stage it was working on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sockmetrics.llm import byte_bpe, decontamination, quality, queries, simhash, toxicity
 from sockmetrics.session import work_path
 
 
+def kept(docs: DataFrame, mark: Callable[[DataFrame], DataFrame], keep: Column) -> DataFrame:
+    """The rows for which ``mark``, given their texts, makes ``keep`` true, with all of their own columns as they were."""
+    rows = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__row"))
+    return mark(rows).where(keep).select("__row.*")
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return quality.with_quality(docs, quality.fit(docs)).where("accepted").select(docs.columns)
+    model = quality.fit(docs)
+    return kept(docs, lambda rows: quality.with_quality(rows, model), F.col("accepted"))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
     model = toxicity.fit(queries.labelled(spark, tables_dir, docs))
-    return toxicity.with_toxicity(docs, model).where(~F.col("toxic")).select(docs.columns)
+    return kept(docs, lambda rows: toxicity.with_toxicity(rows, model), ~F.col("toxic"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,8 +41,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def not_in_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that benchmark items do not contaminate."""
-    found = decontamination.with_contamination(docs, queries.read(spark, tables_dir, "benchmark"))
-    return found.where(~F.col("contaminated")).select(docs.columns)
+    benchmark = queries.read(spark, tables_dir, "benchmark")
+    return kept(docs, lambda rows: decontamination.with_contamination(rows, benchmark), ~F.col("contaminated"))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
