@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from sockmetrics.operators import decode as D
 from sockmetrics.operators import ledger as L
+from sockmetrics.operators import repair as RP
 from sockmetrics.plans import catalog_prices as CP
 from sockmetrics.plans import hourly as H
+from sockmetrics.plans import lots as LO
 from sockmetrics.plans import metrics as M
 from sockmetrics.plans import results as R
 from sockmetrics.plans import stock as ST
@@ -103,6 +105,19 @@ def rejected_events(spark: SparkSession, tables_dir: str, quarantine: str | None
     return spark.read.parquet(path)
 
 
+def replay_rejected(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Ledger rows of the rejected records that can be repaired; the others go to the new folder ``quarantine``."""
+    products = catalog_snapshot(spark, tables_dir)
+    logs = {D.SALE: raw_sales(spark, tables_dir), D.PURCHASE: raw_purchases(spark, tables_dir)}
+    checkpoint_root(spark)
+    found = L.build_ledger(*[RP.repaired_events(raw, spec, products) for spec, raw in logs.items()]).checkpoint()
+    topics = F.create_map(*[F.lit(x) for pair in TP.EVENT_TOPICS.items() for x in pair])
+    repaired = found.select(topics[F.col("kind")].alias("topic"), "kafka_partition", F.col("seq").alias("kafka_offset"))
+    rejected = D.rejected_events(*logs.values())
+    rejected.join(repaired, RECORD_ID, "left_anti").select(*rejected.columns).write.parquet(quarantine or work_path(spark, "quarantine"))
+    return found
+
+
 def build_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger(spark, tables_dir)
 
@@ -396,6 +411,11 @@ def encode_results(spark, tables_dir, topic_path: str | None = None):
 # Stock.
 
 
+def lot_allocation(spark, tables_dir):
+    """Match every pair sold to the lot it was bought in, first in, first out."""
+    return LO.lot_allocation(shared_ledger(spark, tables_dir, columns=["kind", "kafka_partition", "seq", "ts", "item_id", "unit_price", "quantity"]))
+
+
 def stock_levels(spark, tables_dir):
     return ST.stock_levels(shared_ledger(spark, tables_dir, columns=["kind", "kafka_partition", "seq", "ts", "item_id", "quantity"]))
 
