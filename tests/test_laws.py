@@ -75,7 +75,7 @@ def test_no_task_gets_most_rows_of_a_hot_product(spark):
         for k, v in settings.items():
             spark.conf.set(k, v)
         bucketed = with_ledger_buckets(rows, ["item_id"], "b", max_rows=10_000)
-        hot = [r["count"] for r in bucketed.where("item_id = 'hot'").groupBy(F.spark_partition_id()).count().collect()]
+        hot = [r["n"] for r in bucketed.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("item_id") == "hot").alias("n")).collect()]
         assert sum(hot) == 200_000 and max(hot) < 50_000
         assert max(r["count"] for r in bucketed.groupBy("item_id", "b").count().collect()) <= 20_000
     finally:

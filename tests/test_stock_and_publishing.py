@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from sockmetrics.sources.dealt_table import read_dealt
 from sockmetrics import jobs
 from sockmetrics.operators import decode as D
 from sockmetrics.plans.stock import stock_totals
@@ -45,7 +46,7 @@ def test_custom_metric_of_one_stream_resumes(spark, tmp_path):
 
     def run():
         Q.run_until_done(Q.start_custom_metric(spark, opts, sold, ["item_id"], out, checkpoint))
-        return {r["item_id"]: r["sold"] for r in spark.read.parquet(out).collect()}
+        return {r["item_id"]: r["sold"] for r in read_dealt(spark, out).collect()}
 
     _land(raw(spark, [("B", purchase_json("B", "t", "s", 1.0, 9), 0, at(9, 0))], "purchases"), purchases, "1")
     first = [("A", sale_json("A", "t", "s", 2.0, 3), 0, at(10, 0)), ("B", sale_json("B", "t", "s", 2.0, 1), 1, at(10, 1))]
@@ -61,4 +62,4 @@ def test_watermark_keeps_late_sales_of_an_open_hour(spark, tmp_path):
     for offset, time in enumerate([at(10, 50), at(10, 40), at(11, 5), at(10, 59)]):  # the last comes after its hour has ended
         _land(raw(spark, [("A", sale_json("A", "t", "s", 2.0, 1), offset, time)]), sales, str(offset))
         Q.run_until_done(Q.start_watermarked_hourly_revenue(spark, opts, out, checkpoint))
-    assert sorted(r["revenue"] for r in spark.read.parquet(out).collect()) == [2.0, 4.0]
+    assert sorted(r["revenue"] for r in read_dealt(spark, out).collect()) == [2.0, 4.0]
