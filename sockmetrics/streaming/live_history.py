@@ -6,10 +6,10 @@ and products that a micro-batch touches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sockmetrics.operators.ledger import PURCHASE, SALE, expense, kind_rank, order_key, revenue
+from sockmetrics.operators.ledger import PURCHASE, SALE, expense, order_key, revenue
 from sockmetrics.plans.temporal import profit_per_sale, running_metrics
 from sockmetrics.sources.stored_table import exists
 from sockmetrics.streaming.record_batches import Step, ledger_rows

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sockmetrics.operators.ledger import PURCHASE, SALE, is_purchase, is_sale, order_key
+from sockmetrics.operators.ledger import SALE, is_purchase, is_sale, order_key
 from sockmetrics.plans.hourly import window_end, with_stream_time
 from sockmetrics.sources.topics import EVENT_TOPICS
 from sockmetrics.streaming.record_batches import ledger_rows
@@ -98,8 +98,6 @@ def read_no_grace_revenue(spark: SparkSession, out: str) -> DataFrame:
 
 # Values observed while records pass.
 
-MONITOR = "topic string, records bigint, rejected bigint, amount double, latest_ts timestamp"
-
 
 def monitor_step(out: str):
     """Append each micro-batch's records to ``out/records`` and what was observed of them to ``out/values``.

@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from sockmetrics import jobs
 from sockmetrics.sources.logs import RAW_LOG_SCHEMA
