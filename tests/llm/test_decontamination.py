@@ -25,8 +25,8 @@ def plain(text, items):
     return len(words), len(hit), len(names), hashlib.sha256(",".join(sorted(names)).encode()).hexdigest(), 0 < len(words) <= 20 * len(hit)
 
 
-@pytest.mark.parametrize("words_at_once", [2_000_000, 40])
-def test_equals_brute_force(spark, docs, words_at_once):
+@pytest.mark.parametrize("most_broadcast", ["10m", "-1"])
+def test_equals_brute_force(spark, docs, most_broadcast):
     rng = random.Random(3)
     few = ["a", "B", "c.", "é-d", "9"]
     items = [(i, " ".join(rng.choices(few, k=rng.choice([1, 4, 6, 13, 20])))) for i in range(2, 14)]
@@ -34,7 +34,14 @@ def test_equals_brute_force(spark, docs, words_at_once):
     texts = [" ".join(rng.choices(few, k=rng.randrange(120))) for _ in range(60)] + [items[5][1], items[6][1] + " x" * 400]
     table = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id bigint, text string, n_hit int").unionByName(docs.select("doc_id", "text"), allowMissingColumns=True)
     benchmark = spark.createDataFrame(items, "item_id int, text string")
-    for row in decontamination.with_contamination(table, benchmark, words_at_once).collect():
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most_broadcast)
+    try:
+        found = decontamination.with_contamination(table, benchmark).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(found) == table.count()
+    for row in found:
         assert (row["n_words"], row["n_hit"], row["n_items"], row["items_sha256"], row["contaminated"]) == plain(row["text"], items)
 
 
