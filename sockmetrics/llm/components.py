@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sockmetrics.llm.uneven import join_counted
 
-def _stars(links: DataFrame, larger: bool) -> DataFrame:
+
+def _stars(links: DataFrame, larger: bool, total: int) -> DataFrame:
     """Tie the neighbours of each node to the smallest of them and the node: those above the node, or the rest."""
     if larger:
         links = links.union(links.select("low", "high"))
-    least = links.groupBy("high").agg(F.min("low").alias("least"))
-    joined = links.join(least.withColumn("least", F.least("high", "least")), "high")
+    least = links.groupBy("high").agg(F.least("high", F.min("low")).alias("least"), F.count("*").alias("n"))
+    joined = join_counted(links, least, ["high"], total)
     tied = joined.where("low > high").select(F.col("low").alias("high"), F.col("least").alias("low")) if larger else (
         joined.select(F.col("low").alias("high"), F.col("least").alias("low")).union(least.select("high", F.col("least").alias("low"))))
     return tied.where("high > low").distinct()
@@ -34,6 +36,6 @@ def components(links: DataFrame) -> DataFrame:
     while (now := state(links)) != before:
         before = now
         if now[0]:
-            links = _stars(_stars(links, larger=True), larger=False).checkpoint()
+            links = _stars(_stars(links, True, now[0]), False, now[0]).checkpoint()
     return links.select(F.col("high").alias("node"), F.col("low").alias("root")).union(
         links.select(F.col("low").alias("node"), F.col("low").alias("root")).distinct())

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sockmetrics.llm.components import components
+from sockmetrics.llm.uneven import join_counted
 
 SHINGLE_WORDS, MOST_BITS = 3, 3
 CUTS = 5
@@ -153,11 +154,12 @@ def links(fingerprints: DataFrame, most_bits: int = MOST_BITS, cuts: int = CUTS,
     masks = [sum(some) for some in combinations(pieces, cuts - most_bits)]
     signed = [m - (1 << 64) * (m >= 1 << 63) for m in masks]
     keys = F.array(*[F.struct(F.lit(i).alias("cut"), F.col("fingerprint").bitwiseAND(F.lit(m).cast("bigint")).alias("bits")) for i, m in enumerate(signed)])
-    keyed = fingerprints.select("fingerprint").distinct().select("fingerprint", F.explode(keys).alias("key")).select("fingerprint", "key.*")
+    distinct = fingerprints.select("fingerprint").distinct().checkpoint()
+    keyed = distinct.select("fingerprint", F.explode(keys).alias("key")).select("fingerprint", "key.*")
     shared = keyed.groupBy("cut", "bits").agg(F.count("*").alias("n")).where("n > 1").withColumn("blocks", F.ceil(F.col("n") / block).cast("int"))
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
     groups = (
-        keyed.join(shared, ["cut", "bits"])
+        join_counted(keyed, shared, ["cut", "bits"], len(masks) * distinct.count())
         .select("cut", "bits", "fingerprint", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .groupBy("cut", "bits", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
         .agg(F.collect_list("fingerprint").alias("members"))
@@ -185,11 +187,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bi
     rows = with_fingerprint(docs.select("doc_id", "text"), shingle_words).select(
         "doc_id", F.xxhash64("text").alias("text_hash"), "fingerprint").checkpoint()
     roots = components(links(rows, most_bits))
-    least = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).join(
+    least = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).join(
         roots, F.col("fingerprint") == F.col("node"), "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = least.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = least.select("fingerprint", "root").join(groups, "root").select("fingerprint", "root", "component_id")
-    return rows.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "root", "component_id")
+    groups = least.groupBy("root").agg(F.min("least").alias("component_id"), F.count("*").alias("n"))
+    total = rows.count()
+    named = join_counted(least.select("fingerprint", "root", F.col("n").alias("copies")), groups, ["root"], total).withColumnRenamed("copies", "n")
+    return join_counted(rows, named, ["fingerprint"], total).select("doc_id", "text_hash", "fingerprint", "root", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
