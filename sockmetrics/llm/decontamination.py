@@ -28,7 +28,6 @@ BITS = 1 << 26
 
 #: Letters A-Z in lower case; all that is neither an ASCII letter or digit nor beyond ASCII separates words.
 _FOLD = bytes(c if c > 127 or chr(c).isalnum() and not 65 <= c <= 90 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _ROWS_AT_ONCE = 20_000
 
@@ -176,13 +175,17 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def may_be_hit(hashes: pd.Series) -> pd.Series:
         return pd.Series(in_bitmap(hashes.to_numpy(), hit.value))
 
+    @F.pandas_udf("bigint")
+    def n_words(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(words(text)) for text in texts], dtype="int64")
+
     marked = docs.select([F.col(f"`{c}`") for c in docs.columns if c.lower() not in names] + [digest.alias("__digest")])
     maybe = may_be_hit(F.xxhash64("__digest"))
     clean = marked.where(~maybe).withColumns({"__n_hit": F.lit(None).cast("bigint"), "__items": F.lit(None).cast("array<string>")})
     every = clean.unionByName(marked.where(maybe).join(found, "__digest", "left"))
-    n_words, n_hit = F.regexp_count("text", F.lit(_WORD)), F.coalesce("__n_hit", F.lit(0))
+    n_hit = F.coalesce("__n_hit", F.lit(0))
     items = F.coalesce("__items", F.array().cast("array<string>"))
     return every.withColumns({
-        "n_words": F.coalesce(n_words, F.lit(0)).cast("bigint"), "n_hit": n_hit, "n_items": F.size(items).cast("bigint"),
+        "n_words": n_words("text"), "n_hit": n_hit, "n_items": F.size(items).cast("bigint"),
         "items_sha256": F.sha2(F.array_join(items, ","), 256),
     }).withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * HIT_SHARE >= F.col("n_words"))).drop("__digest", "__n_hit", "__items")
