@@ -43,8 +43,9 @@ def time_bucket(ts: Column, seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(int(seconds) * 1_000_000)).cast("bigint")
 
 
-# A bucket holds about this many rows of a key at most.
-DEFAULT_MAX_SLICE_ROWS = 2_000_000
+# A bucket holds about this many rows of a key at most.  A task sorts and keeps
+# whole buckets, at up to a kilobyte a row.
+DEFAULT_MAX_SLICE_ROWS = 250_000
 
 
 def _balanced_cuts(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
@@ -84,28 +85,25 @@ def with_ledger_buckets(
     * Only a single millisecond with more than ``max_rows`` rows is cut by
       (ts, kr, kafka_partition, seq // 65536).
 
-    Rows are counted once, by key and slice.  What is hot, at most rows /
-    ``max_rows`` keys and slices, is written to the checkpoint folder before it
-    is joined: its size is then known, and the rows of a hot key can be split
-    over tasks.  Without hot keys nothing is joined.
+    What is hot, at most rows / ``max_rows`` keys and slices, is sent to all
+    tasks: a join that shuffled by key would leave all rows of a hot key in one
+    task, and the windows over its buckets would then run there too.  Without
+    hot keys nothing is joined.
     """
     checkpoint_root(df.sparkSession)
-    limit, by_slice = F.lit(int(max_rows)), [*keys, "_slice"]
-    counts = df.groupBy(*keys, time_bucket(F.col("ts"), seconds).alias("_slice")).count()
-    busy = F.collect_list(F.when(F.col("count") > limit, F.col("_slice")))
-    hot = counts.groupBy(*keys).agg(F.sum("count").alias("_n"), busy.alias("_busy")).where(F.col("_n") > limit).drop("_n").checkpoint()
-    found = hot.agg(F.count("*"), F.coalesce(F.sum(F.size("_busy")), F.lit(0))).first()
-    d = df.withColumn("_slice", F.lit(None).cast("bigint"))
-    if not keys:
-        d = df.withColumn("_slice", time_bucket(F.col("ts"), seconds))
-    elif found[0]:
-        d = df.join(hot.select(*keys, F.lit(True).alias("_hot")), list(keys), "left")
-        d = d.withColumn("_slice", F.when(F.col("_hot"), time_bucket(F.col("ts"), seconds))).drop("_hot")
+    by_slice, many = [*keys, "_slice"], F.col("count") > F.lit(int(max_rows))
+    slices = time_bucket(F.col("ts"), seconds)
+    if keys:
+        hot = df.groupBy(*keys).count().where(many).select(*keys, F.lit(True).alias("_hot")).checkpoint()
+        marked = df.withColumn("_hot", F.lit(False)) if hot.isEmpty() else df.join(F.broadcast(hot), list(keys), "left")
+        d = marked.withColumn("_slice", F.when(F.col("_hot"), slices)).drop("_hot")
+    else:
+        d = df.withColumn("_slice", slices)
+    busy = d.where("_slice IS NOT NULL").groupBy(*by_slice).count().where(many).select(*by_slice).checkpoint()
     part, burst = F.lit(None).cast("int"), F.lit(None).cast("struct<t:bigint,k:int,p:int,s:bigint>")
-    if found[1]:
-        slices = hot.select(*keys, F.explode("_busy").alias("_slice"))
-        rows = d.select(*by_slice, "ts").join(slices, by_slice, "left_semi")
-        d = d.join(_balanced_cuts(rows, by_slice, max_rows).checkpoint(), by_slice, "left")
+    if not busy.isEmpty():
+        rows = d.select(*by_slice, "ts").join(F.broadcast(busy), by_slice, "left_semi")
+        d = d.join(F.broadcast(_balanced_cuts(rows, by_slice, max_rows).checkpoint()), by_slice, "left")
         ms = F.unix_millis("ts")
         burst = F.when(
             F.array_contains("_bursts", ms),

@@ -136,6 +136,22 @@ def test_bucket_count_follows_the_row_bound(spark):
         assert sum(sizes) == 3000 and max(sizes) <= 200 and len(sizes) <= 2 * 3000 / 100
 
 
+def _largest_partition(df):
+    return max(r["count"] for r in df.groupBy(F.spark_partition_id().alias("part")).count().collect())
+
+
+def test_rows_of_a_hot_key_stay_in_many_tasks(spark):
+    rows = spark.range(0, 8000, 1, 8).select(
+        F.col("id").alias("seq"), F.timestamp_seconds(F.col("id") * 60).alias("ts"), F.lit("crew").alias("item_type"),
+        F.lit(0).alias("kr"), F.lit(0).alias("kafka_partition"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert _largest_partition(with_ledger_buckets(rows, ["item_type"], "_lb", max_rows=100)) <= 2000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_windowed_totals_any_length(spark, data_root):
     tables = os.path.join(data_root, "odd")
     led = jobs.ledger(spark, tables)
