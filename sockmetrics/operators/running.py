@@ -35,9 +35,17 @@ DEFAULT_BUCKET_SECONDS = 300
 # Default offset range for buckets along one log partition.
 DEFAULT_OFFSET_BUCKET = 65536
 
+# Buckets are dealt into partitions of about this many rows.
+ROWS_PER_PARTITION = 100_000
+
 _B = "_bucket"
 
 
+def _dealt(d: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows by key and bucket, in as many partitions as they need: a larger input makes more tasks, not larger ones."""
+    return d.repartition(d.count() // ROWS_PER_PARTITION + 1, *keys, _B)
+
+
 def time_bucket(ts: Column, seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
     """Bucket number of a timestamp: contiguous in any order that starts with ts."""
     return F.floor(F.unix_micros(ts) / F.lit(int(seconds) * 1_000_000)).cast("bigint")
@@ -142,7 +150,7 @@ def running_sums(
         Window.partitionBy(*keys, _B).orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = d
+    local = _dealt(d, keys)
     for name in names:
         local = local.withColumn(f"_l_{name}", F.sum(f"_x_{name}").over(local_w))
     totals = d.groupBy(*keys, _B).agg(*[F.sum(f"_x_{n}").alias(f"_t_{n}") for n in names])
@@ -178,7 +186,7 @@ def forward_fill(
         Window.partitionBy(*keys, _B).orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = d
+    local = _dealt(d, keys)
     for name in names:
         local = local.withColumn(f"_l_{name}", F.last(f"_x_{name}", ignorenulls=True).over(local_w))
     # Last non-null value of each bucket: the max of (order, value) over its non-null rows.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sockmetrics import jobs
 from sockmetrics.operators import decode as D
+from sockmetrics.operators import running
 from sockmetrics.operators.running import (
     forward_fill,
     running_max_before,
@@ -152,6 +153,13 @@ def test_rows_of_a_hot_key_stay_in_many_tasks(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_more_rows_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(running, "ROWS_PER_PARTITION", 100)
+    rows = spark.range(20_000).select(F.col("id").alias("seq"), (F.col("id") % 5000).alias("item_id"))
+    sums = running_sums(rows, ["item_id"], [F.col("seq")], F.lit(0), {"n": F.lit(1)})
+    assert _largest_partition(sums) <= 1000
+
+
 def test_windowed_totals_any_length(spark, data_root):
     tables = os.path.join(data_root, "odd")
     led = jobs.ledger(spark, tables)
