@@ -118,38 +118,26 @@ PEAK_STATE = (
 def type_peak_batch(batch: DataFrame, state: StateTables, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per type: running totals and the highest running profit ever reached; saves the state."""
     prev = state.previous("peaks", PEAK_STATE)
-    run = running_sums(
-        with_ledger_buckets(batch, ["item_type"], "_lb", bucket_seconds), ["item_type"], _order(), F.col("_lb"),
-        {
-            "_rev": F.when(F.col("kind") == "sale", F.col("amount")),
-            "_exp": F.when(F.col("kind") == "purchase", F.col("amount")),
-            "_ns": F.when(F.col("kind") == "sale", F.lit(1)).otherwise(F.lit(0)).cast("bigint"),
-            "_np": F.when(F.col("kind") == "purchase", F.lit(1)).otherwise(F.lit(0)).cast("bigint"),
-        },
-    )
-    base = prev.select(
-        "item_type", F.col("revenue").alias("r0"), F.col("expenses").alias("e0"),
-        F.col("sales").alias("s0"), F.col("purchases").alias("p0"),
-    )
-    tot = run.join(base, "item_type", "left").select(
-        "item_type", _order_key().alias("o"),
-        (F.coalesce("r0", F.lit(0.0)) + F.col("_rev")).alias("rev"),
-        (F.coalesce("e0", F.lit(0.0)) + F.col("_exp")).alias("exp"),
-        (F.coalesce("s0", F.lit(0)) + F.col("_ns")).alias("ns"),
-        (F.coalesce("p0", F.lit(0)) + F.col("_np")).alias("np"),
+    sale, purchase = F.col("kind") == "sale", F.col("kind") == "purchase"
+    real = batch.select(
+        "item_type", *ORDER_COLS, F.when(sale, F.col("amount")).alias("_s"), F.when(purchase, F.col("amount")).alias("_p"),
+        sale.cast("bigint").alias("_ns"), purchase.cast("bigint").alias("_np"), F.lit(True).alias("_real"),
     )
-    profit = F.when((F.col("ns") > 0) & (F.col("np") > 0), F.col("rev") - F.col("exp"))
+    seeded = _state_rows(prev, "item_type", {"_s": F.col("revenue"), "_p": F.col("expenses"), "_ns": F.col("sales"), "_np": F.col("purchases")})
+    tot = running_sums(
+        with_ledger_buckets(real.unionByName(seeded), ["item_type"], "_lb", bucket_seconds), ["item_type"], _order(), F.col("_lb"),
+        {"rev": F.col("_s"), "exp": F.col("_p"), "ns": F.col("_ns"), "np": F.col("_np")},
+    ).withColumn("o", _order_key())
+    profit = F.when(F.col("_real") & (F.col("ns") > 0) & (F.col("np") > 0), F.col("rev") - F.col("exp"))
     per_type = tot.groupBy("item_type").agg(
         # Highest profit, earliest order on a tie: the smallest (-profit, order).
         F.min(F.when(profit.isNotNull(), F.struct((-profit).alias("neg"), F.col("o").alias("o")))).alias("best"),
         F.max(F.struct(F.col("o").alias("o"), "rev", "exp", "ns", "np")).alias("last"),
     )
-    merged = per_type.join(prev, "item_type", "full").select(
+    merged = per_type.join(prev.select("item_type", "peak", "peak_o"), "item_type", "left").select(
         "item_type",
-        F.coalesce(F.col("last.rev"), F.col("revenue")).alias("revenue"),
-        F.coalesce(F.col("last.exp"), F.col("expenses")).alias("expenses"),
-        F.coalesce(F.col("last.ns"), F.col("sales")).alias("sales"),
-        F.coalesce(F.col("last.np"), F.col("purchases")).alias("purchases"),
+        F.col("last.rev").alias("revenue"), F.col("last.exp").alias("expenses"),
+        F.col("last.ns").alias("sales"), F.col("last.np").alias("purchases"),
         F.when(F.col("peak").isNull() | (-F.col("best.neg") > F.col("peak")), -F.col("best.neg"))
         .otherwise(F.col("peak")).alias("peak"),
         F.when(F.col("peak").isNull() | (-F.col("best.neg") > F.col("peak")), F.col("best.o"))

@@ -1,6 +1,7 @@
 """Streaming queries end in the same state as their batch counterparts, also
 when the logs arrive in several files and the query is stopped and restarted."""
 
+import datetime as dt
 import os
 import tempfile
 import time
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 from sockmetrics import jobs
 from sockmetrics.sources.dealt_table import read_dealt
 from sockmetrics.streaming import queries as SQ
+from sockmetrics.streaming.as_run import type_peak_batch
 from sockmetrics.streaming.inputs import StreamOptions
+from sockmetrics.streaming.state_tables import StateTables
 from tests.compare import assert_same
 
 
@@ -153,3 +156,18 @@ def test_history_backfill_twice_leaves_the_same_rows(spark, data_root):
     assert first == second
     expected = sorted(jobs.upsert_results_table(spark, tables).drop("updated_at").collect(), key=str)
     assert [tuple(r) for r in first] == [tuple(r) for r in expected]
+
+
+def test_type_peak_carries_totals_and_peak_to_the_next_batch(spark, tmp_path):
+    columns = "item_type string, ts timestamp, kr int, kafka_partition int, seq bigint, kind string, amount double"
+    def at(day):
+        return dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc)
+    batches = [
+        [("crew", at(1), 0, 0, 0, "purchase", 10.0), ("crew", at(2), 1, 0, 0, "sale", 50.0), ("ankle", at(2), 1, 0, 1, "sale", 5.0)],
+        [("crew", at(3), 0, 0, 1, "purchase", 30.0), ("crew", at(4), 1, 0, 2, "sale", 20.0)],
+        [("ankle", at(5), 0, 0, 2, "purchase", 1.0)],
+    ]
+    for number, rows in enumerate(batches):
+        saved = type_peak_batch(spark.createDataFrame(rows, columns), StateTables(spark, str(tmp_path), number))
+    found = {r["item_type"]: (r["revenue"], r["expenses"], r["sales"], r["purchases"], r["peak"], r["peak_o"]["seq"]) for r in saved.collect()}
+    assert found == {"crew": (70.0, 40.0, 2, 2, 40.0, 0), "ankle": (5.0, 1.0, 1, 1, 4.0, 2)}
