@@ -35,15 +35,15 @@ DEFAULT_BUCKET_SECONDS = 300
 # Default offset range for buckets along one log partition.
 DEFAULT_OFFSET_BUCKET = 65536
 
-# Buckets are dealt into partitions of about this many rows.
+# Rows are dealt into partitions of about this many.
 ROWS_PER_PARTITION = 100_000
 
 _B = "_bucket"
 
 
-def _dealt(d: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows by key and bucket, in as many partitions as they need: a larger input makes more tasks, not larger ones."""
-    return d.repartition(d.count() // ROWS_PER_PARTITION + 1, *keys, _B)
+def partitions_for(d: DataFrame) -> int:
+    """As many partitions as the rows need: a larger input makes more tasks, not larger ones."""
+    return d.count() // ROWS_PER_PARTITION + 1
 
 
 def time_bucket(ts: Column, seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
@@ -150,7 +150,7 @@ def running_sums(
         Window.partitionBy(*keys, _B).orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = _dealt(d, keys)
+    local = d.repartition(partitions_for(d), *keys, _B)
     for name in names:
         local = local.withColumn(f"_l_{name}", F.sum(f"_x_{name}").over(local_w))
     totals = d.groupBy(*keys, _B).agg(*[F.sum(f"_x_{n}").alias(f"_t_{n}") for n in names])
@@ -186,11 +186,13 @@ def forward_fill(
         Window.partitionBy(*keys, _B).orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = _dealt(d, keys)
+    parts = partitions_for(d)
+    local = d.repartition(parts, *keys, _B)
     for name in names:
         local = local.withColumn(f"_l_{name}", F.last(f"_x_{name}", ignorenulls=True).over(local_w))
     # Last non-null value of each bucket: the max of (order, value) over its non-null rows.
-    lasts = d.groupBy(*keys, _B).agg(
+    # Spark sorts for a max of structs, so the rows are dealt first: else each task would sort a whole input split.
+    lasts = d.repartition(parts, *keys, _B).groupBy(*keys, _B).agg(
         *[
             F.max(F.when(F.col(f"_x_{n}").isNotNull(), F.struct(order_key.alias("o"), F.col(f"_x_{n}").alias("v"))))
             .alias(f"_t_{n}")

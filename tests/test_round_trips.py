@@ -4,6 +4,7 @@ the results-table upsert is idempotent; bucketed running values equal plain wind
 import datetime as dt
 import os
 import random
+import re
 import tempfile
 
 from pyspark.sql import Window
@@ -160,6 +161,14 @@ def test_more_rows_make_more_tasks(spark, monkeypatch):
     assert _largest_partition(sums) <= 1000
 
 
+def test_latest_values_are_dealt_before_they_are_sorted(spark):
+    rows = spark.range(1000).select(F.col("id").alias("seq"), (F.col("id") % 50).cast("string").alias("item_id"))
+    found = forward_fill(rows, ["item_id"], [F.col("seq")], F.struct("seq"), F.floor(F.col("seq") / 100), {"last": F.when(F.col("seq") < 150, F.col("seq"))})
+    assert found.where("last IS NULL").isEmpty() and found.where("seq >= 150").agg(F.min("last")).first()[0] == 100
+    below = found._jdf.queryExecution().sparkPlan().toString().split("partial_max")[-1]
+    assert re.search("Exchange|Range", below).group() == "Exchange"
+
+
 def test_windowed_totals_any_length(spark, data_root):
     tables = os.path.join(data_root, "odd")
     led = jobs.ledger(spark, tables)
