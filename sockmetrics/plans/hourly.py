@@ -8,14 +8,14 @@ partial sums.
 
 The "no grace" forms replay the shop's stream-processor rule exactly: a record
 is dropped as late once an earlier record of its own log partition (smaller
-offset) has a timestamp at or past the end of the record's window.  That
-running maximum is computed per log partition in offset buckets, so a log
-partition never lands in a single task.
+offset) has a timestamp at or past the end of the record's window.  Where that
+time itself is wanted, the running maximum is computed per log partition in
+offset buckets, so a log partition never lands in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sockmetrics.operators.ledger import expense, is_purchase, is_sale, revenue
@@ -133,11 +133,21 @@ def with_stream_time(ledger: DataFrame, bucket_size: int = DEFAULT_OFFSET_BUCKET
     )
 
 
-def on_time_rows(ledger: DataFrame, bucket_size: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
-    """Ledger rows the zero-grace rule keeps."""
-    return with_stream_time(ledger, bucket_size).where(F.col("on_time")).drop(
-        "stream_time", "window_start", "on_time"
-    )
+def on_time_rows(ledger: DataFrame) -> DataFrame:
+    """Ledger rows the zero-grace rule keeps.
+
+    A log partition has moved past an hour's end at its first record of any
+    later hour.  That offset follows from the first offset of each hour, so no
+    record is shuffled or sorted.
+    """
+    rows = _with_window(ledger)
+    later = Window.partitionBy("kind", "kafka_partition").orderBy(F.desc("window_start")).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = rows.groupBy("kind", "kafka_partition", "window_start").agg(F.min("seq").alias("first"))
+    passed = firsts.select(
+        F.col("kind").alias("_k"), F.col("kafka_partition").alias("_p"), F.col("window_start").alias("_w"), F.min("first").over(later).alias("_passed"))
+    same = (F.col("kind") == F.col("_k")) & F.col("kafka_partition").eqNullSafe(F.col("_p")) & F.col("window_start").eqNullSafe(F.col("_w"))
+    marked = rows.join(F.broadcast(passed), same)  # one row per log partition and hour
+    return marked.where("_passed IS NULL OR seq < _passed").select(*ledger.columns)
 
 
 def late_records(ledger: DataFrame, bucket_size: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:

@@ -51,6 +51,13 @@ def test_on_time_and_late_rows_partition_the_ledger(ledger):
     assert H.late_records(ledger).where(F.col("lateness") < 0).count() == 0
 
 
+def test_rows_on_time_are_found_without_sorting_them(ledger):
+    names = ["kind", "kafka_partition", "seq"]
+    kept = H.on_time_rows(ledger)
+    assert {tuple(r) for r in kept.select(*names).collect()} == {tuple(r) for r in H.with_stream_time(ledger).where("on_time").select(*names).collect()}
+    assert kept._jdf.queryExecution().sparkPlan().toString().count("Window [") == 1  # over the hours
+
+
 def test_results_do_not_depend_on_partitioning(spark, ledger):
     spread = ledger.repartition(17, "seq")
     for fn in (T.profit_per_sale, T.latest_pair_profit, M.type_dashboard):
