@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sockmetrics.operators.ledger import is_purchase, is_sale, kind_rank, order_columns
-from sockmetrics.operators.running import DEFAULT_BUCKET_SECONDS, forward_fill, running_sums, with_ledger_buckets
+from sockmetrics.operators.running import DEFAULT_BUCKET_SECONDS, forward_fill, partitions_for, running_sums, with_ledger_buckets
 
 #: Units of a product that are matched in one task.
-UNITS_AT_ONCE = 1_000_000
+UNITS_AT_ONCE = 250_000
 
 
 def lot_allocation(ledger: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, units_at_once: int = UNITS_AT_ONCE) -> DataFrame:
@@ -26,7 +26,7 @@ def lot_allocation(ledger: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECON
     numbered = running_sums(
         with_ledger_buckets(rows, keys, "bucket", bucket_seconds), keys, order_columns(), F.col("bucket"), {"last": F.col("quantity").cast("bigint")})
     row = F.struct("kafka_partition", "seq", "unit_price", (F.col("last") - F.col("quantity")).alias("before"))
-    ends = numbered.groupBy("item_id", "last").agg(
+    ends = numbered.repartition(partitions_for(rows), "item_id", "last").groupBy("item_id", "last").agg(
         F.max(F.when(is_purchase(), row)).alias("bought"), F.max(F.when(is_sale(), row)).alias("sold")).checkpoint()
     backwards = -F.col("last")
     around = forward_fill(

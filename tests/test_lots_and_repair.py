@@ -3,7 +3,10 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from sockmetrics import jobs
+from sockmetrics.operators import running
 from sockmetrics.plans.lots import lot_allocation
 from sockmetrics.sources.logs import RAW_LOG_SCHEMA
 from tests.ledger_rows import at
@@ -19,6 +22,17 @@ def test_units_come_from_the_lots_in_order(spark):
         assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_more_rows_of_a_product_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(running, "ROWS_PER_PARTITION", 100)
+    kept = []
+    checkpoint = type(spark.range(1)).checkpoint
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda self, *a, **b: kept.append(checkpoint(self, *a, **b)) or kept[-1])
+    ledger = spark.range(4000).selectExpr(
+        "IF(id % 2 = 0, 'purchase', 'sale') AS kind", "0 AS kafka_partition", "id AS seq", "timestamp_seconds(id) AS ts", "CAST(id % 1 AS string) AS item_id", "1.0D AS unit_price", "1 AS quantity")
+    assert lot_allocation(ledger).count() == 2000
+    assert max(len(part) for part in kept[-1].rdd.glom().collect()) <= 500
+
+
 def test_only_what_needs_no_guess_is_repaired(spark, tmp_path):
     good = {"sockId": "s1", "pricePerPair": 2.5, "numPairs": 2, "type": "low cut", "supplierId": "a", "buyerId": "b"}
 
