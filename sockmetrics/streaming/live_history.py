@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sockmetrics.operators.ledger import PURCHASE, SALE, expense, order_key, revenue
+from sockmetrics.operators.running import partitions_for
 from sockmetrics.plans.temporal import profit_per_sale, running_metrics
 from sockmetrics.sources.stored_table import exists
 from sockmetrics.streaming.record_batches import Step, ledger_rows
@@ -26,8 +27,9 @@ def _events(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _append_events(rows: DataFrame, out: str, batch_id: int) -> None:
-    rows.select(*EVENTS).withColumn("day", F.to_date("ts")).repartition("day", F.pmod("seq", F.lit(8))).write.mode("overwrite").option(
-        "partitionOverwriteMode", "static").partitionBy("day").parquet(f"{out}/events/batch_id={batch_id}")
+    # By time, so that a day with many events has many files and a quiet one has one.
+    dealt = rows.select(*EVENTS).withColumn("day", F.to_date("ts")).repartitionByRange(partitions_for(rows), "ts", "seq")
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(f"{out}/events/batch_id={batch_id}")
 
 
 # The running totals after each event.

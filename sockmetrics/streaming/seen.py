@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sockmetrics.operators.running import DEFAULT_OFFSET_BUCKET, offset_bucket, running_max_before
+from sockmetrics.operators.running import DEFAULT_OFFSET_BUCKET, offset_bucket, partitions_for, running_max_before
 from sockmetrics.sources.logs import RECORD_ID
 from sockmetrics.streaming.state_tables import StateTables
 
@@ -19,9 +19,14 @@ LOG = ["topic", "kafka_partition"]
 RANGES = "topic string, kafka_partition int, first_offset bigint, last_offset bigint, landed bigint"
 
 
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """The rows dealt by blocks of 65,536 offsets, so that all copies of a record and its neighbours are in one partition."""
+    return rows.withColumn("block", offset_bucket(F.col("kafka_offset"))).repartition(partitions_for(rows), *LOG, "block")
+
+
 def runs(rows: DataFrame) -> DataFrame:
     """Unbroken runs of offsets among ``rows``, each within a block of 65,536 offsets."""
-    landed = rows.groupBy(*RECORD_ID).agg(F.count("*").alias("landed")).withColumn("block", offset_bucket(F.col("kafka_offset")))
+    landed = _in_blocks(rows).groupBy(*LOG, "block", "kafka_offset").agg(F.count("*").alias("landed"))
     place = F.row_number().over(Window.partitionBy(*LOG, "block").orderBy("kafka_offset"))
     return landed.withColumn("run", F.col("kafka_offset") - place).groupBy(*LOG, "block", "run").agg(
         F.min("kafka_offset").alias("first_offset"), F.max("kafka_offset").alias("last_offset"), F.sum("landed").alias("landed")).drop("block", "run")
@@ -38,9 +43,9 @@ def merged(ranges: DataFrame) -> DataFrame:
 
 def unseen(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     """One of each record of ``rows`` whose offset lies in none of the disjoint ``ranges``."""
-    rows = rows.dropDuplicates(RECORD_ID)
     spans = rows.groupBy(*LOG).agg(F.min("kafka_offset").alias("least"), F.max("kafka_offset").alias("most"))
     near = ranges.join(spans, LOG).where("first_offset <= most AND last_offset >= least")
+    rows = _in_blocks(rows).dropDuplicates([*RECORD_ID, "block"]).drop("block")
     if near.isEmpty():  # as usual: the log has moved on
         return rows
     # A record is covered if the range that starts last before it, or with it, reaches it.

@@ -3,8 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from sockmetrics import jobs
+from sockmetrics.operators import running
 from sockmetrics.sources.logs import RAW_LOG_SCHEMA
 from sockmetrics.streaming import live_history as LH
 from sockmetrics.streaming import live_totals as LT
@@ -105,6 +107,17 @@ def test_monitor_keeps_values_of_each_micro_batch(spark, tmp_path):
     assert spark.read.parquet(f"{landing.out}/records").count() == len(GOLDEN) + 1
 
 
+def test_more_events_make_more_tasks_and_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(running, "ROWS_PER_PARTITION", 100)
+    rows = spark.range(4000).selectExpr("'sales' AS topic", "0 AS kafka_partition", "id * 65536 AS kafka_offset", "'x' AS key")
+    found = seen.unseen(rows.unionByName(rows), seen.merged(seen.runs(rows.limit(0))))
+    assert found.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()[1] <= 500
+    one_day = spark.range(4000).selectExpr(
+        "'sale' AS kind", "0 AS kafka_partition", "id AS seq", "timestamp_seconds(id) AS ts", "'A' AS item_id", "1.0D AS unit_price", "1.0D AS amount")
+    LH._append_events(one_day, str(tmp_path), 0)
+    assert len(list(tmp_path.glob("events/batch_id=0/day=1970-01-01/*.parquet"))) > 20
+
+
 def test_state_grows_with_the_gaps_not_with_the_records(spark):
     def rows(*offsets):
         return spark.createDataFrame([("sales", 0, o) for o in offsets], "topic string, kafka_partition int, kafka_offset bigint")
