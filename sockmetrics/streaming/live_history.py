@@ -22,7 +22,7 @@ _EVENT_TYPES = "kind string, kafka_partition int, seq bigint, ts timestamp, item
 
 def _events(spark: SparkSession, out: str) -> DataFrame:
     if not exists(spark, f"{out}/events"):
-        return spark.createDataFrame([], _EVENT_TYPES)
+        return spark.createDataFrame([], _EVENT_TYPES).where(F.lit(False))  # so that joins with it are left out
     return spark.read.schema(_EVENT_TYPES).option("basePath", f"{out}/events").parquet(f"{out}/events")
 
 
@@ -116,9 +116,11 @@ def sale_profits_step(out: str) -> Step:
 def read_sale_profits(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
     """What was sent last of each sale."""
     if not exists(spark, f"{out}/profits"):
-        return spark.createDataFrame([], _PROFITS)
+        return spark.createDataFrame([], _PROFITS).where(F.lit(False))
     sent = spark.read.schema(f"{_PROFITS}, batch_id bigint").option("basePath", f"{out}/profits").parquet(f"{out}/profits")
     sent = sent if before is None else sent.where(F.col("batch_id") < before)
     columns = [c for c in sent.columns if c not in ("batch_id", "kafka_partition", "seq")]
-    last = sent.groupBy("kafka_partition", "seq").agg(F.max_by(F.struct(*columns), "batch_id").alias("r"))
+    if sent.select("batch_id").distinct().count() < 2:  # only a later micro-batch sends a sale again
+        return sent.select("kafka_partition", "seq", *columns)
+    last = sent.repartition(partitions_for(sent), "kafka_partition", "seq").groupBy("kafka_partition", "seq").agg(F.max_by(F.struct(*columns), "batch_id").alias("r"))
     return last.select("kafka_partition", "seq", "r.*")

@@ -118,6 +118,14 @@ def test_more_events_make_more_tasks_and_files(spark, tmp_path, monkeypatch):
     assert len(list(tmp_path.glob("events/batch_id=0/day=1970-01-01/*.parquet"))) > 20
 
 
+def test_profits_of_a_single_micro_batch_are_read_as_they_are(spark, tmp_path):
+    landing = Landing(spark, str(tmp_path), LH.sale_profits_step)
+    landing.land(log_rows())
+    found = LH.read_sale_profits(spark, landing.out)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert_same(found.toPandas(), jobs.profit_per_sale(spark, str(tmp_path)).toPandas())
+
+
 def test_state_grows_with_the_gaps_not_with_the_records(spark):
     def rows(*offsets):
         return spark.createDataFrame([("sales", 0, o) for o in offsets], "topic string, kafka_partition int, kafka_offset bigint")
