@@ -20,9 +20,12 @@ from sockmetrics.operators.ledger import expense, kind_rank, order_key, revenue
 from sockmetrics.plans.hourly import window_end, window_start
 from sockmetrics.plans.temporal import LATEST_COLUMNS
 from sockmetrics.session import configure
+from sockmetrics.sources.logs import RECORD_ID
 from sockmetrics.streaming import sinks
 from sockmetrics.streaming import as_run as AR
-from sockmetrics.streaming.inputs import StreamOptions, catalog_stream, event_stream, ledger_stream
+from sockmetrics.streaming.inputs import StreamOptions, catalog_stream, event_stream, ledger_stream, record_stream
+from sockmetrics.streaming.record_batches import Step
+from sockmetrics.streaming.record_batches import start as start_batches
 from sockmetrics.streaming.state_tables import StateTables
 from sockmetrics.streaming.state_tables import latest as latest_state
 
@@ -209,28 +212,33 @@ def start_watermarked_hourly_revenue(spark, opts: StreamOptions, out: str, check
 # Metrics as the shop's processors run them (arrival order across micro-batches).
 
 
-def _ordered_ledger(spark: SparkSession, opts: StreamOptions) -> DataFrame:
-    return ledger_stream(spark, opts).select(
-        "kind", "kafka_partition", "seq", "ts", kind_rank().alias("kr"), "item_id", "item_type", "amount",
-    )
+def _start_as_run(spark, opts: StreamOptions, step: Step, out: str, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
+    """Run ``step`` over the valid events of each micro-batch, each record once.
 
+    Records are told apart by their offsets (``streaming.seen``), which deals them
+    into as many partitions as they need; Spark's own de-duplication of streams
+    keeps the same few, however many rows a micro-batch has.
+    """
+    records = record_stream(spark, opts).select(
+        *RECORD_ID, "ts", "kind", F.col("key").alias("item_id"), "item_type",
+        (F.col("unit_price") * F.col("quantity")).alias("amount"), "valid",
+    )
 
-def _state_batches(step, root: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        try:
-            step(rows, StateTables(batch.sparkSession, f"{root.rstrip('/')}/state", batch_id))
-        finally:
-            rows.unpersist()
+    def run(new: DataFrame, state: StateTables) -> None:
+        step(new.where("valid").select(
+            "kind", "kafka_partition", F.col("kafka_offset").alias("seq"), "ts", kind_rank().alias("kr"), "item_id", "item_type", "amount",
+        ), state)
 
-    return run
+    return start_batches(records, run, out, checkpoint, trigger, name)
 
 
 def start_profit_per_sale_as_run(spark, opts: StreamOptions, out: str, checkpoint: str, trigger=AVAILABLE_NOW):
     """Each sale's profit against the latest purchase lot seen for its product when
     the sale arrives (rows of one micro-batch are taken in ledger order)."""
-    step = _state_batches(lambda rows, state: AR.lot_profit_batch(rows, state, f"{out.rstrip('/')}/rows"), out)
-    return _start(_ordered_ledger(spark, opts), step, checkpoint, trigger, "append", "profit_per_sale_as_run")
+    def step(rows: DataFrame, state: StateTables) -> None:
+        AR.lot_profit_batch(rows, state, f"{out.rstrip('/')}/rows")
+
+    return _start_as_run(spark, opts, step, out, checkpoint, trigger, "profit_per_sale_as_run")
 
 
 def read_profit_per_sale_as_run(spark: SparkSession, out: str) -> DataFrame:
@@ -240,8 +248,7 @@ def read_profit_per_sale_as_run(spark: SparkSession, out: str) -> DataFrame:
 def start_total_profit_changelog(spark, opts: StreamOptions, out: str, checkpoint: str, trigger=AVAILABLE_NOW):
     """Per product, the running sum of every latest-pair profit update; the total is
     the sum of the per-product subtotals."""
-    step = _state_batches(lambda rows, state: AR.pair_changelog_batch(rows, state), out)
-    return _start(_ordered_ledger(spark, opts), step, checkpoint, trigger, "append", "total_profit_changelog")
+    return _start_as_run(spark, opts, AR.pair_changelog_batch, out, checkpoint, trigger, "total_profit_changelog")
 
 
 def read_total_profit_changelog(spark: SparkSession, out: str) -> DataFrame:
@@ -253,8 +260,7 @@ def read_total_profit_changelog(spark: SparkSession, out: str) -> DataFrame:
 
 def start_peak_profit_type(spark, opts: StreamOptions, out: str, checkpoint: str, trigger=AVAILABLE_NOW):
     """Per type, the highest running profit ever reached; the answer is the top row."""
-    step = _state_batches(lambda rows, state: AR.type_peak_batch(rows, state), out)
-    return _start(_ordered_ledger(spark, opts), step, checkpoint, trigger, "append", "peak_profit_type")
+    return _start_as_run(spark, opts, AR.type_peak_batch, out, checkpoint, trigger, "peak_profit_type")
 
 
 def read_peak_profit_type(spark: SparkSession, out: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sockmetrics import jobs
 from sockmetrics.operators import running
 from sockmetrics.sources.logs import RAW_LOG_SCHEMA
+from sockmetrics.streaming import as_run as AR
 from sockmetrics.streaming import live_history as LH
 from sockmetrics.streaming import live_totals as LT
 from sockmetrics.streaming import queries as SQ
@@ -118,6 +119,18 @@ def test_more_events_make_more_tasks_and_files(spark, tmp_path, monkeypatch):
     assert len(list(tmp_path.glob("events/batch_id=0/day=1970-01-01/*.parquet"))) > 20
 
 
+def test_as_run_metrics_deal_more_events_into_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(running, "ROWS_PER_PARTITION", 10)
+    found = []
+    monkeypatch.setattr(AR, "pair_changelog_batch", lambda rows, state: found.append((rows.rdd.getNumPartitions(), rows.count())))
+    made_up = [("A", purchase_json("A", "crew", "s1", 2.0, 1), "purchases", 0, 65536 * i, GOLDEN[0][1]) for i in range(400)]
+    for name, rows in (("sales", []), ("purchases", made_up)):
+        spark.createDataFrame([*rows, *rows[:5]], RAW_LOG_SCHEMA).write.parquet(f"{tmp_path}/{name}")
+    opts = StreamOptions(f"{tmp_path}/sales", f"{tmp_path}/purchases")
+    SQ.run_until_done(SQ.start_total_profit_changelog(spark, opts, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+    assert found == [(41, 400)]
+
+
 def test_profits_of_a_single_micro_batch_are_read_as_they_are(spark, tmp_path):
     landing = Landing(spark, str(tmp_path), LH.sale_profits_step)
     landing.land(log_rows())
