history_backfill: take each product's latest sale from the saved table

Symptom: Each micro-batch searched its new records for the latest sale of every product several times, although that had just been saved.
Evidence: In the history_backfill run over 0.12 GB, saving the pending purchases and the lots took 49 task seconds; the plans had 315 MB of shuffle, 74 exchanges and 56 sort aggregates. A test counts 12 passes over the new records.
Fix: The lots and pending purchases are matched with the table of latest events per product, which is kept until the micro-batch ends.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2612 -> 2515 s, shuffle 2.99 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 33.84 -> 21.16 GB, longest task 59 -> 65 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 12514 -> 11599 s, shuffle 17.77 -> 16.40 GB, spill 9.59 -> 10.74 GB, read 201.84 -> 125.47 GB, longest task 74 -> 84 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2338 -> 2413 s, shuffle 3.09 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 33.52 -> 20.94 GB, longest task 50 -> 61 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import logging
 import signal
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,16 +105,18 @@ def process_batch(batch: DataFrame, batch_id: int, paths: ServicePaths) -> None:
     """Merge one micro-batch into the state and publish the results it changes."""
     spark = batch.sparkSession
     state = StateTables(spark, paths.state, batch_id)
-    batch = batch.persist()
-    records = new_records(batch, state).persist()
-    try:
-        _process(spark, records, state, batch_id, paths)
-    finally:
-        records.unpersist()
-        batch.unpersist()
+    with ExitStack() as kept:
+        records = _keep(new_records(_keep(batch, kept), state), kept)
+        _process(spark, records, state, batch_id, paths, kept)
+
 
+def _keep(table: DataFrame, kept: ExitStack) -> DataFrame:
+    """The table, computed once for all its uses until ``kept`` is closed."""
+    kept.callback(table.unpersist)
+    return table.persist()
 
-def _process(spark: SparkSession, batch: DataFrame, state: StateTables, batch_id: int, paths: ServicePaths) -> None:
+
+def _process(spark: SparkSession, batch: DataFrame, state: StateTables, batch_id: int, paths: ServicePaths, kept: ExitStack) -> None:
     # 1. Quarantine.
     batch.where(~F.col("valid")).select(*REJECTED_COLUMNS).write.mode("overwrite").parquet(
         f"{paths.quarantine.rstrip('/')}/batch_id={batch_id}"
@@ -126,13 +129,13 @@ def _process(spark: SparkSession, batch: DataFrame, state: StateTables, batch_id
     hours = state.save("hours", _sum_merge(state.previous("hours", HOUR_SCHEMA), hour_delta, "window_start"))
     latest_delta = rows.select("item_id", "kind", _order().alias("o"), "amount")
     latest_prev = state.previous("latest", LATEST_SCHEMA)
-    latest = state.save(
+    latest = _keep(state.save(
         "latest",
         latest_prev.unionByName(latest_delta).groupBy("item_id", "kind").agg(
             F.max(F.struct("o", "amount")).alias("r")
         ).select("item_id", "kind", F.col("r.o").alias("o"), F.col("r.amount").alias("amount")),
-    )
-    lots = _merge_lots(state, rows)
+    ), kept)
+    lots = _merge_lots(state, rows, latest)
 
     # 3. Results of changed keys.
     changed_items = rows.select("item_id").distinct()
@@ -219,30 +222,27 @@ def _topic_rows(records: DataFrame, batch_id: int) -> DataFrame:
     return as_log_rows(dealt, RESULTS_TOPIC, F.spark_partition_id(), F.lit(batch_id * (1 << 33)) + row_of_task, F.current_timestamp())
 
 
-def _merge_lots(state: StateTables, rows: DataFrame) -> DataFrame:
+def _merge_lots(state: StateTables, rows: DataFrame, latest: DataFrame) -> DataFrame:
     """Per product: latest sale, the latest purchase at or before it, and purchases after it.
 
     A sale may arrive at any time after it was made, so every purchase newer
     than the product's latest sale is kept: it can still become the lot.
+    ``latest`` has the latest sale and purchase of every product so far.
     """
     prev = state.previous("lots", LOT_SCHEMA)
     pending_prev = state.previous("pending", PENDING_SCHEMA)
-    sales = rows.where(F.col("kind") == "sale").select("item_id", _order().alias("o"), "amount")
     purchases = rows.where(F.col("kind") == "purchase").select("item_id", _order().alias("o"), "amount")
-    old_sales = prev.select("item_id", F.col("sale_o").alias("o"), F.col("sale_amount").alias("amount")).where(
-        F.col("o").isNotNull()
-    )
-    latest_sale = old_sales.unionByName(sales).groupBy("item_id").agg(F.max(F.struct("o", "amount")).alias("s"))
     old_lots = prev.where(F.col("lot_o").isNotNull()).select(
         "item_id", F.col("lot_o").alias("o"), F.col("lot_amount").alias("amount")
     )
     candidates = old_lots.unionByName(pending_prev).unionByName(purchases)
-    items = latest_sale.select("item_id").unionByName(candidates.select("item_id")).distinct()
+    latest_sale = latest.where(F.col("kind") == "sale").select("item_id", F.struct("o", "amount").alias("s"))
     joined = candidates.join(latest_sale, "item_id", "left")
     before = joined.where(F.col("s").isNotNull() & (F.col("o") <= F.col("s.o")))
     lot = before.groupBy("item_id").agg(F.max(F.struct("o", "amount")).alias("l"))
     pending = joined.where(F.col("s").isNull() | (F.col("o") > F.col("s.o"))).select("item_id", "o", "amount")
     state.save("pending", pending)
+    items = latest.select("item_id").distinct()
     merged = items.join(latest_sale, "item_id", "left").join(lot, "item_id", "left").select(
         "item_id", F.col("s.o").alias("sale_o"), F.col("s.amount").alias("sale_amount"),
         F.col("l.o").alias("lot_o"), F.col("l.amount").alias("lot_amount"),
