shop_metrics_service: find changed products and hours in the summed-up batch

Symptom: After each micro-batch was merged, its records were read again to find the products and hours whose results had changed.
Evidence: Deriving the results took 14 task seconds in a run over 0.12 GB (history_backfill, which runs the same service). A test counts 8 passes over the new records.
Fix: The micro-batch's sums per hour and latest events per product are kept until its end, and name what has changed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2443 -> 2202 s, shuffle 2.99 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 33.84 -> 21.16 GB, longest task 49 -> 62 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 11406 -> 9768 s, shuffle 17.77 -> 16.40 GB, spill 9.18 -> 9.95 GB, read 201.81 -> 125.67 GB, longest task 66 -> 68 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2407 -> 2324 s, shuffle 3.09 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 33.52 -> 20.94 GB, longest task 60 -> 64 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -125,20 +125,15 @@ def _process(spark: SparkSession, batch: DataFrame, state: StateTables, batch_id
 
     # 2. State merges.
     types = state.save("types", _sum_merge(state.previous("types", TYPE_SCHEMA), _book(rows, "item_type"), "item_type"))
-    hour_delta = _book(rows.withColumn("window_start", window_start(F.col("ts"))), "window_start")
+    hour_delta = _keep(_book(rows.withColumn("window_start", window_start(F.col("ts"))), "window_start"), kept)
     hours = state.save("hours", _sum_merge(state.previous("hours", HOUR_SCHEMA), hour_delta, "window_start"))
-    latest_delta = rows.select("item_id", "kind", _order().alias("o"), "amount")
+    latest_delta = _keep(_newest(rows.select("item_id", "kind", _order().alias("o"), "amount")), kept)
     latest_prev = state.previous("latest", LATEST_SCHEMA)
-    latest = _keep(state.save(
-        "latest",
-        latest_prev.unionByName(latest_delta).groupBy("item_id", "kind").agg(
-            F.max(F.struct("o", "amount")).alias("r")
-        ).select("item_id", "kind", F.col("r.o").alias("o"), F.col("r.amount").alias("amount")),
-    ), kept)
+    latest = _keep(state.save("latest", _newest(latest_prev.unionByName(latest_delta))), kept)
     lots = _merge_lots(state, rows, latest)
 
     # 3. Results of changed keys.
-    changed_items = rows.select("item_id").distinct()
+    changed_items = latest_delta.select("item_id").distinct()
     changed_hours = hour_delta.select("window_start")
     per_item = latest.join(changed_items, "item_id", "left_semi").select(
         F.when(F.col("kind") == "sale", F.lit(5)).otherwise(F.lit(6)).alias("requirement_id"),
@@ -215,6 +210,13 @@ def _process(spark: SparkSession, batch: DataFrame, state: StateTables, batch_id
         results.unpersist()
 
 
+def _newest(events: DataFrame) -> DataFrame:
+    """The latest event of each product and kind."""
+    return events.groupBy("item_id", "kind").agg(F.max(F.struct("o", "amount")).alias("r")).select(
+        "item_id", "kind", F.col("r.o").alias("o"), F.col("r.amount").alias("amount")
+    )
+
+
 def _topic_rows(records: DataFrame, batch_id: int) -> DataFrame:
     """Encoded results as rows of the results topic; each micro-batch has its own range of 2^33 offsets."""
     dealt = records.select(F.col("record_key").alias("key"), F.col("record_value").alias("value")).repartition(RESULT_PARTITIONS, "key")

@@ -40,8 +40,8 @@ def test_service_reads_the_new_records_a_few_times(spark, tmp_path):
     paths = service_paths(tmp_path)
     with ExitStack() as kept:
         SV._process(spark, records, StateTables(spark, paths.state, 0), 0, paths, kept)
-    # For the quarantine, types, hours, latest events, pending purchases and lots, and for the changed products and hours.
-    assert read.value == 8 * len(GOLDEN)
+    # For the quarantine, types, hours, latest events, pending purchases and lots.
+    assert read.value == 6 * len(GOLDEN)
 
 
 def test_service_equals_the_batch_job_whatever_lands_late_twice_or_broken(spark, tmp_path):
