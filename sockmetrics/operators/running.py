@@ -150,9 +150,8 @@ def running_sums(
         Window.partitionBy(*keys, _B).orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = d.repartition(partitions_for(d), *keys, _B)
-    for name in names:
-        local = local.withColumn(f"_l_{name}", F.sum(f"_x_{name}").over(local_w))
+    # In one step, so that the rows are sorted once for all sums.
+    local = d.repartition(partitions_for(d), *keys, _B).withColumns({f"_l_{name}": F.sum(f"_x_{name}").over(local_w) for name in names})
     totals = d.groupBy(*keys, _B).agg(*[F.sum(f"_x_{n}").alias(f"_t_{n}") for n in names])
     carry_w = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(

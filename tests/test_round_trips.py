@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sockmetrics import jobs
 from sockmetrics.operators import decode as D
 from sockmetrics.operators import running
+from sockmetrics.operators.ledger import kind_rank
 from sockmetrics.operators.running import (
     forward_fill,
     running_max_before,
@@ -234,3 +235,15 @@ def test_time_cut_reaches_the_scan(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     plan = jobs.ledger(spark, tables, until="2026-03-16 00:00:00")._jdf.queryExecution().executedPlan().toString()
     assert "LessThanOrEqual(ts," in plan
+
+
+def test_running_sums_sort_the_rows_once(spark):
+    rows = spark.createDataFrame(
+        [("sale", 0, 1, 5.0), ("purchase", 0, 1, None), ("sale", None, 2, 1.0), ("sale", None, 2, 1.0)], "kind string, p int, seq bigint, amount double")
+    order = [kind_rank(), F.col("seq")]
+    sums = running_sums(rows, ["p"], order, F.lit(0), {"amounts": F.col("amount"), "rows": F.lit(1), "sales": F.when(F.col("kind") == "sale", 1)})
+    plan = sums._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Window \[.*_x_", plan)) == 1
+    found = sorted((r["p"] is None, r["kind"], r["amounts"], r["rows"], r["sales"]) for r in sums.collect())
+    # Rows with a null key get no carry, and copies count each.
+    assert found == [(False, "purchase", 0.0, 1, 0), (False, "sale", 5.0, 2, 1), (True, "sale", 1.0, 1, 1), (True, "sale", 2.0, 2, 2)]
